@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 Block = pa.RecordBatch | pa.Table
 
 # Doubles gathered at a time by a sparse product: few enough to stay in a core's cache.
-_GATHERED_VALUES = 32_768
+_GATHERED_VALUES = 65_536
 
 
 def in_pieces(blocks: Iterable[Block], rows: int) -> Iterator[Block]:
@@ -43,6 +43,18 @@ def unit_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return norms, matrix / np.where(norms > 0, norms, 1.0)[:, None]
 
 
+def with_embeddings(batch: pa.RecordBatch, embeddings: np.ndarray) -> pa.RecordBatch:
+    """``batch`` with the length ``norm`` and the direction ``vec`` of one embedding per row."""
+    norms, directions = unit_rows(embeddings)
+    with_norms = batch.append_column("norm", pa.array(norms))
+    return with_norms.append_column("vec", list_column(directions))
+
+
+def embeddings_of(block: Block, norm: str = "norm", vec: str = "vec") -> np.ndarray:
+    """The embeddings that a column of lengths and a column of directions stand for."""
+    return dense_rows(block[vec]) * np.asarray(block[norm])[:, None]
+
+
 class SparseRows(NamedTuple):
     """One batch of sparse rows: how many entries each has, and all entries end to end."""
 
@@ -66,8 +78,9 @@ class SparseRows(NamedTuple):
 
     def transposed(self) -> tuple[np.ndarray, Self]:
         """The numbers of the columns in use, rising, and those columns as rows."""
-        order = np.argsort(self.indices, kind="stable")
         counts = np.bincount(self.indices)
+        # In their narrowest type, which is 16 bits for a usual vocabulary, keys sort by radix.
+        order = np.argsort(self.indices.astype(np.min_scalar_type(len(counts))), kind="stable")
         used = np.flatnonzero(counts)
         return used, type(self)(counts[used], self.owners()[order], self.weights[order])
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
-_WITH_QUOTE_IN_FRONT = r'"\\"$1'
+_MARKED_AS_STRING = '"s$1'
 
 # The JSON type that each first character of a value stands for; any other starts a number.
 _TYPE_BY_FIRST_CHARACTER = {
-    '"': "string",
+    "s": "string",
     "{": "object",
     "[": "array",
     "t": "boolean",
@@ -24,13 +24,13 @@ _TYPE_BY_FIRST_CHARACTER = {
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the ``(key, value)`` entries of ``line``; null unless it is one JSON object.
 
-    Every string keeps a quote in front, so that the first character of a value tells its type.
+    Every string gets an ``s`` in front, so that the first character of a value tells its type.
     The line is parsed inside an array whose second element holds the line's own hash: that element
     comes out in second and last place only if the line was exactly one value.
     """
-    quoted = F.regexp_replace("line", _STRING_LITERAL, _WITH_QUOTE_IN_FRONT)
+    marked = F.regexp_replace("line", _STRING_LITERAL, _MARKED_AS_STRING)
     seal = F.xxhash64("line").cast("string")
-    wrapped = F.concat(F.lit("["), quoted, F.lit(',{"seal":'), seal, F.lit("}]"))
+    wrapped = F.concat(F.lit("["), marked, F.lit(',{"seal":'), seal, F.lit("}]"))
     parsed = lines.withColumn("parsed", F.from_json(wrapped, "array<map<string,string>>", _STRICT))
     intact = (F.array_size("parsed") == 2) & (F.get("parsed", 1)["seal"] == seal)
     fields = F.when(intact, F.map_entries(F.get("parsed", 0)))

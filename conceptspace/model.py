@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptspace.defaults import CONCEPTS, VOCABULARY_SIZE
-from conceptspace.functions.blocks import dense_rows
+from conceptspace.functions.blocks import embeddings_of
 from conceptspace.functions.vectors import has_direction, length, scaled, vector_literal
 from conceptspace.operators.joins import Lookup
 from conceptspace.operators.lanczos import EXACT, Effort
@@ -139,37 +139,34 @@ class LsaModel:
             *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
         )
 
-    def fold_in(self, rows: DataFrame) -> DataFrame:
-        """Place sparse TF-IDF ``rows`` in concept space, by multiplying them with ``V``.
-
-        ``norm`` and ``vec`` replace the entries. Rows that end up without a direction are dropped.
-        """
+    def embed(self, rows: DataFrame) -> DataFrame:
+        """Multiply sparse TF-IDF ``rows`` with ``V``: ``norm`` and ``vec`` replace the entries."""
         if self.matrix.size.terms * self.sigma.nbytes <= TERM_FACTOR_BYTES:
-            embedded = project(rows, self._shared_term_factors)
-        else:
-            embedded = self._project_by_join(rows)
-        return embedded.where(_has_vector()).drop("tfidf_norm")
+            return project(rows, self._shared_term_factors)
+        return self._project_by_join(rows)
 
-    def gather_term_factors(self) -> np.ndarray:
-        """``V`` as one array. Its size is set by the vocabulary and the concepts alone."""
-        v = np.zeros((self.matrix.size.terms, len(self.sigma)))
-        for batch in self.terms.select("term_idx", "norm", "vec").toArrow().to_batches():
-            embeddings = dense_rows(batch["vec"]) * np.asarray(batch["norm"])[:, None]
-            v[np.asarray(batch["term_idx"])] = embeddings / self.sigma
-        return v
+    def fold_in(self, rows: DataFrame) -> DataFrame:
+        """The vectors of texts the model has not seen. Rows without a direction are dropped."""
+        return self.embed(rows).where(_has_vector()).drop("tfidf_norm")
 
     @functools.cached_property
     def _shared_term_factors(self) -> Broadcast:
-        return self.terms.sparkSession.sparkContext.broadcast(self.gather_term_factors())
+        v = np.zeros((self.matrix.size.terms, len(self.sigma)))
+        for batch in self.terms.select("term_idx", "norm", "vec").toArrow().to_batches():
+            v[np.asarray(batch["term_idx"])] = embeddings_of(batch) / self.sigma
+        return self.terms.sparkSession.sparkContext.broadcast(v)
 
     def _project_by_join(self, rows: DataFrame) -> DataFrame:
         keys = rows.drop("indices", "weights").columns
         entries = Lookup(self.term_factors, "term_idx").join(to_entries(rows, *keys))
-        part = array_to_vector(scaled(F.col("factors"), F.col("weight")))
+        parts = entries.select(*keys, scaled(F.col("factors"), F.col("weight")).alias("vec"))
+        zeros = rows.select(*keys, F.array_repeat(F.lit(0.0), len(self.sigma)))
+        norm = F.col("norm")
         return (
-            entries.groupBy(*keys)
-            .agg(vector_to_array(Summarizer.sum(part)).alias("embedding"))
+            parts.union(zeros)
+            .groupBy(*keys)
+            .agg(vector_to_array(Summarizer.sum(array_to_vector("vec"))).alias("embedding"))
             .withColumn("norm", length(F.col("embedding")))
-            .withColumn("vec", F.transform("embedding", lambda entry: F.try_divide(entry, "norm")))
+            .withColumn("vec", scaled(F.col("embedding"), F.when(norm > 0, 1 / norm).otherwise(0.0)))
             .drop("embedding")
         )

@@ -21,6 +21,7 @@ Multiply = Callable[[np.ndarray], np.ndarray]
 
 BASIS_BYTES = 8 << 30
 _MIN_BLOCK = 32
+_CHEAP_TO_CHECK = 512
 _MAX_PASSES = 1000
 _EPSILON = np.finfo(float).eps
 
@@ -29,12 +30,14 @@ class Effort(NamedTuple):
     """How hard to try: the relative residual to reach, and the shape of the passes.
 
     ``block_share`` is the width of a block relative to the number of vectors wanted, and ``depth``
-    the number of blocks added between restarts. Wider blocks take fewer but heavier passes.
+    the number of blocks added between restarts. Wider blocks take fewer but heavier passes. A Gram
+    matrix of up to ``single_pass_size`` rows is computed whole instead.
     """
 
     tolerance: float
     block_share: float
     depth: int
+    single_pass_size: int = 1024
 
 
 EXACT = Effort(tolerance=1e-8, block_share=0.25, depth=9)
@@ -42,28 +45,20 @@ APPROXIMATE = Effort(tolerance=0.1, block_share=0.75, depth=4)
 
 
 def leading_singular_pairs(
-    multiply: Multiply,
-    size: int,
-    count: int,
-    effort: Effort = EXACT,
-    start: np.ndarray | None = None,
+    multiply: Multiply, size: int, count: int, effort: Effort = EXACT
 ) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``count`` singular values, falling, and their vectors as columns.
 
     ``multiply`` applies the ``size`` by ``size`` Gram matrix to the columns of a block. Values
-    that are negligible beside the largest are left out. The search begins with as many columns of
-    ``start`` as fit in a block.
+    that are negligible beside the largest are left out.
     """
     rng = np.random.default_rng(0)
     width = max(_MIN_BLOCK, math.ceil(count * effort.block_share))
     while True:
-        if size <= _capacity(count, width, effort) + width:
+        if size <= max(effort.single_pass_size, _capacity(count, width, effort) + width):
             values, vectors = _falling_eigenpairs(multiply(np.eye(size)), count)
             break
-        block = rng.standard_normal((width, size)) / math.sqrt(size)
-        if start is not None:
-            block[: start.shape[1]] = start.T[:width]
-        values, vectors = _iterate(multiply, block, count, effort, rng)
+        values, vectors = _iterate(multiply, rng.standard_normal((width, size)), count, effort, rng)
         if not _may_hide_repeats(values, width):
             break
         width *= 2
@@ -93,49 +88,58 @@ def _may_hide_repeats(values: np.ndarray, width: int) -> bool:
 
 def _new_directions(block: np.ndarray, basis: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Orthonormal rows that span what ``block`` adds to ``basis``, filled up at random."""
+    overlaps = block @ block.T
     while True:
-        squares, rotation = np.linalg.eigh(block @ block.T)
-        floor = max(squares[-1] * 100 * _EPSILON, np.finfo(float).tiny)
+        squares, rotation = np.linalg.eigh(overlaps)
+        floor = 100 * _EPSILON * squares[-1] or 1.0
         block = (rotation / np.sqrt(np.maximum(squares, floor))).T @ block
         weak = squares < floor
         block[weak] += rng.standard_normal((weak.sum(), block.shape[1])) * _EPSILON
         block -= (block @ basis.T) @ basis
-        if np.abs(block @ block.T - np.eye(len(block))).max() < 1e-12:
+        overlaps = block @ block.T
+        if np.abs(overlaps - np.eye(len(block))).max() < 1e-12:
             return block
 
 
 def _iterate(
     multiply: Multiply, block: np.ndarray, count: int, effort: Effort, rng: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
+    """Grow a basis, held as rows, from ``block`` until it contains the leading eigenvectors."""
     width, size = block.shape
     capacity, kept = _capacity(count, width, effort), _kept_at_restart(count)
-    if capacity * size * 8 > BASIS_BYTES:
+    if capacity * size * block.itemsize > BASIS_BYTES:
         raise ValueError(f"{count} concepts over {size} terms need too much memory; ask for fewer")
     basis, projected = np.empty((capacity, size)), np.zeros((capacity, capacity))
     block = _new_directions(block, basis[:0], rng)
-    filled, passes, steps, last_excess = 0, 0, capacity // width, None
-    while passes < _MAX_PASSES:
-        for _ in range(steps):
-            image = multiply(np.ascontiguousarray(block.T)).T
-            newest, filled = slice(filled, filled + width), filled + width
-            basis[newest] = block
-            projected[newest, :filled] = image @ basis[:filled].T
-            remainder = image - projected[newest, :filled] @ basis[:filled]
-            block = _new_directions(remainder, basis[:filled], rng)
-        passes += steps
-
+    first_coupled, filled, checks = 0, 0, []
+    for passes in range(1, _MAX_PASSES + 1):
+        image = multiply(np.ascontiguousarray(block.T)).T
+        newest, coupled = slice(filled, filled + width), slice(first_coupled, filled + width)
+        basis[newest], first_coupled, filled = block, filled, filled + width
+        projected[newest, coupled] = image @ basis[coupled].T
+        remainder = image - projected[newest, coupled] @ basis[coupled]
+        block = _new_directions(remainder, basis[:filled], rng)
+
+        is_full = filled + width > capacity
+        if not (is_full or count <= filled <= _CHEAP_TO_CHECK or _is_promising(checks, passes)):
+            continue
         values, mixes = _falling_eigenpairs(projected[:filled, :filled], kept)
         residuals = np.linalg.norm(block @ remainder.T @ mixes[newest, :count], axis=0)
         allowed = effort.tolerance * np.abs(values[:count]) + 100 * _EPSILON * values[0]
-        excess = np.max(residuals / allowed)
-        logger.debug("after %d passes the residual is %.3g times the tolerance", passes, excess)
-        basis[:kept] = mixes.T @ basis[:filled]
-        if excess <= 1:
-            return values[:count], basis[:count].T
-        projected[:kept, :kept], filled = np.diag(values), kept
-
-        # Look again as soon as the pace so far promises convergence, to spare needless passes.
-        pace = math.log(last_excess / excess) / steps if last_excess else 0.0
-        steps = min(effort.depth, math.ceil(math.log(excess) / pace)) if pace > 0 else effort.depth
-        last_excess = excess
-    raise ArithmeticError(f"the factorization did not converge in {passes} passes")
+        if np.all(residuals <= allowed):
+            return values[:count], basis[:filled].T @ mixes[:, :count]
+        checks.append((passes, np.max(residuals / allowed)))
+        logger.debug("after %d passes the residual is %.3g times the tolerance", *checks[-1])
+        if is_full:
+            basis[:kept] = mixes.T @ basis[:filled]
+            projected = np.diag(np.pad(values, (0, capacity - kept)))
+            first_coupled, filled = 0, kept
+    raise ArithmeticError(f"the factorization did not converge in {_MAX_PASSES} passes")
+
+
+def _is_promising(checks: list[tuple[int, float]], passes: int) -> bool:
+    """Whether the residual is small enough by now, if it fell as between the last two checks."""
+    if len(checks) < 2:
+        return False
+    (earlier, earlier_excess), (last, excess) = checks[-2:]
+    return math.log(excess) * (last - earlier) <= math.log(earlier_excess / excess) * (passes - last)

@@ -6,19 +6,20 @@ are fewer documents than terms, over the documents, with terms as lines. So the
 broadcast and collected are bounded by the settings, whatever the size of the corpus.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conceptspace.defaults import CONCEPTS
-from conceptspace.functions.blocks import SparseRows, list_column, unit_rows
+from conceptspace.functions.blocks import SparseRows, with_embeddings
 from conceptspace.functions.ranking import SCORE_SCALE, score_level
+from conceptspace.functions.vectors import fingerprint
 from conceptspace.operators.identity import index_documents
 from conceptspace.operators.lanczos import EXACT, Effort, Multiply, leading_singular_pairs
 from conceptspace.operators.matrix import TermMatrix, to_entries, to_sparse_rows
@@ -26,7 +27,7 @@ from conceptspace.operators.summation import parallelism, sum_over_batches
 from conceptspace.sources.scratch import cached, materialize
 
 # A task returns a whole block, so it should hold this many entries per block row to be worth it.
-_ENTRIES_PER_BLOCK_ROW = 24
+_ENTRIES_PER_BLOCK_ROW = 16
 
 
 class Factors(NamedTuple):
@@ -68,19 +69,27 @@ def factors_from_terms(matrix: TermMatrix, sigma: np.ndarray, v: np.ndarray) ->
 
 
 def _factorize_over_documents(matrix: TermMatrix, concepts: int, effort: Effort) -> Factors:
-    """Here a term's line has at most one entry per document, so fewer than there are terms."""
+    """There are fewer documents than terms here, which bounds their numbers and each term's line."""
     size, share = matrix.size, matrix.rows.sparkSession.sparkContext.broadcast
-    rows = index_documents(matrix.rows, size.documents)
+    numbers = materialize(_document_numbers(matrix))
+    rows = matrix.rows.join(F.broadcast(numbers.select("record_id", "doc_idx")), "record_id")
     columns = materialize(_columns(rows, _term_labels(matrix)))
     with cached(columns):
         multiply = gram_operator(columns, size.documents, size.entries)
         sigma, u = leading_singular_pairs(multiply, size.documents, concepts, effort)
-        u = u * _heaviest_term_signs(columns, share(u / sigma))
-        # A·V rather than the equal U·S: this way copies of a text get the very same numbers.
-        embeddings = multiply(u / sigma)
-    numbers = rows.drop("indices", "weights").repartition(parallelism(rows), "doc_idx")
-    documents = project(_one_hot(materialize(numbers), "doc_idx"), share(embeddings))
-    return Factors(sigma, documents.drop("doc_idx"), project(columns, share(u)))
+        to_v = share(u / sigma)
+        u = u * heaviest_term_signs(columns, lambda batch: SparseRows.of(batch).times(to_v.value))
+    documents = project(_one_hot(numbers, "first_copy"), share(u * sigma))
+    return Factors(sigma, documents.drop("doc_idx", "first_copy"), project(columns, share(u)))
+
+
+def _document_numbers(matrix: TermMatrix) -> DataFrame:
+    """Each document's ``doc_idx``, and that of its ``first_copy``, whose embedding it will share."""
+    marked = matrix.rows.withColumn("copies", fingerprint("indices", "weights"))
+    numbered = index_documents(marked.drop("indices", "weights"), matrix.size.documents)
+    spread = numbered.repartition(parallelism(numbered), "copies")
+    first_copy = F.min("doc_idx").over(Window.partitionBy("copies"))
+    return spread.withColumn("first_copy", first_copy).drop("copies")
 
 
 def _term_labels(matrix: TermMatrix) -> DataFrame:
@@ -131,13 +140,6 @@ def project(lines: DataFrame, dense: Broadcast) -> DataFrame:
     return lines.mapInArrow(multiply, T.StructType(carried.fields + added.fields))
 
 
-def with_embeddings(batch: pa.RecordBatch, embeddings: np.ndarray) -> pa.RecordBatch:
-    """``batch`` with the ``norm`` and direction ``vec`` of one embedding per row."""
-    norms, directions = unit_rows(embeddings)
-    with_norms = batch.append_column("norm", pa.array(norms))
-    return with_norms.append_column("vec", list_column(directions))
-
-
 def _heaviest_rows(v: np.ndarray) -> np.ndarray:
     return np.argmax(np.rint(np.abs(v) * SCORE_SCALE), axis=0)
 
@@ -147,20 +149,22 @@ def heaviest_signs(v: np.ndarray) -> np.ndarray:
     return np.sign(v[_heaviest_rows(v), np.arange(v.shape[1])])
 
 
-def _heaviest_term_signs(columns: DataFrame, u_over_sigma: Broadcast) -> np.ndarray:
-    """:func:`heaviest_signs` of ``V = Aᵀ·U/S``, found without gathering ``V``."""
+def heaviest_term_signs(
+    terms: DataFrame, rows_of_v: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
+    """:func:`heaviest_signs` of a ``V`` that is computed batch by batch and never gathered."""
 
     def heaviest_of_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by("term_idx")
-            v = SparseRows.of(batch).times(u_over_sigma.value)
+            v = rows_of_v(batch)
             rows, concepts = _heaviest_rows(v), np.arange(v.shape[1])
-            terms = batch["term_idx"].take(rows)
-            yield pa.record_batch({"concept": concepts, "term_idx": terms, "v": v[rows, concepts]})
+            where = batch["term_idx"].take(rows)
+            yield pa.record_batch({"concept": concepts, "term_idx": where, "v": v[rows, concepts]})
 
     weight = F.struct(score_level(F.abs("v")), -F.col("term_idx"))
     signs = (
-        columns.mapInArrow(heaviest_of_batch, "concept bigint, term_idx int, v double")
+        terms.mapInArrow(heaviest_of_batch, "concept bigint, term_idx int, v double")
         .groupBy("concept")
         .agg(F.signum(F.max_by("v", weight)).alias("sign"))
     )
