@@ -4,5 +4,11 @@ import sys
 
 from pyspark import cloudpickle
 
+from conceptspace.model import LsaModel
+from conceptspace.operators.terms import Lexicon
+from conceptspace.sources.tables import Table, select_documents
+
+__all__ = ["Lexicon", "LsaModel", "Table", "select_documents"]
+
 # The helpers that run inside tasks travel with them, so executors need not install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

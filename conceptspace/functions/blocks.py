@@ -37,6 +37,16 @@ def list_column(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def membership(lists: pa.ChunkedArray, values: pa.Array) -> np.ndarray:
+    """A mask with a row per list and a column per value: whether the list holds the value."""
+    lists = lists.combine_chunks()
+    columns = pc.index_in(pc.list_flatten(lists), values)
+    rows = pc.list_parent_indices(lists).filter(columns.is_valid())
+    mask = np.zeros((len(lists), len(values)), dtype=bool)
+    mask[np.asarray(rows), np.asarray(columns.drop_null())] = True
+    return mask
+
+
 def unit_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The length and the direction of each row; a zero row stays zero."""
     norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from conceptspace.functions.blocks import dense_rows, in_pieces, list_column, unit_rows
 from conceptspace.functions.vectors import fingerprint
-from conceptspace.operators.summation import parallelism, sum_over_batches
+from conceptspace.operators.partitioning import parallelism
+from conceptspace.operators.summation import sum_over_batches
 from conceptspace.sources.scratch import cached
 
 # The centres are broadcast, so their number is limited: 32 MB at 500 concepts.

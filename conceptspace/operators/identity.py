@@ -7,7 +7,7 @@ may be null or shared, and is always compared exactly.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from conceptspace.operators.joins import Lookup
+from conceptspace.operators.joins import Lookup, keep_matching
 from conceptspace.sources.scratch import materialize
 
 _BUCKET_ROWS = 1_000_000
@@ -49,7 +49,7 @@ def mark_id_owners(documents: DataFrame) -> DataFrame:
 
 def known_tasks(tasks: DataFrame, documents: DataFrame) -> DataFrame:
     """``(id, record_id)`` for each distinct requested id that names one of the ``documents``."""
-    return id_owners(documents).join(tasks.select("id").distinct(), "id", "left_semi")
+    return keep_matching(id_owners(documents), tasks.select("id"))
 
 
 def task_status(tasks: DataFrame, questions: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def task_status(tasks: DataFrame, questions: DataFrame) -> DataFrame:
         F.max(F.when(F.col("kept"), F.col("record_id"))).alias("record_id"),
         F.when(F.bool_or("kept"), "known").otherwise("too_short").alias("status"),
     )
-    requested = materialize(by_id.join(tasks.select("id").distinct(), "id", "left_semi"))
+    requested = materialize(keep_matching(by_id, tasks.select("id")))
     unmatched = F.when(F.col("id").isNull(), "null_id").otherwise("unknown")
     matched = Lookup(requested, "id").join(tasks.select("task_id", "id"), "left")
     return matched.select(

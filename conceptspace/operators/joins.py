@@ -46,6 +46,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (frame.agg(F.sum(row_bytes(frame))).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows``, one per key, whose key is in the single column of ``keys``.
+
+    The keys are stored first. Spark then knows their true size, and does not shuffle the rows if
+    the keys are few.
+    """
+    return rows.join(materialize(keys.distinct()), keys.columns, "left_semi")
+
+
 class Lookup:
     """A table with a few rows per ``key``, to be joined to rows whose keys may be very skewed.
 

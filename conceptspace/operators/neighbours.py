@@ -4,7 +4,6 @@ Both sides hold their key in the first column, and either a dense ``vec`` or spa
 ``weights``. Their other columns, whose names must differ between the sides, reach the result.
 """
 
-import functools
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -18,10 +17,7 @@ from pyspark.sql import types as T
 from conceptspace.defaults import TOP_N
 from conceptspace.functions.blocks import SparseRows, dense_rows, in_pieces
 from conceptspace.functions.ranking import SCORE_SCALE, best_first, top_per_group
-from conceptspace.functions.vectors import fingerprint
-from conceptspace.operators.joins import Lookup
 from conceptspace.operators.tiles import tile_join
-from conceptspace.sources.scratch import materialize
 
 _VECTOR_COLUMNS = ("vec", "indices", "weights")
 _SCORES_AT_ONCE = 1 << 21
@@ -47,12 +43,7 @@ def excluding(listed: str) -> Restriction:
     """Turn away the candidates whose keys are in the query's array column ``listed``."""
 
     def allowed(queries: pa.Table, candidates: pa.Table) -> np.ndarray:
-        lists = queries[listed].combine_chunks()
-        columns = pc.index_in(pc.list_flatten(lists), candidates.column(0).combine_chunks())
-        rows = pc.list_parent_indices(lists).filter(columns.is_valid())
-        mask = np.ones((queries.num_rows, candidates.num_rows), dtype=bool)
-        mask[np.asarray(rows), np.asarray(columns.drop_null())] = False
-        return mask
+        return ~membership(queries[listed], candidates.column(0).combine_chunks())
 
     return Restriction((listed,), allowed)
 
@@ -95,33 +86,6 @@ def at_least(
     )
 
 
-def nearest_for_all(
-    vectors: DataFrame,
-    top_n: int = TOP_N,
-    *,
-    within: str | None = None,
-    search: Callable[[DataFrame, DataFrame, int], DataFrame] | None = None,
-) -> DataFrame:
-    """``(record_id, rank, related_record_id, weight)`` for each of ``vectors``, among them all.
-
-    A group of copies asks once and offers only the ``top_n`` members that could win a tie, so its
-    cost does not grow with its size. ``search`` may replace the exact :func:`nearest`.
-    """
-    search = search or functools.partial(nearest, within=within)
-    group = [within] if within else []
-    marked = materialize(
-        vectors.select(fingerprint(*group, "vec").alias("copies"), "record_id", *group, "vec")
-    )
-    leaders = materialize(top_per_group(marked, ["copies"], [F.desc("record_id")], top_n))
-    lists = search(
-        leaders.where(F.col("rank") == 1).select("copies", *group, "vec"),
-        leaders.select(F.col("record_id").alias("related_record_id"), *group, "vec"),
-        top_n,
-    )
-    members = Lookup(materialize(lists), "copies").join(marked.select("copies", "record_id"))
-    return members.select("record_id", *group, "rank", "related_record_id", "weight")
-
-
 def _scored_pairs(
     queries: DataFrame,
     candidates: DataFrame,

@@ -1,29 +1,53 @@
 """Related documents: for requested ids, for whole corpora, within groups and for new texts."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conceptspace.defaults import NEGLIGIBLE, TOP_N
-from conceptspace.functions.vectors import length, scaled
+from conceptspace.functions.ranking import top_per_group
+from conceptspace.functions.vectors import fingerprint, length, scaled
 from conceptspace.model import LsaModel
+from conceptspace.operators.cells import nearest_by_cosine, nearly_nearest
 from conceptspace.operators.identity import id_owners, known_tasks
-from conceptspace.operators.joins import Lookup
+from conceptspace.operators.joins import Lookup, keep_matching
 from conceptspace.operators.matrix import TermMatrix, unit_length_rows
-from conceptspace.operators.neighbours import earlier_only, excluding, nearest, nearest_for_all
+from conceptspace.operators.neighbours import earlier_only, excluding, nearest
 from conceptspace.sources.scratch import materialize
 
 LIST_COLUMNS = ("id", "rank", "related_record_id", "related_id", "weight")
 NEIGHBOUR_SCHEMA = "rank int, related_record_id bigint, related_id string, weight double"
 _AS_NEIGHBOUR = {"record_id": "related_record_id", "id": "related_id"}
 
+Search = Callable[[DataFrame, DataFrame, int], DataFrame]
+
 
-def _lists_by_id(vectors: DataFrame, requested: DataFrame, top_n: int) -> DataFrame:
+def _lists_by_id(vectors: DataFrame, requested: DataFrame, top_n: int, search: Search) -> DataFrame:
     """The list of each ``requested`` record among ``(record_id, id, <vector>)``."""
-    queries = vectors.join(requested.select("record_id"), "record_id", "left_semi")
-    lists = nearest(queries.drop("record_id"), vectors.withColumnsRenamed(_AS_NEIGHBOUR), top_n)
-    return lists.select(*LIST_COLUMNS)
+    queries = keep_matching(vectors, requested.select("record_id")).drop("record_id")
+    return search(queries, vectors.withColumnsRenamed(_AS_NEIGHBOUR), top_n).select(*LIST_COLUMNS)
+
+
+def _lists_for_all(vectors: DataFrame, top_n: int, search: Search) -> DataFrame:
+    """The list of each ``(record_id, vec)`` among them all; further columns stay after the key.
+
+    A group of copies asks once and offers only the ``top_n`` members that could win a tie, so its
+    cost does not grow with its size.
+    """
+    others = vectors.drop("record_id", "vec").columns
+    marked = materialize(vectors.withColumn("copies", fingerprint(*others, "vec")))
+    leaders = materialize(top_per_group(marked, ["copies"], [F.desc("record_id")], top_n))
+    lists = search(
+        leaders.where(F.col("rank") == 1).select("copies", *others, "vec"),
+        leaders.select(F.col("record_id").alias("related_record_id"), *others, "vec"),
+        top_n,
+    )
+    members = Lookup(materialize(lists), "copies").join(marked.select("copies", "record_id"))
+    return members.select("record_id", *others, "rank", "related_record_id", "weight")
 
 
 def related_lists(model: LsaModel, tasks: DataFrame, top_n: int = TOP_N) -> DataFrame:
@@ -33,7 +57,7 @@ def related_lists(model: LsaModel, tasks: DataFrame, top_n: int = TOP_N) -> Data
     that name no document, or one without a vector, give no rows.
     """
     requested = known_tasks(tasks, model.matrix.documents)
-    return _lists_by_id(model.document_vectors.drop("norm"), requested, top_n)
+    return _lists_by_id(model.document_vectors.drop("norm"), requested, top_n, nearest_by_cosine)
 
 
 def serve_tasks(model: LsaModel, tasks: DataFrame, top_n: int = TOP_N) -> DataFrame:
@@ -45,7 +69,7 @@ def serve_tasks(model: LsaModel, tasks: DataFrame, top_n: int = TOP_N) -> DataFr
 def related_lists_by_tfidf(matrix: TermMatrix, tasks: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """:func:`related_lists` by the cosine of TF-IDF rows, among documents that share a term."""
     vectors = unit_length_rows(matrix.rows).select("record_id", "id", "indices", "weights")
-    return _lists_by_id(vectors, known_tasks(tasks, matrix.documents), top_n)
+    return _lists_by_id(vectors, known_tasks(tasks, matrix.documents), top_n, nearest)
 
 
 def most_requested(model: LsaModel, tasks: DataFrame) -> DataFrame:
@@ -62,13 +86,18 @@ def most_requested(model: LsaModel, tasks: DataFrame) -> DataFrame:
 
 def with_titles(lists: DataFrame, corpus: DataFrame) -> DataFrame:
     """Add the ``related_title`` of each neighbour."""
-    titles = corpus.select("record_id", "title").toDF("related_record_id", "related_title")
-    return lists.join(titles, "related_record_id")
+    lists, key = materialize(lists), "related_record_id"
+    titles = corpus.select("record_id", "title").toDF(key, "related_title")
+    return Lookup(materialize(keep_matching(titles, lists.select(key))), key).join(lists)
 
 
-def related_for_all(model: LsaModel, top_n: int = TOP_N) -> DataFrame:
-    """``(record_id, rank, related_record_id, weight)`` for every document with a vector."""
-    return nearest_for_all(model.document_vectors, top_n)
+def related_for_all(model: LsaModel, top_n: int = TOP_N, exact: bool = True) -> DataFrame:
+    """``(record_id, rank, related_record_id, weight)`` for every document with a vector.
+
+    Unless ``exact``, a few neighbours in a hundred may be missed, for far less work.
+    """
+    vectors = model.document_vectors.select("record_id", "vec")
+    return _lists_for_all(vectors, top_n, nearest_by_cosine if exact else nearly_nearest)
 
 
 def _vectors_with(model: LsaModel, attributes: DataFrame) -> DataFrame:
@@ -79,7 +108,7 @@ def _vectors_with(model: LsaModel, attributes: DataFrame) -> DataFrame:
 def related_within(model: LsaModel, groups: DataFrame, group: str, top_n: int = TOP_N) -> DataFrame:
     """Every document's nearest documents among those with its own value of ``group``."""
     members = _vectors_with(model, groups.select("record_id", group))
-    return nearest_for_all(members, top_n, within=group)
+    return _lists_for_all(members, top_n, partial(nearest_by_cosine, within=group))
 
 
 def related_answered_earlier(model: LsaModel, questions: DataFrame, top_n: int = TOP_N) -> DataFrame:
@@ -87,7 +116,7 @@ def related_answered_earlier(model: LsaModel, questions: DataFrame, top_n: int =
     dated = materialize(_vectors_with(model, questions.select("record_id", "answered", "asked_at")))
     unanswered = dated.where(~F.col("answered")).drop("answered")
     answered = dated.where("answered").drop("answered").withColumnsRenamed(_AS_NEIGHBOUR)
-    lists = nearest(unanswered, answered, top_n, restriction=earlier_only("asked_at"))
+    lists = nearest_by_cosine(unanswered, answered, top_n, restriction=earlier_only("asked_at"))
     return lists.select("record_id", "rank", "related_record_id", "weight")
 
 
@@ -95,7 +124,8 @@ def related_to_rows(model: LsaModel, rows: DataFrame, key: str, top_n: int = TOP
     """The model's documents nearest to each of the TF-IDF ``rows`` of texts it has not seen."""
     queries = model.fold_in(rows).select(key, "vec")
     documents = model.document_vectors.select("record_id", "vec").withColumnsRenamed(_AS_NEIGHBOUR)
-    return nearest(queries, documents, top_n).select(key, "rank", "related_record_id", "weight")
+    lists = nearest_by_cosine(queries, documents, top_n)
+    return lists.select(key, "rank", "related_record_id", "weight")
 
 
 def _directions(vectors: DataFrame, shortest: float) -> DataFrame:
@@ -132,5 +162,5 @@ def similar_vectors(vectors: DataFrame, key: str, vector: str, top_n: int = TOP_
         F.col(key).alias("record_id"), F.col(vector).cast("array<double>").alias("vec")
     )
     units = _directions(given, 0.0).withColumn("dimension", F.size("vec"))
-    lists = nearest_for_all(units, top_n, within="dimension").drop("dimension")
+    lists = _lists_for_all(units, top_n, partial(nearest, within="dimension")).drop("dimension")
     return lists.toDF(key, "rank", f"related_{key}", "weight")

@@ -16,11 +16,6 @@ _SLICES_PER_BATCH = 16
 COLLECT_BYTES = 128 << 20
 
 
-def parallelism(frame: DataFrame) -> int:
-    """How many tasks the cluster runs at once."""
-    return frame.sparkSession.sparkContext.defaultParallelism
-
-
 def _slice_batches(slices: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     starts = list(slices)
     for first in range(0, len(starts), _SLICES_PER_BATCH):

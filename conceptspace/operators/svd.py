@@ -23,7 +23,8 @@ from conceptspace.functions.vectors import fingerprint
 from conceptspace.operators.identity import index_documents
 from conceptspace.operators.lanczos import EXACT, Effort, Multiply, leading_singular_pairs
 from conceptspace.operators.matrix import TermMatrix, to_entries, to_sparse_rows
-from conceptspace.operators.summation import parallelism, sum_over_batches
+from conceptspace.operators.partitioning import parallelism
+from conceptspace.operators.summation import sum_over_batches
 from conceptspace.sources.scratch import cached, materialize
 
 # A task returns a whole block, so it should hold this many entries per block row to be worth it.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conceptspace.defaults import MIN_DOCUMENT_TERMS
 from conceptspace.functions.text import is_alphanumeric, is_long_enough, tokens
 from conceptspace.operators.joins import Lookup
+from conceptspace.operators.partitioning import spread
 
 TEXT_COLUMNS = ("title", "text")
 
@@ -51,15 +52,18 @@ def _carried(texts: DataFrame) -> list[str]:
     return [column for column in texts.columns if column not in TEXT_COLUMNS]
 
 
-def _token_rows(texts: DataFrame) -> DataFrame:
-    """One row per token, title first, and one null token for a text that has none.
+def _by_key(texts: DataFrame) -> DataFrame:
+    """Texts partitioned while each is still one row, so that regrouping its tokens is local.
 
-    The texts are partitioned by their key while they are still one row each, so grouping the
-    tokens by text again needs no second shuffle.
+    A text is smaller than its token rows, which makes this the cheapest place for the shuffle.
     """
-    keys = _carried(texts)
+    return texts.repartition(*_carried(texts))
+
+
+def _token_rows(texts: DataFrame) -> DataFrame:
+    """One row per token, title first, and one null token for a text that has none."""
     words = tokens(F.concat_ws(" ", *TEXT_COLUMNS))
-    return texts.repartition(*keys).select(*keys, F.posexplode_outer(words).alias("pos", "token"))
+    return texts.select(*_carried(texts), F.posexplode_outer(words).alias("pos", "token"))
 
 
 def _lemma_rows(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -71,19 +75,21 @@ def _is_term() -> Column:
     return is_long_enough(lemma) & ~F.col("stopped") & is_alphanumeric(lemma)
 
 
+def text_fields(texts: DataFrame) -> DataFrame:
+    """Title and text as a row each, with the name in ``field`` and the value in ``content``."""
+    return spread(texts).unpivot(_carried(texts), list(TEXT_COLUMNS), "field", "content")
+
+
 def tokenize(texts: DataFrame) -> DataFrame:
     """One row per token: its ``field`` (title or text), its ``pos`` there and the ``token``."""
-    keys = _carried(texts)
-    fields = texts.unpivot(keys, list(TEXT_COLUMNS), "field", "content")
     words = F.posexplode(tokens(F.col("content"))).alias("pos", "token")
-    return fields.select(*keys, "field", words)
+    return text_fields(texts).select(*_carried(texts), "field", words)
 
 
 def lemmatize(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each distinct token: ``(token, lemma, in_dictionary, occurrences)``."""
-    counts = _token_rows(texts).groupBy("token").agg(F.count("token").alias("occurrences"))
-    found = lexicon.lemmatize(counts.where(F.col("token").isNotNull()))
-    return found.select("token", "lemma", "in_dictionary", "occurrences")
+    counts = tokenize(texts).groupBy("token").agg(F.count("*").alias("occurrences"))
+    return lexicon.lemmatize(counts).select("token", "lemma", "in_dictionary", "occurrences")
 
 
 def extract_terms(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -94,7 +100,8 @@ def extract_terms(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     placed = F.when(_is_term(), F.struct("pos", F.lower("lemma").alias("term")))
     in_order = F.sort_array(F.collect_list(placed))["term"]
-    return _lemma_rows(texts, lexicon).groupBy(*_carried(texts)).agg(in_order.alias("terms"))
+    lemmas = _lemma_rows(_by_key(texts), lexicon)
+    return lemmas.groupBy(*_carried(texts)).agg(in_order.alias("terms"))
 
 
 def drop_short_documents(terms: DataFrame) -> DataFrame:
@@ -109,7 +116,7 @@ def term_bags(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     keys = _carried(texts)
     return (
-        _lemma_rows(texts, lexicon)
+        _lemma_rows(_by_key(texts), lexicon)
         .where(_is_term())
         .groupBy(*keys, F.lower("lemma").alias("term"))
         .agg(F.count("*").alias("tf"))
@@ -133,7 +140,7 @@ def count_filtered_tokens(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     }
     counts = [F.count_if(applies).cast("int").alias(name) for name, applies in outcomes.items()]
     return (
-        _lemma_rows(texts, lexicon)
+        _lemma_rows(spread(texts), lexicon)
         .groupBy(*_carried(texts))
         .agg(F.count("token").cast("int").alias("n_tokens"), *counts)
         .withColumn("kept", F.col("n_terms") >= MIN_DOCUMENT_TERMS)

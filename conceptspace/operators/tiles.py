@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from conceptspace.operators.joins import Lookup, fits_broadcast, row_bytes
-from conceptspace.operators.summation import parallelism
+from conceptspace.operators.partitioning import parallelism
 from conceptspace.sources.scratch import materialize
 
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]

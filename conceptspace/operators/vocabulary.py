@@ -9,6 +9,9 @@ from conceptspace.defaults import VOCABULARY_SIZE
 from conceptspace.operators.joins import Lookup
 from conceptspace.sources.scratch import materialize
 
+# Each task hands its own best terms to the one that makes the final cut, so they must be few.
+_CUTTING_TASKS = 256
+
 
 def smoothed_idf(documents: Column, doc_freq: Column) -> Column:
     """The inverse document frequency: never negative, and 0 for a term in every document."""
@@ -54,7 +57,8 @@ def most_frequent(terms: DataFrame, size: int) -> DataFrame:
     if size < 1:
         raise ValueError(f"the vocabulary size must be positive, not {size}")
     position = F.row_number().over(Window.orderBy(*by_frequency())) - 1
-    return terms.orderBy(*by_frequency()).limit(size).withColumn("term_idx", position)
+    kept = terms.coalesce(_CUTTING_TASKS).orderBy(*by_frequency()).limit(size)
+    return kept.withColumn("term_idx", position)
 
 
 def fit_vocabulary(bags: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:

@@ -32,6 +32,16 @@ def truncated_svd(spark: SparkSession, folder: str) -> DataFrame:
     return Forum(spark, folder).model.concepts
 
 
+def document_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """The orthonormal factor ``U`` of that factorization, one row per document."""
+    return Forum(spark, folder).model.document_factors
+
+
+def term_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """The orthonormal factor ``V`` of that factorization, one row per vocabulary term."""
+    return Forum(spark, folder).model.term_factors
+
+
 def approx_svd(spark: SparkSession, folder: str) -> DataFrame:
     """The leading concepts from a few passes only, with the energy that each really captures."""
     model = LsaModel.factorize(Forum(spark, folder).matrix, effort=APPROXIMATE)

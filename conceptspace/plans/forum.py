@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from conceptspace.jobs.fit import fit_and_save_vocabulary, read_lexicon
 from conceptspace.model import LsaModel
 from conceptspace.operators.changes import changed_texts
+from conceptspace.operators.identity import index_documents
 from conceptspace.operators.matrix import TermMatrix, build_matrix
-from conceptspace.operators.terms import Lexicon, term_bags
-from conceptspace.sources.scratch import scratch_path
+from conceptspace.operators.terms import Lexicon, count_filtered_tokens, term_bags
+from conceptspace.sources.scratch import materialize, scratch_path
 from conceptspace.sources.tables import Table, read_documents
 
 
@@ -72,6 +73,13 @@ class Forum:
         """The term counts of every document."""
         return term_bags(self.texts, self.lexicon)
 
+    @functools.cached_property
+    def document_index(self) -> DataFrame:
+        """``(record_id, id, doc_idx)`` as the matrix numbers its rows, without building it."""
+        counted = count_filtered_tokens(self.corpus, self.lexicon)
+        documents = materialize(counted.where("kept").select("record_id", "id"))
+        return index_documents(documents, documents.count())
+
     @functools.cached_property
     def vocabulary(self) -> DataFrame:
         """The vocabulary alone, as read back from a saved copy."""

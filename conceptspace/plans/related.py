@@ -2,34 +2,44 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conceptspace.jobs.related import RelatedResults, TaskBacklog, run_related_job
+from conceptspace.jobs.related import RelatedResults, TaskBacklog, precompute_lists, run_related_job
 from conceptspace.model import LsaModel
 from conceptspace.operators import cells, graph, related
 from conceptspace.operators.changes import apply_changes
 from conceptspace.operators.matrix import vectorize
-from conceptspace.operators.neighbours import nearest_for_all
 from conceptspace.plans.forum import Forum, before
-from conceptspace.sources.scratch import materialize
-from conceptspace.sources.tables import Table, select_documents
+from conceptspace.sources.tables import RESULT_SCHEMA, Table, select_documents
 
 LINK_THRESHOLD = 0.95
 GROUP_THRESHOLD = 0.5
 REFIT_DAY = "2025-01-20"
 
 
-def related_questions_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The main job: fit on all questions and append the ten most related ones for every task."""
-    forum = Forum(spark, folder)
+def _run_main_job(forum: Forum, results: Table) -> DataFrame:
     return run_related_job(
-        spark,
+        forum.spark,
         questions=forum.source("questions"),
         tasks=forum.source("related_tasks"),
-        results=Table(forum.output("results")),
+        results=results,
         stop_list=forum.source("stop_words"),
         dictionary=forum.source("lemma_forms"),
     )
 
 
+def related_questions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job: fit on all questions and append the ten most related ones for every task."""
+    forum = Forum(spark, folder)
+    return _run_main_job(forum, Table(forum.output("results")))
+
+
+def write_related(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that the main job leaves in a results table of JSON documents, read back."""
+    forum = Forum(spark, folder)
+    results = Table(forum.output("results"), "json", schema=RESULT_SCHEMA)
+    _run_main_job(forum, results)
+    return results.read(spark)
+
+
 def refresh_related_results(spark: SparkSession, folder: str) -> DataFrame:
     """Serve early tasks from the snapshot and later ones from the changed corpus, in one table."""
     forum = Forum(spark, folder)
@@ -63,12 +73,13 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def related_for_all_questions(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most related questions for every question, written to a table."""
-    return materialize(related.related_for_all(Forum(spark, folder).model))
+    forum = Forum(spark, folder)
+    return precompute_lists(forum.model, forum.output("lists"))
 
 
 def approx_related_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly all of those lists, from comparing each question with nearby ones only."""
-    return nearest_for_all(Forum(spark, folder).model.document_vectors, search=cells.nearly_nearest)
+    return related.related_for_all(Forum(spark, folder).model, exact=False)
 
 
 def related_within_forum(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conceptspace.operators import terms
+from conceptspace.operators import morphology, terms
 from conceptspace.plans.forum import Forum
 from conceptspace.sources.tables import read_stop_words
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The questions as the analysis sees them: a key, and id, title and text as strings."""
+    return Forum(spark, folder).corpus
+
+
 def tokenize_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Every token of every title and text, with its position."""
     return terms.tokenize(Forum(spark, folder).texts)
@@ -18,6 +23,11 @@ def lemmatize_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return terms.lemmatize(forum.texts, terms.Lexicon(lemma_forms=forum.table("lemma_forms")))
 
 
+def lemmatize_in_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token with its sentence, word class and lemma, learned without the dictionary."""
+    return morphology.tag_and_lemmatize(Forum(spark, folder).texts)
+
+
 def read_stop_list(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines of the stop list can take effect, and how many tokens each removes."""
     forum = Forum(spark, folder)
@@ -31,6 +41,11 @@ def extract_terms(spark: SparkSession, folder: str) -> DataFrame:
     return terms.extract_terms(forum.corpus, forum.lexicon)
 
 
+def drop_short_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The term lists of the questions that have enough terms to enter the model."""
+    return terms.drop_short_documents(extract_terms(spark, folder))
+
+
 def term_filter_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens of each question every cleaning rule removes."""
     forum = Forum(spark, folder)

@@ -11,6 +11,7 @@ from conceptspace.operators.related import related_lists_by_tfidf
 from conceptspace.operators.terms import count_filtered_tokens, term_bags
 from conceptspace.plans.forum import Forum, asked_month
 from conceptspace.sources.scratch import materialize
+from conceptspace.sources.tables import read_tasks
 
 COMPARED_VOCABULARY_SIZES = (1_000, 5_000, 10_000, 25_000, 50_000, 100_000)
 
@@ -40,13 +41,18 @@ def document_term_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's row number, and whether it is the one that its id names."""
-    forum = Forum(spark, folder)
-    counted = count_filtered_tokens(forum.corpus, forum.lexicon)
-    documents = materialize(counted.where("kept").select("record_id", "id"))
-    index = identity.index_documents(documents, documents.count())
+    index = Forum(spark, folder).document_index
     return identity.mark_id_owners(index).select("record_id", "doc_idx", "id", "owns_id")
 
 
+def known_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each requested id that the model knows, once, with its record and its row number."""
+    forum = Forum(spark, folder)
+    tasks = read_tasks(spark, forum.source("related_tasks"))
+    known = identity.known_tasks(tasks, forum.document_index)
+    return known.join(forum.document_index, ["id", "record_id"])
+
+
 def resolve_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """The document that each task names, or the reason why it names none."""
     forum = Forum(spark, folder)

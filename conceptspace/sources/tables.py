@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from conceptspace.sources.scratch import materialize
+
+RESULT_SCHEMA = "id string, relateId string, weight double"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -46,23 +50,31 @@ def require_strings(frame: DataFrame, table: str, *columns: str) -> None:
             raise TypeError(f"{table}.{column} must be a string, not {found.simpleString()}")
 
 
+def _with_key(frame: DataFrame, name: str, key_column: str | None) -> DataFrame:
+    """``key_column`` as ``name``. Numbers given in its absence are stored, so they never change."""
+    if key_column is None:
+        return materialize(frame.withColumn(name, F.monotonically_increasing_id()))
+    return frame.withColumn(name, F.col(key_column))
+
+
 def select_documents(
     frame: DataFrame,
-    key_column: str = "record_id",
+    key_column: str | None = "record_id",
     id_column: str = "id",
     title_column: str | None = "title",
     text_column: str = "text",
 ) -> DataFrame:
     """Any table of texts as a corpus: ``(record_id, id, title, text)``.
 
-    ``key_column`` must be unique and keeps its type. ``id_column`` is the name that tasks and
-    results use for a document; it may repeat or be null, and may be the key itself.
+    ``key_column`` must be unique and keeps its type; without one, the rows are numbered.
+    ``id_column`` is the name that tasks and results use for a document. It may repeat or be null,
+    and may be the key itself.
     """
-    named = [key_column, id_column, title_column, text_column]
-    require_columns(frame, "the corpus", *filter(None, named))
+    named = sorted({key_column, id_column, title_column, text_column} - {None})
+    require_columns(frame, "the corpus", *named)
     title = F.col(title_column) if title_column else F.lit(None)
-    return frame.select(
-        F.col(key_column).alias("record_id"),
+    return _with_key(frame.select(named), "record_id", key_column).select(
+        "record_id",
         F.col(id_column).cast("string").alias("id"),
         title.cast("string").alias("title"),
         F.col(text_column).cast("string").alias("text"),
@@ -74,11 +86,12 @@ def read_documents(spark: SparkSession, source: Table, **columns: str | None) ->
     return select_documents(source.read(spark), **columns)
 
 
-def read_tasks(spark: SparkSession, source: Table, key_column: str = "task_id") -> DataFrame:
+def read_tasks(spark: SparkSession, source: Table, key_column: str | None = "task_id") -> DataFrame:
     """The requests for related questions in ``source``: ``(task_id, id)``."""
-    tasks = source.read(spark)
-    require_columns(tasks, "the task table", key_column, "id")
-    return tasks.select(F.col(key_column).alias("task_id"), F.col("id").cast("string"))
+    tasks, named = source.read(spark), sorted({key_column, "id"} - {None})
+    require_columns(tasks, "the task table", *named)
+    keyed = _with_key(tasks.select(named), "task_id", key_column)
+    return keyed.select("task_id", F.col("id").cast("string"))
 
 
 def read_stop_words(spark: SparkSession, source: Table) -> DataFrame:

@@ -17,6 +17,7 @@ from conceptspace.operators.changes import (
 from conceptspace.operators.matrix import vectorize
 from conceptspace.operators.terms import Lexicon, extract_terms, term_bags
 from conceptspace.operators.vocabulary import term_weights
+from conceptspace.sources.scratch import materialize
 from conceptspace.sources.stored import KeyedTable
 from conceptspace.streaming.base import StreamJob
 
@@ -96,7 +97,8 @@ class VocabularyMissStream(StreamJob):
             F.count("term").alias("n_terms"),
             (F.count("term") - F.count("term_idx")).alias("missed"),
         )
-        self._days.append(figures, label)
+        # Computed even for a replayed batch, because only reading a batch updates Spark's state.
+        self._days.append(materialize(figures), label)
 
     def read(self) -> DataFrame:
         """``(change_day, changes, n_terms, missed, miss_share)``."""

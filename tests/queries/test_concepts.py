@@ -29,6 +29,15 @@ def test_truncated_svd(run, truth):
     assert_same_rows(run(concepts.truncated_svd), zip(range(500), truth.sigma, shares))
 
 
+def test_document_factors(run, truth):
+    expected = zip(truth.records, truth.embeddings / truth.sigma)
+    assert_same_rows(run(concepts.document_factors), expected)
+
+
+def test_term_factors(run, truth):
+    assert_same_rows(run(concepts.term_factors), enumerate(truth.v))
+
+
 def test_approx_svd(run, truth):
     rows = run(concepts.approx_svd)
     assert column(rows, "sigma") == pytest.approx(truth.sigma, rel=0.1)

@@ -28,6 +28,20 @@ def test_related_questions_job(run, truth):
     assert_serves_all_tasks(run(related.related_questions_job), truth)
 
 
+def result_records(truth):
+    """The ``(id, relateId, weight)`` records of one run over all tasks."""
+    lists = [(task["id"], truth.scores_by_id(task["id"])) for task in truth.table("related_tasks")]
+    return [
+        (id_, truth.documents[position]["id"], scores[position])
+        for id_, scores in lists
+        for position in best_positions(scores)
+    ]
+
+
+def test_write_related(run, truth):
+    assert_same_rows(run(related.write_related), result_records(truth))
+
+
 def test_resume_related_job(run, truth):
     times = {task["task_id"]: task["requested_at"] for task in truth.table("related_tasks")}
     rows = run(related.resume_related_job)

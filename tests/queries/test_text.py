@@ -27,6 +27,18 @@ def test_lemmatize_tokens(run, truth):
     assert_same_rows(run(text.lemmatize_tokens), expected)
 
 
+def test_lemmatize_in_context_keeps_every_token_in_order(run, truth):
+    rows = sorted(run(text.lemmatize_in_context), key=lambda row: (row["sentence"], row["pos"]))
+    seen, numbered = Counter(), []
+    for row in rows:
+        field = row["record_id"], row["field"]
+        numbered.append((*field, seen[field], row["token"]))
+        seen[field] += 1
+        ending = row["tag"][1:] if row["tag"].startswith("-") else ""
+        assert row["lemma"] + ending in (row["token"], row["token"].lower())
+    assert_same_rows(numbered, tokens_of(truth))
+
+
 def test_read_stop_list(run, truth):
     uses = Counter(lemma for row in truth.questions for lemma in truth.lemmas_of(row))
     expected = []

@@ -58,6 +58,13 @@ def test_index_documents(run, truth):
     assert_same_rows(rows, expected)
 
 
+def test_known_tasks(run, truth):
+    number_of = {row["record_id"]: row["doc_idx"] for row in run(weighting.index_documents)}
+    records = {id_: truth.records[row] for id_, row in truth.requested_rows.items()}
+    expected = [(id_, record, number_of[record]) for id_, record in records.items()]
+    assert_same_rows(run(weighting.known_tasks), expected)
+
+
 def test_resolve_tasks(run, truth):
     status = {row["id"]: "too_short" for row in truth.questions}
     status |= dict.fromkeys(truth.owner_of, "known") | {None: "null_id"}

@@ -25,8 +25,9 @@ def _is_inexact(value) -> bool:
     return isinstance(value, float)
 
 
-def _exact_part(row: tuple) -> str:
-    return str([str(value) for value in row if not _is_inexact(value)])
+def _sort_key(row: tuple) -> tuple:
+    exact = [str(value) for value in row if not _is_inexact(value)]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def _is_close(actual, expected) -> bool:
@@ -37,7 +38,7 @@ def _is_close(actual, expected) -> bool:
 
 def assert_same_rows(actual, expected) -> None:
     """The same rows in any order, column by column."""
-    actual, expected = (sorted(map(_values, rows), key=_exact_part) for rows in (actual, expected))
+    actual, expected = (sorted(map(_values, rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         pairs = zip(got, wanted, strict=True)
