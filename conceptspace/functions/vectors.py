@@ -61,7 +61,7 @@ def shared_products(left: Column, right: Column) -> Column:
     )
     matches = F.zip_with(
         entries,
-        F.slice(entries, 2, F.size(entries)),
+        F.slice(entries, 2, F.array_size(left["indices"]) + F.array_size(right["indices"])),
         lambda a, b: F.when(
             a["index"] == b["index"],
             F.struct(a["index"].alias("index"), (a["weight"] * b["weight"]).alias("product")),

@@ -14,17 +14,17 @@ _BUCKET_ROWS = 1_000_000
 _MIN_BUCKETS = 64
 
 
-def index_documents(documents: DataFrame, count: int) -> DataFrame:
+def index_documents(documents: DataFrame, count: int, key: str = "record_id") -> DataFrame:
     """Number the ``count`` stored ``documents`` from 0 without gaps, in a new column ``doc_idx``.
 
     Records are hashed into buckets of bounded size and numbered within them, so there is no
     global sort and the numbers depend on the keys alone, not on partitions or retries.
     """
     buckets = max(_MIN_BUCKETS, count // _BUCKET_ROWS)
-    bucketed = documents.withColumn("bucket", F.pmod(F.xxhash64("record_id"), F.lit(buckets)))
+    bucketed = documents.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
     rows_before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
     offsets = bucketed.groupBy("bucket").count().select("bucket", rows_before.alias("offset"))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("record_id")) - 1
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(key)) - 1
     numbered = bucketed.join(offsets, "bucket")
     return numbered.select(*documents.columns, (F.col("offset") + place).alias("doc_idx"))
 

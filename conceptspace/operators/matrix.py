@@ -4,12 +4,12 @@ import functools
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conceptspace.defaults import TOP_N, VOCABULARY_SIZE
 from conceptspace.functions.ranking import score_level
-from conceptspace.functions.vectors import length, scaled
+from conceptspace.functions.vectors import fingerprint, length, scaled
 from conceptspace.operators.identity import index_documents
 from conceptspace.operators.terms import Lexicon, term_bags
 from conceptspace.operators.vocabulary import fit_vocabulary, term_names, term_weights
@@ -92,6 +92,22 @@ def vectorize(bags: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return rows.withColumn("tfidf_norm", length(F.col("weights")))
 
 
+def content_key() -> Column:
+    """A column ``content`` that is equal for sparse rows with the same entries."""
+    return fingerprint("indices", "weights").alias("content")
+
+
+def merge_copies(rows: DataFrame) -> DataFrame:
+    """``(content, copies, indices, weights)``: equal rows as one, times the root of their number.
+
+    All products between columns, and so the singular values and ``V``, stay as they were.
+    """
+    merged = rows.groupBy(content_key()).agg(
+        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("indices", "weights"))
+    )
+    return merged.withColumn("weights", scaled(F.col("weights"), F.sqrt("copies")))
+
+
 def unit_length_rows(rows: DataFrame) -> DataFrame:
     """The non-zero sparse ``rows`` scaled to length 1, so that their products are cosines."""
     unit = scaled(F.col("weights"), 1 / F.col("tfidf_norm"))

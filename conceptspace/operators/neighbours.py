@@ -9,13 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conceptspace.defaults import TOP_N
-from conceptspace.functions.blocks import SparseRows, dense_rows, in_pieces
+from conceptspace.functions.blocks import SparseRows, dense_rows, in_pieces, membership
 from conceptspace.functions.ranking import SCORE_SCALE, best_first, top_per_group
 from conceptspace.operators.tiles import tile_join
 

@@ -12,18 +12,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conceptspace.defaults import CONCEPTS
 from conceptspace.functions.blocks import SparseRows, with_embeddings
 from conceptspace.functions.ranking import SCORE_SCALE, score_level
-from conceptspace.functions.vectors import fingerprint
 from conceptspace.operators.identity import index_documents
 from conceptspace.operators.lanczos import EXACT, Effort, Multiply, leading_singular_pairs
-from conceptspace.operators.matrix import TermMatrix, to_entries, to_sparse_rows
-from conceptspace.operators.partitioning import parallelism
+from conceptspace.operators.matrix import (
+    TermMatrix,
+    content_key,
+    merge_copies,
+    to_entries,
+    to_sparse_rows,
+)
+from conceptspace.operators.partitioning import parallelism, spread
 from conceptspace.operators.summation import sum_over_batches
 from conceptspace.sources.scratch import cached, materialize
 
@@ -47,50 +52,41 @@ def truncated_svd(matrix: TermMatrix, concepts: int = CONCEPTS, effort: Effort =
     """The leading concepts of ``matrix``, each signed so that its heaviest term is positive."""
     if concepts < 1:
         raise ValueError(f"the number of concepts must be positive, not {concepts}")
-    size = matrix.size
-    if size.energy == 0:
-        return factors_from_terms(matrix, np.zeros(0), np.zeros((size.terms, 0)))
-    if size.documents < size.terms:
-        return _factorize_over_documents(matrix, concepts, effort)
-    with cached(matrix.rows.select("indices", "weights")) as rows:
-        multiply = gram_operator(rows, size.terms, size.entries)
-        sigma, v = leading_singular_pairs(multiply, size.terms, concepts, effort)
-    return factors_from_terms(matrix, sigma, v * heaviest_signs(v))
-
-
-def factors_from_terms(matrix: TermMatrix, sigma: np.ndarray, v: np.ndarray) -> Factors:
-    """The factor tables that follow from ``V``: documents are ``A·V`` and terms are ``V·S``."""
+    terms = matrix.size.terms
+    if matrix.size.energy == 0:
+        return _factors_from_v(matrix, np.zeros(0), np.zeros((terms, 0)))
+    distinct = materialize(merge_copies(matrix.rows))
+    count, entries = distinct.agg(F.count("*"), F.sum(F.size("indices"))).first()
+    if count < terms:
+        return _factorize_over_documents(matrix, distinct, count, entries, concepts, effort)
+    with cached(spread(distinct).select("indices", "weights")) as rows:
+        multiply = _gram_operator(rows, terms, entries)
+        sigma, v = leading_singular_pairs(multiply, terms, concepts, effort)
+    return _factors_from_v(matrix, sigma, v * heaviest_signs(v))
+
+
+def _factors_from_v(matrix: TermMatrix, sigma: np.ndarray, v: np.ndarray) -> Factors:
+    """Documents are ``A·V`` and terms are ``V·S``."""
     share = matrix.rows.sparkSession.sparkContext.broadcast
-    terms = _term_labels(matrix).repartition(parallelism(matrix.rows), "term_idx")
-    return Factors(
-        sigma,
-        project(matrix.rows, share(v)),
-        project(_one_hot(terms, "term_idx"), share(v * sigma)),
-    )
+    terms = _picking(spread(_term_labels(matrix)), F.col("term_idx"), F.lit(1.0))
+    return Factors(sigma, project(matrix.rows, share(v)), project(terms, share(v * sigma)))
 
 
-def _factorize_over_documents(matrix: TermMatrix, concepts: int, effort: Effort) -> Factors:
-    """There are fewer documents than terms here, which bounds their numbers and each term's line."""
-    size, share = matrix.size, matrix.rows.sparkSession.sparkContext.broadcast
-    numbers = materialize(_document_numbers(matrix))
-    rows = matrix.rows.join(F.broadcast(numbers.select("record_id", "doc_idx")), "record_id")
-    columns = materialize(_columns(rows, _term_labels(matrix)))
+def _factorize_over_documents(
+    matrix: TermMatrix, distinct: DataFrame, count: int, entries: int, concepts: int, effort: Effort
+) -> Factors:
+    """There are fewer ``distinct`` rows than terms, which bounds their index and each term's line."""
+    share = matrix.rows.sparkSession.sparkContext.broadcast
+    index = materialize(index_documents(distinct.select("content", "copies"), count, "content"))
+    columns = materialize(_columns(distinct.join(F.broadcast(index), "content"), _term_labels(matrix)))
     with cached(columns):
-        multiply = gram_operator(columns, size.documents, size.entries)
-        sigma, u = leading_singular_pairs(multiply, size.documents, concepts, effort)
+        multiply = _gram_operator(columns, count, entries)
+        sigma, u = leading_singular_pairs(multiply, count, concepts, effort)
         to_v = share(u / sigma)
         u = u * heaviest_term_signs(columns, lambda batch: SparseRows.of(batch).times(to_v.value))
-    documents = project(_one_hot(numbers, "first_copy"), share(u * sigma))
-    return Factors(sigma, documents.drop("doc_idx", "first_copy"), project(columns, share(u)))
-
-
-def _document_numbers(matrix: TermMatrix) -> DataFrame:
-    """Each document's ``doc_idx``, and that of its ``first_copy``, whose embedding it will share."""
-    marked = matrix.rows.withColumn("copies", fingerprint("indices", "weights"))
-    numbered = index_documents(marked.drop("indices", "weights"), matrix.size.documents)
-    spread = numbered.repartition(parallelism(numbered), "copies")
-    first_copy = F.min("doc_idx").over(Window.partitionBy("copies"))
-    return spread.withColumn("first_copy", first_copy).drop("copies")
+    indexed = matrix.rows.select("*", content_key()).join(F.broadcast(index), "content")
+    documents = _picking(indexed, F.col("doc_idx"), 1 / F.sqrt("copies")).select(matrix.rows.columns)
+    return Factors(sigma, project(documents, share(u * sigma)), project(columns, share(u)))
 
 
 def _term_labels(matrix: TermMatrix) -> DataFrame:
@@ -106,7 +102,7 @@ def _columns(rows: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def gram_operator(lines: DataFrame, width: int, entries: int) -> Multiply:
+def _gram_operator(lines: DataFrame, width: int, entries: int) -> Multiply:
     """A function that computes ``Lᵀ·(L·block)`` in one pass over the sparse ``lines`` of ``L``."""
     context = lines.sparkSession.sparkContext
     tasks = max(2, min(parallelism(lines), entries // (width * _ENTRIES_PER_BLOCK_ROW)))
@@ -172,8 +168,6 @@ def heaviest_term_signs(
     return np.asarray(signs.toArrow().sort_by("concept")["sign"])
 
 
-def _one_hot(frame: DataFrame, position: str) -> DataFrame:
-    """Sparse lines that pick the row at ``position`` out of any matrix they multiply."""
-    return frame.withColumns(
-        {"indices": F.array(F.col(position).cast("int")), "weights": F.array(F.lit(1.0))}
-    )
+def _picking(frame: DataFrame, row: Column, factor: Column) -> DataFrame:
+    """Sparse lines that pick one ``row``, times ``factor``, out of any matrix they multiply."""
+    return frame.withColumns({"indices": F.array(row.cast("int")), "weights": F.array(factor)})

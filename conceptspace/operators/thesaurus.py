@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conceptspace.functions.blocks import SparseRows, list_column, unit_rows
-from conceptspace.functions.vectors import fingerprint, scaled
 from conceptspace.operators.joins import Lookup
-from conceptspace.operators.matrix import TermMatrix, to_entries, to_sparse_rows
+from conceptspace.operators.matrix import TermMatrix, merge_copies, to_entries, to_sparse_rows
 from conceptspace.operators.neighbours import at_least
 from conceptspace.operators.vocabulary import term_names
 from conceptspace.sources.scratch import materialize
@@ -29,17 +28,11 @@ _SAFETY_MARGIN = 0.1
 
 def _unit_column_entries(matrix: TermMatrix, min_documents: int) -> DataFrame:
     """``(row, term_idx, weight)`` with columns of length 1 and all copies of a row merged."""
-    copies = matrix.rows.groupBy(fingerprint("indices", "weights")).agg(
-        F.min("record_id").alias("row"),
-        F.first("indices").alias("indices"),
-        F.first("weights").alias("weights"),
-        F.count("*").alias("copies"),
-    )
-    merged = copies.withColumn("weights", scaled(F.col("weights"), F.sqrt("copies")))
     common = matrix.vocabulary.where((F.col("idf") > 0) & (F.col("doc_freq") >= min_documents))
     norms = Lookup(common.select("term_idx", "tfidf_norm"), "term_idx")
     unit = (F.col("weight") / F.col("tfidf_norm")).alias("weight")
-    return norms.join(to_entries(merged, "row")).select("row", "term_idx", unit)
+    entries = to_entries(merge_copies(matrix.rows).withColumnRenamed("content", "row"), "row")
+    return norms.join(entries).select("row", "term_idx", unit)
 
 
 def _column_sketches(entries: DataFrame) -> DataFrame:
