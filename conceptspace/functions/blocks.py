@@ -53,10 +53,10 @@ def unit_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return norms, matrix / np.where(norms > 0, norms, 1.0)[:, None]
 
 
-def with_embeddings(batch: pa.RecordBatch, embeddings: np.ndarray) -> pa.RecordBatch:
-    """``batch`` with the length ``norm`` and the direction ``vec`` of one embedding per row."""
+def with_embeddings(block: Block, embeddings: np.ndarray) -> Block:
+    """``block`` with the length ``norm`` and the direction ``vec`` of one embedding per row."""
     norms, directions = unit_rows(embeddings)
-    with_norms = batch.append_column("norm", pa.array(norms))
+    with_norms = block.append_column("norm", pa.array(norms))
     return with_norms.append_column("vec", list_column(directions))
 
 

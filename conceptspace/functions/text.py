@@ -1,4 +1,4 @@
-"""Column expressions that cut text into tokens and judge single words."""
+"""Column expressions that cut text into tokens and test single words."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

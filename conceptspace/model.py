@@ -1,29 +1,21 @@
 """The fitted semantic model: how it is made, stored, loaded and applied to new text."""
 
-import functools
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptspace.defaults import CONCEPTS, VOCABULARY_SIZE
-from conceptspace.functions.blocks import embeddings_of
-from conceptspace.functions.vectors import has_direction, length, scaled, vector_literal
-from conceptspace.operators.joins import Lookup
+from conceptspace.functions.vectors import has_direction, vector_literal
+from conceptspace.operators.embedding import embed
 from conceptspace.operators.lanczos import EXACT, Effort
-from conceptspace.operators.matrix import TermMatrix, build_matrix, to_entries
-from conceptspace.operators.svd import project, truncated_svd
+from conceptspace.operators.matrix import TermMatrix, build_matrix
+from conceptspace.operators.svd import truncated_svd
 from conceptspace.operators.terms import Lexicon
 from conceptspace.sources.filesystem import is_complete
 
-# V is broadcast up to this size. It takes 200 MB at the default sizes, whatever the corpus.
-TERM_FACTOR_BYTES = 512 << 20
-
 
 def _has_vector() -> Column:
     return has_direction(F.col("norm"), F.col("tfidf_norm"))
@@ -57,7 +49,9 @@ class LsaModel:
         return cls.factorize(matrix, concepts, effort)
 
     @classmethod
-    def factorize(cls, matrix: TermMatrix, concepts: int = CONCEPTS, effort: Effort = EXACT) -> Self:
+    def factorize(
+        cls, matrix: TermMatrix, concepts: int = CONCEPTS, effort: Effort = EXACT
+    ) -> Self:
         """Fit a model on a matrix that is already built."""
         return cls(matrix, *truncated_svd(matrix, concepts, effort))
 
@@ -139,34 +133,6 @@ class LsaModel:
             *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
         )
 
-    def embed(self, rows: DataFrame) -> DataFrame:
-        """Multiply sparse TF-IDF ``rows`` with ``V``: ``norm`` and ``vec`` replace the entries."""
-        if self.matrix.size.terms * self.sigma.nbytes <= TERM_FACTOR_BYTES:
-            return project(rows, self._shared_term_factors)
-        return self._project_by_join(rows)
-
     def fold_in(self, rows: DataFrame) -> DataFrame:
-        """The vectors of texts the model has not seen. Rows without a direction are dropped."""
-        return self.embed(rows).where(_has_vector()).drop("tfidf_norm")
-
-    @functools.cached_property
-    def _shared_term_factors(self) -> Broadcast:
-        v = np.zeros((self.matrix.size.terms, len(self.sigma)))
-        for batch in self.terms.select("term_idx", "norm", "vec").toArrow().to_batches():
-            v[np.asarray(batch["term_idx"])] = embeddings_of(batch) / self.sigma
-        return self.terms.sparkSession.sparkContext.broadcast(v)
-
-    def _project_by_join(self, rows: DataFrame) -> DataFrame:
-        keys = rows.drop("indices", "weights").columns
-        entries = Lookup(self.term_factors, "term_idx").join(to_entries(rows, *keys))
-        parts = entries.select(*keys, scaled(F.col("factors"), F.col("weight")).alias("vec"))
-        zeros = rows.select(*keys, F.array_repeat(F.lit(0.0), len(self.sigma)))
-        norm = F.col("norm")
-        return (
-            parts.union(zeros)
-            .groupBy(*keys)
-            .agg(vector_to_array(Summarizer.sum(array_to_vector("vec"))).alias("embedding"))
-            .withColumn("norm", length(F.col("embedding")))
-            .withColumn("vec", scaled(F.col("embedding"), F.when(norm > 0, 1 / norm).otherwise(0.0)))
-            .drop("embedding")
-        )
+        """The vectors of TF-IDF ``rows`` the model has not seen; those without one are dropped."""
+        return embed(rows, self.terms, self.sigma).where(_has_vector()).drop("tfidf_norm")

@@ -116,6 +116,7 @@ def fit_centres(vectors: DataFrame, count: int, max_passes: int = _MAX_PASSES) -
 def cluster(vectors: DataFrame, count: int) -> Clustering:
     """Split ``(key, vec)`` into ``count`` clusters. ``weight`` is the cosine with the centre."""
     spark, key = vectors.sparkSession, vectors.schema[0]
+    schema = StructType([key]).add("cluster_id", "integer").add("weight", "double")
     fitted = fit_centres(vectors, count)
     shared = spark.sparkContext.broadcast((fitted.boundaries, unit_rows(fitted.means)[1]))
 
@@ -125,9 +126,8 @@ def cluster(vectors: DataFrame, count: int) -> Clustering:
             points = dense_rows(piece["vec"])
             homes = np.argmax(points @ boundaries.T, axis=1).astype(np.int32)
             weights = np.einsum("ij,ij->i", points, directions[homes])
-            yield pa.record_batch({key.name: piece[key.name], "cluster_id": homes, "weight": weights})
+            yield pa.record_batch([piece[key.name], homes, weights], names=schema.names)
 
-    schema = StructType([key]).add("cluster_id", "integer").add("weight", "double")
     numbers = np.arange(len(fitted.means), dtype=np.int32)
     centres = pa.table({"cluster_id": numbers, "centre": list_column(fitted.means)})
     return Clustering(vectors.mapInArrow(assign, schema), spark.createDataFrame(centres))

@@ -142,4 +142,5 @@ def _is_promising(checks: list[tuple[int, float]], passes: int) -> bool:
     if len(checks) < 2:
         return False
     (earlier, earlier_excess), (last, excess) = checks[-2:]
-    return math.log(excess) * (last - earlier) <= math.log(earlier_excess / excess) * (passes - last)
+    pace = math.log(earlier_excess / excess) / (last - earlier)
+    return pace * (passes - last) >= math.log(excess)

@@ -19,11 +19,11 @@ _LABEL_ITERATIONS = 25
 _PAIR_PENALTY = 0.001
 
 
-def _split(rows: DataFrame, trains: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows for which ``trains`` is true, and all others, from one stored table."""
-    stored = materialize(rows.withColumn("trains", F.coalesce(trains, F.lit(False))))
-    examples = stored.withColumn("features", array_to_vector("features"))
-    return examples.where("trains"), examples.where(~F.col("trains"))
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``trains`` is true, and all others, from one stored table."""
+    examples = materialize(rows).withColumn("features", array_to_vector("features"))
+    trains = F.col("trains").eqNullSafe(True)
+    return examples.where(trains), examples.where(~trains)
 
 
 def predict_labels(model: LsaModel, records: DataFrame, label: str, trains: Column) -> DataFrame:
@@ -35,9 +35,9 @@ def predict_labels(model: LsaModel, records: DataFrame, label: str, trains: Colu
     zeros = F.array_repeat(F.lit(0.0), max(len(model.sigma), 1))
     usable = has_direction(F.col("norm"), F.col("tfidf_norm"))
     features = F.when(usable, F.col("vec")).otherwise(zeros).alias("features")
-    labelled = records.select("record_id", label, (trains & F.col(label).isNotNull()).alias("trains"))
-    rows = model.documents.select("record_id", features).join(labelled, "record_id")
-    training, others = _split(rows, F.col("trains"))
+    marked = records.withColumn("trains", trains & F.col(label).isNotNull())
+    documents = model.documents.select("record_id", features)
+    training, others = _split(documents.join(marked["record_id", label, "trains"], "record_id"))
 
     predicted = f"predicted_{label}"
     labels, only_label = training.agg(F.count_distinct(label), F.min(label)).first()
@@ -67,13 +67,10 @@ def predict_relevance(model: LsaModel, judgments: DataFrame, trains: Column) ->
     of the pair. Pairs with an end that has no vector are left out. The probability is null if the
     training rows do not hold both verdicts.
     """
-    scored = score_pairs(model, judgments).withColumn(
-        "features", F.array("concept_cosine", F.sqrt("tfidf_cosine"))
-    )
-    training, others = (
-        part.where(F.col("concept_cosine").isNotNull())
-        for part in _split(scored, trains & F.col("related").isNotNull())
-    )
+    scored = score_pairs(model, judgments).where(F.col("concept_cosine").isNotNull())
+    marked = scored.withColumn("trains", trains & F.col("related").isNotNull())
+    features = F.array("concept_cosine", F.sqrt("tfidf_cosine"))
+    training, others = _split(marked.withColumn("features", features))
     if training.select("related").distinct().count() < 2:
         return others.select(*judgments.columns, F.lit(None).cast("double").alias("probability"))
     examples = training.withColumn("target", F.col("related").cast("double"))

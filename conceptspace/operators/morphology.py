@@ -58,10 +58,11 @@ def _word_counts(words: DataFrame) -> DataFrame:
     """``(word, count, is_name)``; a name is mostly capitalized inside sentences."""
     inside = F.col("pos") > 0
     capitalized = F.count_if(inside & F.col("token").rlike(r"\A\p{Lu}"))
+    is_name = 2 * capitalized > F.count_if(inside) + 1
     return (
         words.where(F.col("token").rlike(_LETTERS_ONLY))
         .groupBy(F.lower("token").alias("word"))
-        .agg(F.count("*").alias("count"), (2 * capitalized > F.count_if(inside) + 1).alias("is_name"))
+        .agg(F.count("*").alias("count"), is_name.alias("is_name"))
     )
 
 
@@ -134,7 +135,7 @@ def _context_odds(words: DataFrame, side: str) -> DataFrame:
 def tag_and_lemmatize(texts: DataFrame, function_words: int = FUNCTION_WORDS) -> DataFrame:
     """``(field, sentence, pos, token, tag, lemma)`` for every token of ``texts``.
 
-    The tag is ``number``, ``symbol``, ``name``, ``function``, ``word`` or an ending such as ``-ed``.
+    The tag is ``number``, ``symbol``, ``name``, ``function``, ``word`` or an ending like ``-ed``.
     Numbers, symbols and names are their own lemma; all others are lower-cased, without the ending.
     """
     words = materialize(sentence_tokens(texts))
@@ -146,10 +147,10 @@ def tag_and_lemmatize(texts: DataFrame, function_words: int = FUNCTION_WORDS) ->
 
     classes = {side: _neighbour_class(F.col(side), frequent, endings) for side in _SIDES}
     readings = Lookup(materialize(_readings(counts, cuts, inflections)), "word")
-    read = materialize(readings.join(words.withColumns({"word": F.lower("token"), **classes}), "left"))
-    judged = read
+    in_context = words.withColumns({"word": F.lower("token"), **classes})
+    weighed = read = materialize(readings.join(in_context, "left"))
     for side in _SIDES:
-        judged = judged.join(F.broadcast(_context_odds(read, side)), ["ending", side], "left")
+        weighed = weighed.join(F.broadcast(_context_odds(read, side)), ["ending", side], "left")
 
     token, prior = F.col("token"), F.col("prior")
     tag = (
@@ -168,5 +169,5 @@ def tag_and_lemmatize(texts: DataFrame, function_words: int = FUNCTION_WORDS) ->
         .when(F.col("tag").startswith("-"), F.col("stem"))
         .otherwise(F.col("word"))
     )
-    tagged = judged.withColumn("tag", tag)
+    tagged = weighed.withColumn("tag", tag)
     return tagged.select(*words.drop(*_SIDES).columns, "tag", lemma.alias("lemma"))

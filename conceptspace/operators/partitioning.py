@@ -9,7 +9,7 @@ def parallelism(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """A scan of so few splits that they may be very uneven, shuffled evenly; a large one as it is."""
+    """A scan of a few splits, which may be very uneven, shuffled evenly; a large one as it is."""
     if frame.rdd.getNumPartitions() > 2 * parallelism(frame):
         return frame
     return frame.repartition(parallelism(frame), frame.columns[0])

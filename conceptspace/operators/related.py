@@ -111,7 +111,9 @@ def related_within(model: LsaModel, groups: DataFrame, group: str, top_n: int =
     return _lists_for_all(members, top_n, partial(nearest_by_cosine, within=group))
 
 
-def related_answered_earlier(model: LsaModel, questions: DataFrame, top_n: int = TOP_N) -> DataFrame:
+def related_answered_earlier(
+    model: LsaModel, questions: DataFrame, top_n: int = TOP_N
+) -> DataFrame:
     """For each unanswered question, the nearest answered ones that were asked before it."""
     dated = materialize(_vectors_with(model, questions.select("record_id", "answered", "asked_at")))
     unanswered = dated.where(~F.col("answered")).drop("answered")
@@ -129,7 +131,7 @@ def related_to_rows(model: LsaModel, rows: DataFrame, key: str, top_n: int = TOP
 
 
 def _directions(vectors: DataFrame, shortest: float) -> DataFrame:
-    """``vec`` scaled to length 1, for the rows where its length is finite and above ``shortest``."""
+    """``vec`` scaled to length 1, for rows where its length is finite and above ``shortest``."""
     norm = F.col("norm")
     usable = (norm > shortest) & (norm < float("inf"))
     unit = F.when(usable, scaled(F.col("vec"), 1 / norm))

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from conceptspace.defaults import CONCEPTS
-from conceptspace.functions.blocks import SparseRows, with_embeddings
+from conceptspace.functions.blocks import SparseRows, in_pieces, with_embeddings
 from conceptspace.functions.ranking import SCORE_SCALE, score_level
 from conceptspace.operators.identity import index_documents
 from conceptspace.operators.lanczos import EXACT, Effort, Multiply, leading_singular_pairs
@@ -34,6 +34,7 @@ from conceptspace.sources.scratch import cached, materialize
 
 # A task returns a whole block, so it should hold this many entries per block row to be worth it.
 _ENTRIES_PER_BLOCK_ROW = 16
+_EMBEDDED_AT_ONCE = 2048
 
 
 class Factors(NamedTuple):
@@ -69,24 +70,25 @@ def _factors_from_v(matrix: TermMatrix, sigma: np.ndarray, v: np.ndarray) -> Fac
     """Documents are ``A·V`` and terms are ``V·S``."""
     share = matrix.rows.sparkSession.sparkContext.broadcast
     terms = _picking(spread(_term_labels(matrix)), F.col("term_idx"), F.lit(1.0))
-    return Factors(sigma, project(matrix.rows, share(v)), project(terms, share(v * sigma)))
+    return Factors(sigma, _project(matrix.rows, share(v)), _project(terms, share(v * sigma)))
 
 
 def _factorize_over_documents(
     matrix: TermMatrix, distinct: DataFrame, count: int, entries: int, concepts: int, effort: Effort
 ) -> Factors:
-    """There are fewer ``distinct`` rows than terms, which bounds their index and each term's line."""
+    """The ``distinct`` rows are fewer than the terms, which bounds their index and every line."""
     share = matrix.rows.sparkSession.sparkContext.broadcast
     index = materialize(index_documents(distinct.select("content", "copies"), count, "content"))
-    columns = materialize(_columns(distinct.join(F.broadcast(index), "content"), _term_labels(matrix)))
+    numbered = distinct.join(F.broadcast(index), "content")
+    columns = materialize(_columns(numbered, _term_labels(matrix)))
     with cached(columns):
         multiply = _gram_operator(columns, count, entries)
         sigma, u = leading_singular_pairs(multiply, count, concepts, effort)
         to_v = share(u / sigma)
         u = u * heaviest_term_signs(columns, lambda batch: SparseRows.of(batch).times(to_v.value))
     indexed = matrix.rows.select("*", content_key()).join(F.broadcast(index), "content")
-    documents = _picking(indexed, F.col("doc_idx"), 1 / F.sqrt("copies")).select(matrix.rows.columns)
-    return Factors(sigma, project(documents, share(u * sigma)), project(columns, share(u)))
+    picks = _picking(indexed, F.col("doc_idx"), 1 / F.sqrt("copies")).select(matrix.rows.columns)
+    return Factors(sigma, _project(picks, share(u * sigma)), _project(columns, share(u)))
 
 
 def _term_labels(matrix: TermMatrix) -> DataFrame:
@@ -124,17 +126,21 @@ def _gram_operator(lines: DataFrame, width: int, entries: int) -> Multiply:
     return multiply
 
 
-def project(lines: DataFrame, dense: Broadcast) -> DataFrame:
-    """Multiply sparse ``lines`` with a shared matrix: ``norm`` and ``vec`` replace the entries."""
-    carried = lines.drop("indices", "weights").schema
-    names = carried.names
+def embedded_schema(lines: DataFrame) -> StructType:
+    """The schema of sparse ``lines`` once ``norm`` and ``vec`` have replaced their entries."""
+    added = StructType.fromDDL("norm double, vec array<double>")
+    return StructType([*lines.drop("indices", "weights").schema, *added])
+
+
+def _project(lines: DataFrame, dense: Broadcast) -> DataFrame:
+    """Multiply sparse ``lines``, where they lie, with a shared matrix."""
+    labels = lines.drop("indices", "weights").columns
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield with_embeddings(batch.select(names), SparseRows.of(batch).times(dense.value))
+        for piece in in_pieces(batches, _EMBEDDED_AT_ONCE):
+            yield with_embeddings(piece.select(labels), SparseRows.of(piece).times(dense.value))
 
-    added = T.StructType.fromDDL("norm double, vec array<double>")
-    return lines.mapInArrow(multiply, T.StructType(carried.fields + added.fields))
+    return lines.mapInArrow(multiply, embedded_schema(lines))
 
 
 def _heaviest_rows(v: np.ndarray) -> np.ndarray:

@@ -125,8 +125,6 @@ def _with_grid(both: DataFrame, group: list[str]) -> tuple[DataFrame, int]:
     if group:
         gridded = Lookup(grids, *group).join(both)
     else:
-        rows, columns = grids.first() or (1, 1)
-        gridded = both.where(F.lit(area > 0)).withColumns(
-            {"_grid_rows": F.lit(rows).cast("bigint"), "_grid_columns": F.lit(columns).cast("bigint")}
-        )
+        grid = zip(grids.columns, grids.first() or (1, 1))
+        gridded = both.where(F.lit(area > 0)).withColumns({name: F.lit(n) for name, n in grid})
     return gridded, min(tasks, _MAX_TASKS)

@@ -4,7 +4,8 @@
 def _lower(word: str) -> str:
     """DuckDB lowers letter by letter, so the two special cases of Unicode are spelled out."""
     final_sigma = r"([\p{Lu}\p{Ll}\p{Lt}][.'']?)Σ([.'']?(?:[^\p{Lu}\p{Ll}\p{Lt}.'']|$))"
-    return rf"lower(regexp_replace(replace({word}, 'İ', 'i' || chr(775)), '{final_sigma}', '\1ς\2', 'g'))"
+    dotted = f"replace({word}, 'İ', 'i' || chr(775))"
+    return rf"lower(regexp_replace({dotted}, '{final_sigma}', '\1ς\2', 'g'))"
 
 
 def analysis_of(texts: str, prefix: str = "") -> str:

@@ -77,7 +77,9 @@ FROM related_tasks LEFT JOIN owners USING (id)
 
 TERM_DEMAND = f"""
 WITH {MATRIX},
-asked AS (SELECT term, true AS is_request FROM term_requests UNION ALL SELECT term, false FROM typed)
+asked AS (
+    SELECT term, true AS is_request FROM term_requests UNION ALL SELECT term, false FROM typed
+)
 SELECT term, term_idx, count(*) FILTER (is_request) AS requests,
        count(*) FILTER (NOT is_request) AS queries
 FROM asked LEFT JOIN vocabulary USING (term)
@@ -137,7 +139,8 @@ cosines AS (
     JOIN unit_entries a USING (record_id) JOIN unit_entries b USING (term_idx)
     GROUP BY ALL
 )
-SELECT c.id, {_rank("c.id", "related_record_id DESC")}, related_record_id, k.id AS related_id, weight
+SELECT c.id, {_rank("c.id", "related_record_id DESC")},
+       related_record_id, k.id AS related_id, weight
 FROM cosines c JOIN kept k ON record_id = related_record_id
 QUALIFY rank <= 10
 """
@@ -149,7 +152,8 @@ unit_queries AS (
     FROM typed JOIN vocabulary USING (term) WHERE idf > 0
 ),
 cosines AS (
-    SELECT query_id, record_id, CAST(count(*) AS INT) AS matched_terms, sum(q.unit * d.unit) AS weight
+    SELECT query_id, record_id, CAST(count(*) AS INT) AS matched_terms,
+           sum(q.unit * d.unit) AS weight
     FROM unit_queries q JOIN unit_entries d USING (term_idx)
     GROUP BY ALL
 )

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import uuid
+
 from pyspark import SparkContext
 
 _SUCCESS_MARKER = "_SUCCESS"
@@ -24,10 +26,16 @@ def is_complete(context: SparkContext, folder: str) -> bool:
     return system.exists(marker)
 
 
-def make_temporary_folder(context: SparkContext, folder: str) -> None:
-    """Make a new folder that is removed, with its contents, when the application ends."""
-    system, location = _locate(context, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a random name in ``parent``, removed at the latest when the JVM exits."""
+
+    def __init__(self, context: SparkContext, parent: str):
+        self.path = f"{parent.rstrip('/')}/conceptspace-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(context, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and its contents now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

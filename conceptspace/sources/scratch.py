@@ -5,15 +5,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from conceptspace.sources.filesystem import make_temporary_folder
+from conceptspace.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints. Only a one-machine session may lack one."""
@@ -26,16 +29,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _application_folder(context: SparkContext, parent: str) -> str:
-    folder = f"{parent.rstrip('/')}/conceptspace-{uuid.uuid4().hex}"
-    make_temporary_folder(context, folder)
-    return folder
+def _application_folder(context: SparkContext, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(context, parent)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder, which lasts until the application ends."""
-    folder = _application_folder(spark.sparkContext, shared_folder(spark))
-    return f"{folder}/{name}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It lasts until the application ends."""
+    folder = _block_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
+    return f"{folder.path}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch paths taken in this block last only as long as the block."""
+    folder = TemporaryFolder(spark.sparkContext, shared_folder(spark))
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from conceptspace.sources.scratch import cached
 from conceptspace.sources.stored import AppendTable
 from conceptspace.streaming.base import StreamJob
 
+_TERMS_SCHEMA = "line_id bigint, id string, terms array<string>"
+_QUARANTINE_SCHEMA = f"{LINE_SCHEMA}, reason string"
+
 
 class ExportStream(StreamJob):
     """Turns raw export lines into term lists; every other line goes to a quarantine table."""
@@ -19,9 +22,8 @@ class ExportStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon):
         super().__init__(spark, folder)
         self._lexicon = lexicon
-        schema = "line_id bigint, id string, terms array<string>"
-        self._terms = AppendTable(spark, f"{folder}/terms", schema)
-        self._quarantine = AppendTable(spark, f"{folder}/quarantine", f"{LINE_SCHEMA}, reason string")
+        self._terms = AppendTable(spark, f"{folder}/terms", _TERMS_SCHEMA)
+        self._quarantine = AppendTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
 
     def process(self, batch: DataFrame, label: str) -> None:
         is_sound = F.col("status") == OK

@@ -105,8 +105,8 @@ def test_dominant_concepts(run, truth):
     for record, embedding, length in zip(truth.records, truth.embeddings, lengths(truth.a)):
         loadings = embedding[:10] / (length or 1)
         concept = np.argmax(np.round(np.abs(loadings), 9))
-        noticeable = abs(loadings[concept]) > 1e-6
-        expected.append((record, concept, loadings[concept]) if noticeable else (record, None, None))
+        strongest = (concept, loadings[concept]) if abs(loadings[concept]) > 1e-6 else (None, None)
+        expected.append((record, *strongest))
     assert_same_rows(run(concepts.dominant_concepts), expected)
 
 
@@ -115,9 +115,9 @@ def test_concept_trends(run, truth):
     for row, embedding in zip(truth.documents, truth.embeddings):
         months[row["asked_at"] and row["asked_at"].date().replace(day=1)].append(embedding[:10])
     expected = [
-        (month, concept, len(weights), weights.mean(), np.sum((weights / truth.sigma[concept]) ** 2))
+        (month, concept, len(weights), weights.mean(), weights @ weights / sigma**2)
         for month, embeddings in months.items()
-        for concept, weights in enumerate(np.transpose(embeddings))
+        for concept, (weights, sigma) in enumerate(zip(np.transpose(embeddings), truth.sigma))
     ]
     assert_same_rows(run(concepts.concept_trends), expected)
 

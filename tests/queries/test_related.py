@@ -73,8 +73,8 @@ def test_similar_documents(run, truth):
 
 
 def test_related_for_all_questions(run, truth):
-    records = truth.labels("record_id")
-    assert_ranked_lists(run(related.related_for_all_questions), zip(records, truth.cosines), records)
+    rows, records = run(related.related_for_all_questions), truth.labels("record_id")
+    assert_ranked_lists(rows, zip(records, truth.cosines), records)
 
 
 def test_approx_related_questions(run, truth):
@@ -179,5 +179,6 @@ def test_central_questions(run, truth):
     follow = np.where(out, links / np.maximum(out, 1), 1 / count)
     scores = np.linalg.solve(np.eye(count) - 0.85 * follow.T, np.full(count, 0.15 / count))
     rows = sorted(run(related.central_questions), key=lambda row: -row["record_id"])
-    assert_same_rows(rows, zip(np.array(truth.records)[truth.has_vector], links.sum(axis=0), scores))
+    records = np.array(truth.records)[truth.has_vector]
+    assert_same_rows(rows, zip(records, links.sum(axis=0), scores))
     assert [row["score"] for row in rows] == pytest.approx(scores, rel=1e-6)

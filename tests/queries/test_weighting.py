@@ -129,10 +129,10 @@ def test_vocabulary_coverage_with_sizes_that_cut(run, truth, monkeypatch):
 
 
 def test_vocabulary_drift(run, truth):
-    expected = []
+    sides, expected = (truth, truth.merged), []
     for term in truth.column_of | truth.merged.column_of:
-        old, new = (side.column_of.get(term) for side in (truth, truth.merged))
-        idfs = [side.idf(term) if term in side.column_of else None for side in (truth, truth.merged)]
+        old, new = (side.column_of.get(term) for side in sides)
+        idfs = [side.idf(term) if term in side.column_of else None for side in sides]
         status = "added" if old is None else "dropped" if new is None else "kept"
         expected.append((term, status, old, new, *idfs))
     assert_same_rows(run(weighting.vocabulary_drift), expected)

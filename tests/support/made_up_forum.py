@@ -64,7 +64,8 @@ ODD_LINES = [
     '{"id": "flag", "text": false, "views": "12", "rating": -1.5e3, "big": 1e999}',
     '{"id": 1, "id": "last", "text": {}, "text": "mail1 mail2", "author": {"a": 1, "a": 2}}',
     '{"id": "first", "id": null}',
-    ' {"i\\u0064": " padded ", "Title": 3, "text": "\\"disk1\\"\\n\\ud840\\udc12 disk2\\\\", "": 0}\r',
+    ' {"i\\u0064": " padded ", "Title": 3, '
+    '"text": "\\"disk1\\"\\n\\ud840\\udc12 disk2\\\\", "": 0}\r',
     '{"id": "{", "title": null, "text": "true"}',
 ]
 
@@ -88,7 +89,9 @@ def _or_null(rng: random.Random, value):
 
 def _questions(rng: random.Random) -> list[dict]:
     topics = rng.choices(TOPICS, [5, 3, 2, 1], k=70)
-    rows = [(topic, _text(rng, topic, 3), _text(rng, topic, rng.randrange(6, 40))) for topic in topics]
+    rows = [
+        (topic, _text(rng, topic, 3), _text(rng, topic, rng.randrange(6, 40))) for topic in topics
+    ]
     rows += [rows[0]] * 40 + [rows[1]] * 2
     rows += [("odd", title, text) for title, text in ODD_TEXTS] + [("single", "disk1", "disk2")]
     rng.shuffle(rows)
@@ -154,7 +157,8 @@ def _judgments(rng: random.Random, questions: list[dict]) -> list[dict]:
 
 def _embeddings(rng: random.Random) -> pa.Table:
     vectors = [[rng.gauss(0, 3) for _ in range(rng.choice([3, 3, 3, 5]))] for _ in range(40)]
-    vectors += [[1.0, 2.0, 2.0]] * 12 + [[2.0, 4.0, 4.0], [1e30, 0.0, 0.0], [1e-30, 0.0, 0.0], [5.0]]
+    vectors += [[1.0, 2.0, 2.0]] * 12 + [[2.0, 4.0, 4.0]]
+    vectors += [[1e30, 0.0, 0.0], [1e-30, 0.0, 0.0], [5.0]]
     vectors += [None, [], [0.0] * 3, [1.0, None, 1.0], [float("nan")] * 3, [float("inf"), 1.0, 1.0]]
     embedding = pa.array(vectors, pa.list_(pa.float32()))
     return pa.table({"vec_id": range(len(vectors)), "embedding": embedding})
@@ -185,7 +189,9 @@ def made_up_tables() -> dict[str, pa.Table]:
             {"request_id": range(60), "term": [_typed_word(rng) for _ in range(60)]}
         ),
         "pair_judgments": pa.Table.from_pylist(_judgments(rng, questions)),
-        "documents": pa.table({"doc_id": range(60), "text": [row["text"] for row in questions[:60]]}),
+        "documents": pa.table(
+            {"doc_id": range(60), "text": [row["text"] for row in questions[:60]]}
+        ),
         "embeddings": _embeddings(rng),
     }
 

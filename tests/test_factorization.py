@@ -4,8 +4,7 @@ import numpy as np
 import pytest
 
 from conceptspace import LsaModel
-from conceptspace import model as model_module
-from conceptspace.operators import concepts, group_models, lanczos, related, summation
+from conceptspace.operators import concepts, embedding, group_models, lanczos, related, summation
 from conceptspace.operators.extension import extend_model
 from conceptspace.operators.matrix import vectorize
 from tests.queries.test_concepts import assert_own_concepts_per_forum
@@ -15,16 +14,19 @@ from tests.support.compare import assert_ranked_lists, assert_same_rows, rows_of
 CORPUS_SCHEMA = "record_id bigint, id string, title string, text string"
 
 
-def random_questions(documents, terms):
-    rng = np.random.default_rng(documents)
-    texts = [" ".join(f"term{n}" for n in rng.integers(terms, size=12)) for _ in range(documents)]
-    texts += [texts[0]] * 30 + [None, "rare1 rare2"]
+def as_questions(texts):
     return [
         {"record_id": key, "id": str(key), "title": None, "text": text}
         for key, text in enumerate(texts)
     ]
 
 
+def random_questions(documents, terms):
+    rng = np.random.default_rng(documents)
+    texts = [" ".join(f"term{n}" for n in rng.integers(terms, size=12)) for _ in range(documents)]
+    return as_questions(texts + [texts[0]] * 30 + [None, "rare1 rare2"])
+
+
 def matrix_of(frame, key):
     return np.array([row["factors"] for row in sorted(rows_of(frame), key=lambda row: row[key])])
 
@@ -73,7 +75,8 @@ def test_factors_agree_with_dense_svd(spark, monkeypatch, documents, terms, voca
     truth = BruteModel(questions, **sizes)
     assert model.sigma == pytest.approx(truth.sigma, rel=1e-10)
     assert matrix_of(model.term_factors, "term_idx") == pytest.approx(truth.v, abs=1e-7)
-    assert_same_rows(rows_of(model.document_factors), zip(truth.records, truth.embeddings / truth.sigma))
+    u = truth.embeddings / truth.sigma
+    assert_same_rows(rows_of(model.document_factors), zip(truth.records, u))
     assert model.document_vectors.count() == truth.has_vector.sum() < len(truth.records)
 
 
@@ -101,7 +104,7 @@ def test_small_corpus_with_known_factors_and_string_keys(spark):
 
 @pytest.mark.parametrize("texts", [[], ["one"], ["same words", "same words"]])
 def test_a_corpus_without_weight_has_no_concepts(spark, tmp_path, texts):
-    corpus = spark.createDataFrame([(n, "q", None, t) for n, t in enumerate(texts)], CORPUS_SCHEMA)
+    corpus = spark.createDataFrame(as_questions(texts), CORPUS_SCHEMA)
     model = LsaModel.fit(corpus).save(str(tmp_path / "model"))
     described = model.describe().first()
     assert (described.concepts, described.document_vectors, described.top_sigma) == (0, 0, None)
@@ -112,8 +115,8 @@ def test_a_corpus_without_weight_has_no_concepts(spark, tmp_path, texts):
 
 def test_a_term_in_every_document_weighs_nothing_but_still_competes(spark):
     texts = ["always aaa bbb", "always bbb ccc ccc", "always ddd eee aaa"]
-    questions = [{"record_id": n, "id": None, "title": None, "text": t} for n, t in enumerate(texts)]
-    model, truth = LsaModel.fit(spark.createDataFrame(questions, CORPUS_SCHEMA)), BruteModel(questions)
+    model = LsaModel.fit(spark.createDataFrame(as_questions(texts), CORPUS_SCHEMA))
+    truth = BruteModel(as_questions(texts))
     assert all(0 not in row.indices for row in model.matrix.rows.collect())
     assert model.term_vectors.where("term = 'always'").isEmpty()
     scores = [((concept,), weights) for concept, weights in enumerate(truth.v.T)]
@@ -134,9 +137,8 @@ def test_a_stored_model_round_trips_and_is_never_overwritten(spark, forum, tmp_p
         forum.model.save(folder)
 
 
-@pytest.mark.parametrize("limit", [0, model_module.TERM_FACTOR_BYTES], ids=["join", "broadcast"])
-def test_embedding_the_models_own_rows_gives_its_embeddings(forum, truth, monkeypatch, limit):
-    monkeypatch.setattr(model_module, "TERM_FACTOR_BYTES", limit)
+def test_folding_in_the_models_own_rows_gives_its_vectors(forum, truth, monkeypatch):
+    monkeypatch.setattr(embedding, "BLOCK_BYTES", 10_000)
     rows = rows_of(forum.model.fold_in(forum.matrix.rows).drop("id"))
     assert_same_rows(rows, zip(truth.records, lengths(truth.embeddings), truth.vectors))
 
@@ -144,7 +146,8 @@ def test_embedding_the_models_own_rows_gives_its_embeddings(forum, truth, monkey
 def test_extending_a_full_rank_model_is_exact(forum, truth):
     changes = forum.table("question_changes")
     changes = changes.withColumn("record_id", changes.change_id)
-    model = extend_model(forum.model, vectorize(forum.change_bags(changes), forum.matrix.vocabulary))
+    new_rows = vectorize(forum.change_bags(changes), forum.matrix.vocabulary)
+    model = extend_model(forum.model, new_rows)
     added = sorted(truth.changed_documents, key=lambda pair: pair[0]["change_id"])
     whole = np.vstack([truth.a[::-1], *(truth.weights(bag) for _, bag in added)])
     u, v = matrix_of(model.document_factors, "record_id"), matrix_of(model.term_factors, "term_idx")

@@ -49,14 +49,16 @@ def test_the_main_job_and_a_stored_model_append_the_same_records(forum, truth, t
 
 def test_a_saved_vocabulary_breaks_ties_at_the_cut_by_code_point(forum, truth, tmp_path):
     path = str(tmp_path / "vocabulary")
-    cli.main(["vocabulary", *corpus_arguments(forum), "--vocabulary-size=150", f"--vocabulary={path}"])
+    options = ["--vocabulary-size=150", f"--vocabulary={path}"]
+    cli.main(["vocabulary", *corpus_arguments(forum), *options])
     saved = load_vocabulary(forum.spark, path).select("term_idx", "term")
     assert_same_rows(rows_of(saved), enumerate(truth.vocabulary[:150]))
 
 
 def test_a_ready_made_query_runs_from_the_command_line(forum, truth, tmp_path):
     results = json.dumps({"path": str(tmp_path / "out"), "format": "orc"})
-    cli.main(["query", "--name=text.extract_terms", f"--tables={forum.folder}", "--results", results])
+    options = [f"--tables={forum.folder}", f"--results={results}"]
+    cli.main(["query", "--name=text.extract_terms", *options])
     assert cli.table(results).read(forum.spark).count() == len(truth.questions)
 
 

@@ -15,7 +15,7 @@ from tests.support.brute_force import directions
 from tests.support.compare import assert_ranked_lists, assert_same_rows, rows_of
 
 COUNT = 900
-KEYS = np.arange(COUNT)[::-1]
+KEYS = np.arange(COUNT - 1, -1, -1)
 GROUPS = np.where(KEYS % 3 == 0, 0, KEYS % 7)
 TIMES = KEYS * 7 % 50
 
@@ -36,7 +36,7 @@ COSINES = VECTORS @ VECTORS.T
 
 @pytest.fixture(scope="module")
 def vectors(spark):
-    columns = {"record_id": KEYS.copy(), "vec": list_column(VECTORS), "group": GROUPS, "time": TIMES}
+    columns = {"record_id": KEYS, "vec": list_column(VECTORS), "group": GROUPS, "time": TIMES}
     return spark.createDataFrame(pa.table(columns))
 
 
@@ -70,7 +70,8 @@ def test_large_searches_are_exact(vectors, nothing_is_small, search):
 
 @pytest.mark.parametrize("search", [nearest, cells.nearest_by_cosine])
 def test_large_searches_respect_groups_and_restrictions(vectors, nothing_is_small, search):
-    found = search(*sides(vectors, "group", "time"), within="group", restriction=earlier_only("time"))
+    queries, candidates = sides(vectors, "group", "time")
+    found = search(queries, candidates, within="group", restriction=earlier_only("time"))
     assert_lists(found, (GROUPS[:, None] == GROUPS) & (TIMES[:, None] > TIMES))
 
 

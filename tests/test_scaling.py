@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from conceptspace import Lexicon
 from conceptspace.operators import concepts, graph, identity, joins, sketches, terms, vocabulary
-from conceptspace.sources.scratch import materialize, shared_folder
+from conceptspace.sources.scratch import materialize, shared_folder, short_lived_tables
 from tests.queries.test_weighting import assert_close_vocabulary
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -52,7 +54,7 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_terms(forum, truth, mon
 
 
 def test_row_numbers_are_dense_stable_and_resolve_back(spark):
-    documents = spark.range(0, 9000, 3).select(F.col("id").alias("record_id"), F.hex("id").alias("id"))
+    documents = spark.range(0, 9000, 3).select("id", F.hex("id")).toDF("record_id", "id")
     index, again = (identity.index_documents(documents.repartition(n), 3000) for n in (2, 7))
     assert sorted(index.collect()) == sorted(again.collect())
     numbers = spark.range(-5, 3005).toDF("doc_idx")
@@ -84,6 +86,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_tables(spark):
+        files = [Path(urlparse(uri).path) for uri in materialize(lasting).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(**settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
