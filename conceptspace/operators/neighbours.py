@@ -5,21 +5,30 @@ Both sides hold their key in the first column, and either a dense ``vec`` or spa
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from conceptspace.defaults import TOP_N
-from conceptspace.functions.blocks import SparseRows, dense_rows, in_pieces, membership
+from conceptspace.functions.blocks import in_pieces, membership
 from conceptspace.functions.ranking import SCORE_SCALE, best_first, top_per_group
+from conceptspace.functions.scoring import (
+    Scores,
+    best_per_row,
+    dense_scorer,
+    nth_best,
+    sparse_scorer,
+)
 from conceptspace.operators.tiles import tile_join
 
 _VECTOR_COLUMNS = ("vec", "indices", "weights")
-_SCORES_AT_ONCE = 1 << 21
+_QUERIES_AT_ONCE = 128
+_SCORES_AT_ONCE = 1 << 22
 
 
 class Restriction(NamedTuple):
@@ -29,6 +38,17 @@ class Restriction(NamedTuple):
     allowed: Callable[[pa.Table, pa.Table], np.ndarray]
 
 
+class _Selection(NamedTuple):
+    """The lowest score worth keeping, the mask of those kept, and the order of tied candidates."""
+
+    floor: Callable[[np.ndarray], np.ndarray | float]
+    choose: Callable[[np.ndarray], np.ndarray]
+    lower_first: bool = True
+
+
+_ANYONE = Restriction((), lambda asking, offered: np.ones((len(asking), len(offered)), bool))
+
+
 def earlier_only(time: str) -> Restriction:
     """Admit only candidates whose ``time`` is strictly before the query's."""
 
@@ -62,10 +82,8 @@ def nearest(
     meets only the candidates that have its value of that column. Sparse vectors are neighbours
     only if they share an index.
     """
-    order = "ascending" if ties_to_lower else "descending"
-    best = _scored_pairs(
-        queries, candidates, lambda scores: _best_per_row(scores, top_n), within, restriction, order
-    )
+    top = _Selection(partial(nth_best, n=top_n), partial(best_per_row, n=top_n), ties_to_lower)
+    best = _scored_pairs(queries, candidates, top, within, restriction or _ANYONE)
     key = F.col(candidates.columns[0])
     ranking = best_first(key.asc() if ties_to_lower else key.desc())
     return top_per_group(best, queries.columns[:1], ranking, top_n)
@@ -80,79 +98,51 @@ def at_least(
     restriction: Restriction | None = None,
 ) -> DataFrame:
     """Every query and candidate whose inner product, ``weight``, reaches ``threshold``."""
-    return _scored_pairs(
-        queries, candidates, lambda scores: scores >= threshold, within, restriction, "ascending"
-    )
+    selection = _Selection(lambda scores: threshold, lambda scores: scores >= threshold)
+    return _scored_pairs(queries, candidates, selection, within, restriction or _ANYONE)
 
 
 def _scored_pairs(
     queries: DataFrame,
     candidates: DataFrame,
-    choose: Callable[[np.ndarray], np.ndarray],
+    selection: _Selection,
     within: str | None,
-    restriction: Restriction | None,
-    key_order: str,
+    restriction: Restriction,
 ) -> DataFrame:
-    """The pairs that ``choose`` marks in each matrix of scores, whose columns are in key order."""
-    used_up = _VECTOR_COLUMNS + (restriction.columns if restriction else ())
+    """The pairs that ``selection`` keeps in each tile, with their exact ``weight``."""
+    used_up = _VECTOR_COLUMNS + restriction.columns
     of_query = queries.drop(*used_up).schema
     of_candidate = candidates.drop(*used_up, *filter(None, [within])).schema
-    schema = T.StructType([*of_query, *of_candidate]).add("weight", "double").toNullable()
-    scorer = _dense_scorer if "vec" in queries.columns else _sparse_scorer
+    schema = StructType([*of_query, *of_candidate]).add("weight", "double").toNullable()
+    scorer = dense_scorer if "vec" in queries.columns else sparse_scorer
+    key_order = (candidates.columns[0], "ascending" if selection.lower_first else "descending")
 
     def kernel(asking: pa.Table, offered: pa.Table) -> Iterator[pa.RecordBatch]:
-        offered = offered.sort_by([(offered.column_names[0], key_order)])
+        offered = offered.sort_by([key_order])
         score = scorer(offered)
-        for piece in in_pieces([asking], 1 + _SCORES_AT_ONCE // offered.num_rows):
-            scores = score(piece)
-            if restriction:
-                scores[~restriction.allowed(piece, offered)] = -np.inf
-            rows, columns = np.nonzero(choose(scores))
+        at_once = min(_QUERIES_AT_ONCE, 1 + _SCORES_AT_ONCE // offered.num_rows)
+        for piece in in_pieces([asking], at_once):
+            allowed = restriction.allowed(piece, offered)
+            rows, columns, weights = _select(score(piece), allowed, selection)
             found = [
                 *piece.select(of_query.names).take(rows).columns,
                 *offered.select(of_candidate.names).take(columns).columns,
-                scores[rows, columns],
+                weights,
             ]
             yield from pa.table(found, names=schema.names).to_batches()
 
     return tile_join(queries, candidates, kernel, schema, within)
 
 
-def _dense_scorer(candidates: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    offered = dense_rows(candidates["vec"]).T
-    return lambda queries: dense_rows(queries["vec"]) @ offered
-
-
-def _sparse_scorer(candidates: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    """Scores through an inverted index of the block; no shared index means no score."""
-    used, postings = SparseRows.of(candidates).transposed()
-    offsets = np.append(postings.starts(), len(postings.indices))
-    holders = pa.LargeListArray.from_arrays(offsets, postings.indices)
-    weights = pa.LargeListArray.from_arrays(offsets, postings.weights)
-
-    def score(queries: pa.Table) -> np.ndarray:
-        asked = SparseRows.of(queries)
-        known = np.isin(asked.indices, used)
-        slots, factors = np.searchsorted(used, asked.indices[known]), asked.weights[known]
-        cuts = np.searchsorted(asked.owners()[known], np.arange(1, queries.num_rows))
-        scores = np.empty((queries.num_rows, candidates.num_rows))
-        for row, slot, factor in zip(scores, np.split(slots, cuts), np.split(factors, cuts)):
-            products = np.repeat(factor, postings.lengths[slot]) * weights.take(slot).values
-            row[:] = np.bincount(holders.take(slot).values, products, len(row))
-        scores[scores == 0] = -np.inf
-        return scores
-
-    return score
-
-
-def _best_per_row(scores: np.ndarray, top_n: int) -> np.ndarray:
-    """Marks the ``top_n`` highest finite scores of each row; of tied ones, the leftmost."""
-    levels = np.rint(scores * SCORE_SCALE)
-    last = max(levels.shape[1] - top_n, 0)
-    cut = np.maximum(np.partition(levels, last, axis=1)[:, last, None], np.finfo(float).min)
-    chosen = levels >= cut
-    crowded = np.flatnonzero(np.count_nonzero(chosen, axis=1) > top_n)
-    above, tied = levels[crowded] > cut[crowded], levels[crowded] == cut[crowded]
-    room = top_n - np.count_nonzero(above, axis=1, keepdims=True)
-    chosen[crowded] = above | (tied & (np.cumsum(tied, axis=1) <= room))
-    return chosen
+def _select(
+    scores: Scores, allowed: np.ndarray, selection: _Selection
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns and weights of the chosen pairs. Only promising columns are rescored."""
+    np.copyto(scores.estimates, -np.inf, where=~allowed)
+    floor = selection.floor(scores.estimates) - 2 * (scores.error + 1 / SCORE_SCALE)
+    kept = np.flatnonzero(np.any(scores.estimates >= floor, axis=0))
+    if len(kept) == 0:
+        return kept, kept, np.zeros(0)
+    exact = np.where(allowed[:, kept], scores.exact(kept), -np.inf)
+    rows, columns = np.nonzero(selection.choose(exact))
+    return rows, kept[columns], exact[rows, columns]

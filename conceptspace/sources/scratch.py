@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,6 +17,7 @@ from conceptspace.sources.filesystem import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,12 +56,17 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, as a Parquet table in the shared folder, and return that table.
 
-    This cuts the lineage, and gives later plans true sizes and columns that can be pruned.
+    This cuts the lineage, and gives later plans true sizes and columns that can be pruned. A table
+    that this function returned is not written again.
     """
+    if frame in _materialized:
+        return frame
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _materialized.add(table)
+    return table
 
 
 @contextmanager

@@ -44,7 +44,8 @@ def vectors(spark):
 def nothing_is_small(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(tiles, "MAX_BLOCK_BYTES", 20_000)
-    monkeypatch.setattr(cells, "EXACT_CELL_SIZE", 25)
+    monkeypatch.setattr(cells, "PAIRS_WORTH_PRUNING", 1)
+    monkeypatch.setattr(cells, "VISIT_COST", 3)
 
 
 def sides(vectors, *columns):
