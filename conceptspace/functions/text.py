@@ -11,14 +11,14 @@ TOKEN_PATTERN = r"[\p{L}\p{Nd}]++(?:[.\-_'][\p{L}\p{Nd}]++)*+"
 _OTHER_CHARACTER = r"[^\p{L}\p{Nd}]"
 
 
-def tokens(text: Column) -> Column:
+def tokens(text: Column, pattern: str = TOKEN_PATTERN) -> Column:
     """The tokens of ``text`` in reading order, as written."""
-    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def is_long_enough(word: Column) -> Column:
+def is_long_enough(word: Column, min_length: int = MIN_TERM_LENGTH) -> Column:
     """Whether ``word`` has enough code points to be a term."""
-    return F.length(word) >= MIN_TERM_LENGTH
+    return F.length(word) >= min_length
 
 
 def is_alphanumeric(word: Column) -> Column:

@@ -4,6 +4,7 @@ Unlike MLlib's ``KMeans``, the result depends on the vectors and their keys alon
 are partitioned, and no cluster is ever empty.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ PIECE_ROWS = 1024
 _MIN_SEED_SAMPLE = 2048
 _SAME_DIRECTION = 1e-12
 _MAX_PASSES = 300
+_ROUGH_PASSES = 4
+_ROUGH_VECTORS_PER_CENTRE = 64
 
 # A clustering has settled when this few vectors have a centre that beats their own by the margin.
 _MISPLACED_SHARE = 0.005
@@ -113,6 +116,24 @@ def fit_centres(vectors: DataFrame, count: int, max_passes: int = _MAX_PASSES) -
     return fitted
 
 
+def hashed_sample(rows: DataFrame, size: int, count: int) -> DataFrame:
+    """About ``size`` of the ``count`` rows, chosen by key so that a retry picks the same."""
+    draw = F.xxhash64(rows.columns[0], F.lit(count))
+    return rows.where(F.pmod(draw, F.lit(max(count, 1))) < size)
+
+
+def rough_centres(vectors: DataFrame, fineness: int = 1) -> np.ndarray:
+    """Unit centres to steer a search, learned in a few passes over a sample of ``vectors``.
+
+    They number half the square root of the number of vectors, times ``fineness``.
+    """
+    count = vectors.count()
+    wanted = min(1 + fineness * math.isqrt(count) // 2, MAX_CENTRES)
+    sample = hashed_sample(vectors, wanted * _ROUGH_VECTORS_PER_CENTRE, count)
+    fitted = fit_centres(sample.select(vectors.columns[0], "vec"), wanted, _ROUGH_PASSES)
+    return unit_rows(fitted.means)[1]
+
+
 def cluster(vectors: DataFrame, count: int) -> Clustering:
     """Split ``(key, vec)`` into ``count`` clusters. ``weight`` is the cosine with the centre."""
     spark, key = vectors.sparkSession, vectors.schema[0]

@@ -1,8 +1,8 @@
 """Choose the blocks of vectors that Spark multiplies with a Gram matrix, pass by pass.
 
 This is block Lanczos with thick restarts (Golub and Underwood 1977; Wu and Simon 2000). Every
-product is a pass over the corpus. Taking a hundred vectors at a time finds 500 concepts in some
-thirty passes, where the single vectors of MLlib's ``computeSVD`` need thousands. The state kept
+product is a pass over the corpus. Taking a hundred vectors at a time finds 500 concepts in under
+forty passes, where the single vectors of MLlib's ``computeSVD`` need thousands. The state kept
 between passes is a few times the size of the result and does not depend on the corpus.
 """
 
@@ -40,7 +40,7 @@ class Effort(NamedTuple):
     single_pass_size: int = 1024
 
 
-EXACT = Effort(tolerance=1e-8, block_share=0.25, depth=9)
+EXACT = Effort(tolerance=1e-8, block_share=0.2, depth=8)
 APPROXIMATE = Effort(tolerance=0.1, block_share=0.75, depth=4)
 
 
@@ -58,7 +58,9 @@ def leading_singular_pairs(
         if size <= max(effort.single_pass_size, _capacity(count, width, effort) + width):
             values, vectors = _falling_eigenpairs(multiply(np.eye(size)), count)
             break
-        values, vectors = _iterate(multiply, rng.standard_normal((width, size)), count, effort, rng)
+        # Starting from a product keeps equal columns of the matrix equal in every vector.
+        start = multiply(rng.standard_normal((size, width))).T
+        values, vectors = _iterate(multiply, start, count, effort, rng)
         if not _may_hide_repeats(values, width):
             break
         width *= 2

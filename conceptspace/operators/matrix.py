@@ -17,11 +17,10 @@ from conceptspace.sources.scratch import cached, materialize
 
 
 class MatrixSize(NamedTuple):
-    """The dimensions of a matrix, its number of entries and the sum of their squares."""
+    """The dimensions of a matrix and the sum of its squared entries."""
 
     documents: int
     terms: int
-    entries: int
     energy: float
 
 
@@ -39,10 +38,8 @@ class TermMatrix:
     @functools.cached_property
     def size(self) -> MatrixSize:
         """Measured from the vocabulary and the row count, without reading any entry."""
-        terms, entries, energy = self.vocabulary.agg(
-            F.count("*"), F.sum("doc_freq"), F.sum(F.col("tfidf_norm") ** 2)
-        ).first()
-        return MatrixSize(self.rows.count(), terms, entries or 0, energy or 0.0)
+        terms, energy = self.vocabulary.agg(F.count("*"), F.sum(F.col("tfidf_norm") ** 2)).first()
+        return MatrixSize(self.rows.count(), terms, energy or 0.0)
 
     @property
     def documents(self) -> DataFrame:

@@ -38,9 +38,8 @@ def sentence_tokens(texts: DataFrame) -> DataFrame:
     """
     fields = text_fields(texts)
     keys = fields.drop("content").columns
-    sentences = F.filter(
-        F.transform(F.split("content", _SENTENCE_BREAK), tokens), lambda words: F.size(words) > 0
-    )
+    pieces = F.transform(F.split("content", _SENTENCE_BREAK), lambda piece: tokens(piece))
+    sentences = F.filter(pieces, lambda words: F.size(words) > 0)
     triples = F.transform(
         "words",
         lambda word, pos: F.struct(

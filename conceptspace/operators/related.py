@@ -12,11 +12,12 @@ from conceptspace.defaults import NEGLIGIBLE, TOP_N
 from conceptspace.functions.ranking import top_per_group
 from conceptspace.functions.vectors import fingerprint, length, scaled
 from conceptspace.model import LsaModel
-from conceptspace.operators.cells import nearest_by_cosine, nearly_nearest
+from conceptspace.operators.cells import nearest_by_cosine
 from conceptspace.operators.identity import id_owners, known_tasks
 from conceptspace.operators.joins import Lookup, keep_matching
 from conceptspace.operators.matrix import TermMatrix, unit_length_rows
 from conceptspace.operators.neighbours import earlier_only, excluding, nearest
+from conceptspace.operators.probing import nearly_nearest
 from conceptspace.sources.scratch import materialize
 
 LIST_COLUMNS = ("id", "rank", "related_record_id", "related_id", "weight")

@@ -7,21 +7,36 @@ identify a row, are carried to the result.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conceptspace.defaults import MIN_DOCUMENT_TERMS
-from conceptspace.functions.text import is_alphanumeric, is_long_enough, tokens
+from conceptspace.defaults import MIN_DOCUMENT_TERMS, MIN_TERM_LENGTH
+from conceptspace.functions.text import TOKEN_PATTERN, is_alphanumeric, is_long_enough, tokens
 from conceptspace.operators.joins import Lookup
 from conceptspace.operators.partitioning import spread
 
 TEXT_COLUMNS = ("title", "text")
+_RULES = ("too_short", "stopped", "not_alphanumeric")
 
 
 class Lexicon:
     """The language of a corpus: a stop list ``(value)`` and a dictionary ``(form, lemma)``.
 
-    Either may be left out. Forms must be lower-case and unique.
+    Either may be left out. Forms must be lower-case and unique. The other arguments say what a
+    token is, how long a term must be and how many terms make a document.
     """
 
-    def __init__(self, stop_words: DataFrame | None = None, lemma_forms: DataFrame | None = None):
+    def __init__(
+        self,
+        stop_words: DataFrame | None = None,
+        lemma_forms: DataFrame | None = None,
+        *,
+        token_pattern: str = TOKEN_PATTERN,
+        min_term_length: int = MIN_TERM_LENGTH,
+        min_document_terms: int = MIN_DOCUMENT_TERMS,
+    ):
+        if min_document_terms < 1:
+            raise ValueError("a document needs at least one term")
+        self.token_pattern = token_pattern
+        self.min_term_length = min_term_length
+        self.min_document_terms = min_document_terms
         self._stop_words = self._lemmas = None
         if stop_words is not None:
             words = stop_words.select(F.col("value").alias("lemma")).distinct()
@@ -47,6 +62,14 @@ class Lexicon:
         marked = self._stop_words.join(lemmas, "left")
         return marked.withColumn("stopped", F.col("stopped").isNotNull())
 
+    def rejection(self) -> Column:
+        """The first rule that keeps a marked ``lemma`` from being a term; null if there is none."""
+        return (
+            F.when(~is_long_enough(F.col("lemma"), self.min_term_length), "too_short")
+            .when(F.col("stopped"), "stopped")
+            .when(~is_alphanumeric(F.col("lemma")), "not_alphanumeric")
+        )
+
 
 def _carried(texts: DataFrame) -> list[str]:
     return [column for column in texts.columns if column not in TEXT_COLUMNS]
@@ -60,19 +83,15 @@ def _by_key(texts: DataFrame) -> DataFrame:
     return texts.repartition(*_carried(texts))
 
 
-def _token_rows(texts: DataFrame) -> DataFrame:
-    """One row per token, title first, and one null token for a text that has none."""
-    words = tokens(F.concat_ws(" ", *TEXT_COLUMNS))
-    return texts.select(*_carried(texts), F.posexplode_outer(words).alias("pos", "token"))
-
-
 def _lemma_rows(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    return lexicon.mark_stop_words(lexicon.lemmatize(_token_rows(texts)))
+    """One row per token, title first, and a row with a null token for a text that has none."""
+    words = F.posexplode_outer(tokens(F.concat_ws(" ", *TEXT_COLUMNS), lexicon.token_pattern))
+    lemmas = lexicon.lemmatize(texts.select(*_carried(texts), words.alias("pos", "token")))
+    return lexicon.mark_stop_words(lemmas).withColumn("rejection", lexicon.rejection())
 
 
 def _is_term() -> Column:
-    lemma = F.col("lemma")
-    return is_long_enough(lemma) & ~F.col("stopped") & is_alphanumeric(lemma)
+    return F.col("token").isNotNull() & F.col("rejection").isNull()
 
 
 def text_fields(texts: DataFrame) -> DataFrame:
@@ -80,15 +99,16 @@ def text_fields(texts: DataFrame) -> DataFrame:
     return spread(texts).unpivot(_carried(texts), list(TEXT_COLUMNS), "field", "content")
 
 
-def tokenize(texts: DataFrame) -> DataFrame:
+def tokenize(texts: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
     """One row per token: its ``field`` (title or text), its ``pos`` there and the ``token``."""
-    words = F.posexplode(tokens(F.col("content"))).alias("pos", "token")
+    words = F.posexplode(tokens(F.col("content"), pattern)).alias("pos", "token")
     return text_fields(texts).select(*_carried(texts), "field", words)
 
 
 def lemmatize(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each distinct token: ``(token, lemma, in_dictionary, occurrences)``."""
-    counts = tokenize(texts).groupBy("token").agg(F.count("*").alias("occurrences"))
+    words = tokenize(texts, lexicon.token_pattern)
+    counts = words.groupBy("token").agg(F.count("*").alias("occurrences"))
     return lexicon.lemmatize(counts).select("token", "lemma", "in_dictionary", "occurrences")
 
 
@@ -104,9 +124,9 @@ def extract_terms(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return lemmas.groupBy(*_carried(texts)).agg(in_order.alias("terms"))
 
 
-def drop_short_documents(terms: DataFrame) -> DataFrame:
+def drop_short_documents(terms: DataFrame, min_terms: int = MIN_DOCUMENT_TERMS) -> DataFrame:
     """The rows of :func:`extract_terms` that have enough terms to be documents."""
-    return terms.where(F.size("terms") >= MIN_DOCUMENT_TERMS)
+    return terms.where(F.size("terms") >= min_terms)
 
 
 def term_bags(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -122,7 +142,7 @@ def term_bags(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
         .agg(F.count("*").alias("tf"))
         .groupBy(*keys)
         .agg(F.sum("tf").alias("n_terms"), F.collect_list(F.struct("term", "tf")).alias("bag"))
-        .where(F.col("n_terms") >= MIN_DOCUMENT_TERMS)
+        .where(F.col("n_terms") >= lexicon.min_document_terms)
     )
 
 
@@ -131,19 +151,16 @@ def count_filtered_tokens(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     A token counts under the first rule that applies, or else under ``n_terms``.
     """
-    lemma = F.col("lemma")
-    outcomes = {
-        "too_short": ~is_long_enough(lemma),
-        "stopped": is_long_enough(lemma) & F.col("stopped"),
-        "not_alphanumeric": is_long_enough(lemma) & ~F.col("stopped") & ~is_alphanumeric(lemma),
+    counted = {
+        "n_tokens": F.col("token").isNotNull(),
+        **{rule: F.col("rejection") == rule for rule in _RULES},
         "n_terms": _is_term(),
     }
-    counts = [F.count_if(applies).cast("int").alias(name) for name, applies in outcomes.items()]
     return (
         _lemma_rows(spread(texts), lexicon)
         .groupBy(*_carried(texts))
-        .agg(F.count("token").cast("int").alias("n_tokens"), *counts)
-        .withColumn("kept", F.col("n_terms") >= MIN_DOCUMENT_TERMS)
+        .agg(*(F.count_if(applies).cast("int").alias(name) for name, applies in counted.items()))
+        .withColumn("kept", F.col("n_terms") >= lexicon.min_document_terms)
     )
 
 
@@ -158,7 +175,7 @@ def stop_list_effect(texts: DataFrame, stop_words: DataFrame, lexicon: Lexicon)
     uses = lemmas.join(lines, "word", "left_semi").groupBy("word").agg(
         F.sum("occurrences").alias("occurrences")
     )
-    usable = is_long_enough(word) & is_alphanumeric(word)
+    usable = is_long_enough(word, lexicon.min_term_length) & is_alphanumeric(word)
     return lines.join(uses, "word", "left").select(
         "word",
         "n_lines",

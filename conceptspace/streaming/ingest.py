@@ -29,7 +29,8 @@ class ExportStream(StreamJob):
         is_sound = F.col("status") == OK
         with cached(parse_lines(batch)) as lines:
             texts = lines.where(is_sound).select("line_id", "id", "title", "text")
-            self._terms.append(drop_short_documents(extract_terms(texts, self._lexicon)), label)
+            terms = extract_terms(texts, self._lexicon)
+            self._terms.append(drop_short_documents(terms, self._lexicon.min_document_terms), label)
             rejected = lines.join(self._terms.read_part(label), "line_id", "left_anti")
             reason = F.when(is_sound, "too_few_terms").otherwise(F.col("status"))
             self._quarantine.append(rejected.withColumn("reason", reason), label)

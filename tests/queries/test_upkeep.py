@@ -26,14 +26,17 @@ def test_load_question_export(run, truth):
     assert_same_rows(run(upkeep.load_question_export), expected)
 
 
-def test_export_field_types(run, truth):
-    parsed = [parse_object(row["line"]) for row in truth.table("question_export")]
-    objects = [fields for fields in parsed if fields is not None]
+def expected_field_types(lines):
+    objects = [fields for fields in map(parse_object, lines) if fields is not None]
     counts = Counter(
         (name, JSON_TYPES[type(value)]) for fields in objects for name, value in fields.items()
     )
-    expected = [(*typed, count, count / len(objects)) for typed, count in counts.items()]
-    assert_same_rows(run(upkeep.export_field_types), expected)
+    return [(*typed, count, count / len(objects)) for typed, count in counts.items()]
+
+
+def test_export_field_types(run, truth):
+    lines = [row["line"] for row in truth.table("question_export")]
+    assert_same_rows(run(upkeep.export_field_types), expected_field_types(lines))
 
 
 def test_validate_corpus(run, truth):

@@ -49,6 +49,13 @@ def test_hard_spectra(sigma):
     assert np.abs((sigma[:, None] - found) * vectors).max() < 1e-6 * found[-1]
 
 
+def test_equal_columns_get_equal_factors_so_that_they_tie():
+    a = np.random.default_rng(2).random((1500, 1200)) ** 30
+    a[:, -1] = a[:, 0]
+    _, v = lanczos.leading_singular_pairs((a.T @ a).dot, 1200, 40)
+    assert np.abs(v[0] - v[-1]).max() < 1e-13
+
+
 def test_the_approximation_takes_few_passes():
     sigma, widths = np.arange(1, 3001) ** -0.2, []
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from conceptspace.functions.blocks import SparseRows, list_column
-from conceptspace.operators import cells, joins, tiles
+from conceptspace.operators import cells, joins, probing, tiles
 from conceptspace.operators.clustering import cluster
 from conceptspace.operators.neighbours import earlier_only, nearest
 from conceptspace.plans import weighting
@@ -45,6 +45,7 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(tiles, "MAX_BLOCK_BYTES", 20_000)
     monkeypatch.setattr(cells, "PAIRS_WORTH_PRUNING", 1)
+    monkeypatch.setattr(cells, "QUERIES_WORTH_PRUNING", 1)
     monkeypatch.setattr(cells, "VISIT_COST", 3)
 
 
@@ -106,8 +107,11 @@ def test_a_hot_group_is_split_and_each_pair_meets_once(vectors, nothing_is_small
     assert sizes.max() < np.bincount(GROUPS).max() / 2
 
 
-def test_the_approximate_search_reaches_its_recall(vectors):
-    found = cells.nearly_nearest(*sides(vectors)).collect()
+@pytest.mark.parametrize("limit", [COUNT, COUNT // 3], ids=["shared centres", "stored centres"])
+def test_the_approximate_search_reaches_its_recall(vectors, monkeypatch, limit):
+    monkeypatch.setattr(probing, "BROADCAST_CENTRES_LIMIT", limit)
+    monkeypatch.setattr(probing, "CELL_SIZE", 10)
+    found = probing.nearly_nearest(*sides(vectors)).collect()
     tenth_best = dict(zip(KEYS, np.sort(COSINES, axis=1)[:, -10]))
     assert sum(row.weight >= tenth_best[row.record_id] - 1e-9 for row in found) >= 0.95 * 10 * COUNT
 

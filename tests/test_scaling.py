@@ -89,7 +89,8 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
     lasting = materialize(spark.range(3))
     with short_lived_tables(spark):
-        files = [Path(urlparse(uri).path) for uri in materialize(lasting).inputFiles()]
+        assert materialize(lasting) is lasting
+        files = [Path(urlparse(uri).path) for uri in materialize(spark.range(5)).inputFiles()]
         assert files and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert lasting.count() == 3
