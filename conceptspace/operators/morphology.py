@@ -137,7 +137,7 @@ def tag_and_lemmatize(texts: DataFrame, function_words: int = FUNCTION_WORDS) ->
     The tag is ``number``, ``symbol``, ``name``, ``function``, ``word`` or an ending like ``-ed``.
     Numbers, symbols and names are their own lemma; all others are lower-cased, without the ending.
     """
-    words = materialize(sentence_tokens(texts))
+    words = sentence_tokens(texts)
     counts = materialize(_word_counts(words))
     cuts = materialize(_cuts(counts))
     inflections = materialize(_inflections(cuts, counts.count()))

@@ -70,7 +70,7 @@ def _exact_cosines(proposed: DataFrame, entries: DataFrame) -> DataFrame:
 def co_occurring_terms(
     matrix: TermMatrix, threshold: float = 0.5, min_documents: int = 5
 ) -> DataFrame:
-    """``(term, other_term, weight)`` for the pairs of columns with a cosine of ``threshold``.
+    """``(term, other_term, weight)`` for pairs of columns whose cosine reaches ``threshold``.
 
     Every weight is exact; a pair close to the threshold may be missed.
     """
