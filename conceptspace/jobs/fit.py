@@ -10,6 +10,7 @@ from conceptspace.operators.concepts import summarize
 from conceptspace.operators.lanczos import EXACT, Effort
 from conceptspace.operators.terms import Lexicon, term_bags
 from conceptspace.operators.vocabulary import fit_vocabulary
+from conceptspace.sources.filesystem import child_names
 from conceptspace.sources.tables import Table, read_stop_words
 
 logger = logging.getLogger(__name__)
@@ -53,6 +54,8 @@ def fit_and_save_model(
     effort: Effort = EXACT,
 ) -> LsaModel:
     """Fit a model, write it to a new ``folder``, report its concepts and return the stored copy."""
+    if child_names(corpus.sparkSession.sparkContext, folder):
+        raise FileExistsError(f"{folder} is not empty; a model needs a folder of its own")
     stored = LsaModel.fit(corpus, lexicon, vocabulary_size, concepts, effort).save(folder)
     report_concepts(stored)
     return stored

@@ -67,7 +67,7 @@ def truncated_svd(matrix: TermMatrix, concepts: int = CONCEPTS, effort: Effort =
 
 
 def _factors_from_v(matrix: TermMatrix, sigma: np.ndarray, v: np.ndarray) -> Factors:
-    """Documents are ``A·V`` and terms are ``V·S``."""
+    """Documents are ``A·V`` and terms are ``V·S``; the solver has checked the size of ``V``."""
     share = matrix.rows.sparkSession.sparkContext.broadcast
     terms = _picking(spread(_term_labels(matrix)), F.col("term_idx"), F.lit(1.0))
     return Factors(sigma, _project(matrix.rows, share(v)), _project(terms, share(v * sigma)))

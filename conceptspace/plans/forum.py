@@ -14,6 +14,9 @@ from conceptspace.operators.terms import Lexicon, count_filtered_tokens, term_ba
 from conceptspace.sources.scratch import materialize, scratch_path
 from conceptspace.sources.tables import Table, read_documents
 
+# A stream works off a backlog in batches of this size, so that a stop costs one batch at most.
+STREAM_BATCH_BYTES = 64 << 30
+
 
 def before(time: str, day: str) -> Column:
     """Whether the column ``time`` is earlier than the start of ``day``; false if it is null."""
@@ -38,7 +41,8 @@ class Forum:
 
     def stream_source(self, name: str) -> Table:
         """The same as a pattern, which a file stream accepts for one file as for a folder."""
-        return Table(f"{self.folder}/{{{name}}}.parquet")
+        options = {"maxBytesPerTrigger": str(STREAM_BATCH_BYTES)}
+        return Table(f"{self.folder}/{{{name}}}.parquet", options=options)
 
     def table(self, name: str) -> DataFrame:
         """The table ``name``."""

@@ -41,6 +41,8 @@ def test_the_main_job_and_a_stored_model_append_the_same_records(forum, truth, t
         cli.main(["related", *corpus_arguments(forum), *requests])
     assert "concept 9 terms" in caplog.text and "concept 9 documents" in caplog.text
     cli.main(["fit", *corpus_arguments(forum), model])
+    with pytest.raises(FileExistsError):
+        cli.main(["fit", *corpus_arguments(forum), model])
     cli.main(["serve", model, *requests])
     written = forum.spark.read.parquet(str(results))
     assert written.columns == ["id", "relateId", "weight"]
