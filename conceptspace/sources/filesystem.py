@@ -27,15 +27,17 @@ def is_complete(context: SparkContext, folder: str) -> bool:
 
 
 class TemporaryFolder:
-    """A new folder with a random name in ``parent``, removed at the latest when the JVM exits."""
+    """A new folder with a random name in ``parent``."""
 
     def __init__(self, context: SparkContext, parent: str):
         self.path = f"{parent.rstrip('/')}/conceptspace-{uuid.uuid4().hex}"
         self._system, self._location = _locate(context, self.path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder and its contents now."""
         self._system.delete(self._location, True)
-        self._system.cancelDeleteOnExit(self._location)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder and its contents removed when the JVM exits."""
+        self._system.deleteOnExit(self._location)

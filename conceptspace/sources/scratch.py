@@ -1,13 +1,11 @@
 """Intermediate tables, kept where they outlive any executor."""
 
 import functools
-import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -15,42 +13,59 @@ from pyspark.sql import DataFrame, SparkSession
 from conceptspace.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
-_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_table_folders: weakref.WeakKeyDictionary[DataFrame, TemporaryFolder] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder the cluster names for checkpoints. Only a one-machine session may lack one."""
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named
-    if spark.sparkContext.master.startswith("local"):
-        return Path(tempfile.gettempdir()).as_uri()
-    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    """The folder that the session names for checkpoints, or else its warehouse."""
+    return (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get(_WAREHOUSE_SETTING)
+    )
 
 
 @functools.cache
 def _application_folder(context: SparkContext, parent: str) -> TemporaryFolder:
-    return TemporaryFolder(context, parent)
+    folder = TemporaryFolder(context, parent)
+    folder.remove_at_exit()
+    return folder
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _block_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder. It lasts until the application ends."""
-    folder = _block_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
-    return f"{folder.path}/{name}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Let the scratch paths taken in this block last only as long as the block."""
-    folder = TemporaryFolder(spark.sparkContext, shared_folder(spark))
-    token = _block_folder.set(folder)
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        _block_folder.reset(token)
-        folder.remove()
+        spark.conf.set(name, before)
+
+
+def _write(parent: TemporaryFolder, frame: DataFrame) -> DataFrame:
+    spark = frame.sparkSession
+    folder = TemporaryFolder(spark.sparkContext, parent.path)
+    path = f"{folder.path}/table"
+    # Nothing reads the shuffle files of a finished write again.
+    with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        frame.write.parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _table_folders[table] = folder
+    return table
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -59,14 +74,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, and gives later plans true sizes and columns that can be pruned. A table
     that this function returned is not written again.
     """
-    if frame in _materialized:
+    if frame in _table_folders:
         return frame
-    spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    frame.write.parquet(path)
-    table = spark.read.schema(frame.schema).parquet(path)
-    _materialized.add(table)
-    return table
+    return _write(_current_folder(frame.sparkSession), frame)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` wrote and that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Let the scratch tables made in this block last only as long as the block.
+
+    The block is given a function that materializes a result which is to outlast it.
+    """
+    outer = _current_folder(spark)
+    folder = TemporaryFolder(spark.sparkContext, outer.path)
+    token = _block_folder.set(folder)
+    try:
+        yield functools.partial(_write, outer)
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
 
 
 @contextmanager
