@@ -6,6 +6,9 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from conceptspace.operators.partitioning import parallelism
 
 # Partial sums travel in slices of this many doubles, so that many reducers can share the adding.
 _SLICE_VALUES = 8192
@@ -13,7 +16,7 @@ _SLICE_SCHEMA = "start bigint, values binary"
 _SLICES_PER_BATCH = 16
 
 # Partial sums that together stay below this size are collected without a shuffle.
-COLLECT_BYTES = 128 << 20
+COLLECT_BYTES = 48 << 20
 
 
 def _slice_batches(slices: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -40,15 +43,16 @@ def sum_over_batches(
     frame: DataFrame,
     add_batch: Callable[[np.ndarray, pa.RecordBatch], None],
     shape: tuple[int, ...],
-    tasks: int,
+    tasks: int | None = None,
 ) -> np.ndarray:
     """The array left by calling ``add_batch(total, batch)`` for every batch of ``frame``.
 
-    Each of at most ``tasks`` tasks streams its rows into one partial sum. Unless the partial sums
-    are small, a shuffle adds them slice by slice, so a single array is collected however large
-    the cluster is.
+    Each of at most ``tasks`` tasks, by default one per partition, streams its rows into one partial
+    sum. Unless the partial sums are small, a shuffle adds them slice by slice, so a single array is
+    collected however large the cluster is.
     """
     size = math.prod(shape)
+    tasks = tasks or max(frame.rdd.getNumPartitions(), 1)
 
     def partial_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.zeros(size)
@@ -60,7 +64,9 @@ def sum_over_batches(
     partials = frame.coalesce(tasks).mapInArrow(partial_sum, _SLICE_SCHEMA)
     total = np.zeros(size)
     if tasks * total.nbytes > COLLECT_BYTES:
-        partials = partials.repartition(tasks, "start").mapInArrow(_add_slices, _SLICE_SCHEMA)
+        number = (F.col("start") / _SLICE_VALUES).cast("int")
+        dealt = partials.repartitionById(min(tasks, parallelism(frame)), number)
+        partials = dealt.mapInArrow(_add_slices, _SLICE_SCHEMA)
     for start, values in _read_slices(partials.toArrow().to_batches()):
         total[start : start + len(values)] += values
     return total.reshape(shape)
