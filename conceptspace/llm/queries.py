@@ -4,19 +4,40 @@ The folder holds ``documents``, ``embeddings`` and ``benchmark`` as ``<name>.par
 carry counts and digests instead of texts, so that two runs are cheap to compare.
 """
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conceptspace.llm import boilerplate, credentials, licenses, pii
+from conceptspace.llm import (
+    boilerplate,
+    credentials,
+    decontamination,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    pii,
+    substrings,
+    tokens,
+    words,
+)
 from conceptspace.llm.rows import text_or_empty
+from conceptspace.llm.spans import total
+from conceptspace.llm.vector_search import VectorIndex
 
 # The findings that need no context, which the reports count one by one.
 BASE_SECRET_KINDS = ("assign", "access", "hex")
 BASE_PERSONAL_KINDS = ("email", "ip", "card", "phone")
 BASE_LICENSE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
+NEAR_COPY_SIMILARITY = 0.85
+HELD_OUT_ONE_IN = 5
+QUERY_ONE_IN = 100
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 0
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder."""
@@ -82,3 +103,71 @@ def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data."""
     found = pii.find_personal_data(read_table(spark, folder, "documents"))
     return found.select("doc_id", *_span_report("personal_data", BASE_PERSONAL_KINDS))
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    cleaned = substrings.remove_repeated_passages(read_table(spark, folder, "documents"))
+    removed = total(F.transform("removed_spans", lambda span: span["end"] - span["start"]))
+    return cleaned.select(
+        "doc_id",
+        F.regexp_extract_all(text_or_empty(), F.lit(words.WORD), 0).alias("kept"),
+        removed.cast("bigint").alias("n_removed"),
+    ).select(
+        "doc_id",
+        (_count("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    )
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    documents = read_table(spark, folder, "documents")
+    found = near_duplicates.find_near_duplicates(documents, NEAR_COPY_SIMILARITY)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by models that never saw the fifth which is ``held_out``."""
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
+    documents = read_table(spark, folder, "documents").withColumn("held_out", is_held_out)
+    learned = language.learn_languages(documents.where(~F.col("held_out")))
+    found = language.identify_languages(documents, learned)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def packing_plan(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The place of every piece of ``documents`` in a training sequence, and a checksum of its ids.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokens.tokenize_into_pieces(
+        documents, tokenizer, packing.SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True
+    )
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The packing plan for all documents."""
+    return packing_plan(read_table(spark, folder, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by a hundred."""
+    embeddings = read_table(spark, folder, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_ONE_IN == 0)
+    return VectorIndex.build(embeddings).search(queries)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the largest share of one."""
+    documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(documents, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        _count("leaks").alias("n_items"),
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
