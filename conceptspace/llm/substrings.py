@@ -40,8 +40,8 @@ _BUCKETS_PER_TASK = 16
 _MAX_TASKS = 1 << 17
 
 
-def crowded_minimisers(texts: DataFrame, window: int, min_windows: int) -> np.ndarray:
-    """The heaviest minimisers that, going by a sample, have ``min_windows`` windows or more."""
+def crowded_minimisers(texts: DataFrame, window: int, bucket_text_bytes: int) -> np.ndarray:
+    """The heaviest minimisers that, going by a sample, would fill a quarter of a bucket or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -56,7 +56,7 @@ def crowded_minimisers(texts: DataFrame, window: int, min_windows: int) -> np.nd
         .mapInArrow(count, "minimiser bigint, windows bigint")
         .groupBy("minimiser")
         .agg((F.sum("windows") * _SAMPLE_ONE_IN).alias("windows"))
-        .where(F.col("windows") >= min_windows)
+        .where(F.col("windows") >= bucket_text_bytes / _BYTES_PER_WORD / 4)
         .orderBy(F.desc("windows"))
         .limit(_MAX_CROWDED)
     )
@@ -90,7 +90,7 @@ def repeated_spans(documents: DataFrame, window: int, bucket_text_bytes: int) ->
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(text_bytes / bucket_text_bytes), parallelism(texts))
     tasks = min(max(buckets // _BUCKETS_PER_TASK, parallelism(texts)), _MAX_TASKS)
-    crowded = crowded_minimisers(texts, window, bucket_text_bytes // _BYTES_PER_WORD // 4)
+    crowded = crowded_minimisers(texts, window, bucket_text_bytes)
 
     def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []

@@ -73,7 +73,7 @@ def _is_later(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 
 def settle_copies(kmers: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The super-k-mers still in doubt, once each, and the spans of those that an earlier text has."""
-    strings = pc.dictionary_encode(kmers["words"]).combine_chunks().indices
+    strings = kmers["words"].combine_chunks().dictionary_encode().indices
     is_later = _is_later(np.asarray(strings), np.asarray(kmers["doc_id"]))
     spans = kmers.select(SPAN_COLUMNS)
     numbered = spans.append_column("row", pa.array(np.arange(len(spans)))).filter(~is_later)
