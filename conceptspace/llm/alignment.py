@@ -26,7 +26,7 @@ class Pattern:
         return self.length - row.bit_count()
 
     def shares_run(self, other: Sequence[Hashable], length: int) -> bool:
-        """Whether ``length`` consecutive terms, one at least, also follow each other in ``other``."""
+        """Whether some ``length`` consecutive terms also follow each other in ``other``."""
         ends = [self._places.get(term, 0) for term in other]
         for _ in range(length - 1):
             if not any(ends):

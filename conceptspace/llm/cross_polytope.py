@@ -85,7 +85,8 @@ class CrossPolytopes(NamedTuple):
         """
         units, found = self.on_sphere(vectors), []
         for table in range(self.tables):
-            costs, codes = np.zeros((len(vectors), 1), np.float32), np.full((len(vectors), 1), table)
+            costs = np.zeros((len(vectors), 1), np.float32)
+            codes = np.full((len(vectors), 1), table)
             for closeness in self._closeness(units, table):
                 width = closeness.shape[1]
                 shortfalls = (closeness.max(axis=1, keepdims=True) - closeness) ** 2
@@ -94,7 +95,9 @@ class CrossPolytopes(NamedTuple):
                 ranks = np.outer(np.arange(costs.shape[1]) + 1, np.arange(axes.shape[1]) + 1)
                 old, new = np.nonzero(ranks <= per_table)
                 costs, codes = _cheapest(
-                    costs[:, old] + shortfalls[:, new], codes[:, old] * width + axes[:, new], per_table
+                    costs[:, old] + shortfalls[:, new],
+                    codes[:, old] * width + axes[:, new],
+                    per_table,
                 )
             found.append(codes)
         return np.hstack(found)

@@ -28,7 +28,14 @@ from conceptspace.llm.latent_space import (
     fit_space,
 )
 from conceptspace.llm.passages import SLOTS, Passages
-from conceptspace.llm.rows import ROW_KEY, attach, attach_list, keyed_texts, text_or_empty, unused_name
+from conceptspace.llm.rows import (
+    ROW_KEY,
+    attach,
+    attach_list,
+    keyed_texts,
+    text_or_empty,
+    unused_name,
+)
 from conceptspace.sources.scratch import materialize, short_lived_tables
 
 BLOCK_BYTES = 1 << 20
@@ -43,10 +50,11 @@ class Criteria(NamedTuple):
 
     A passage must reach ``min_cosine`` with one of the item's. Around it, the document must then
     hold, as a ``subsequence``, ``min_coverage`` of the item's terms; or ``answered_coverage`` of
-    them and the whole ``answer``; or a ``run`` of ``run_terms`` consecutive ones. The first two need
-    ``min_matched`` terms (all, of a shorter item) and ``min_weight`` of the weight of its distinct
-    terms, which function words alone do not reach. An item's last ``answer_terms`` stand in for
-    a missing answer. Items of fewer than ``min_item_terms`` occur by chance and are ignored.
+    them and the whole ``answer``; or a ``run`` of ``run_terms`` consecutive ones. The first two
+    need ``min_matched`` terms (all, of a shorter item) and ``min_weight`` of the weight of its
+    distinct terms, which function words alone do not reach. An item's last ``answer_terms`` stand
+    in for a missing answer. Items of fewer than ``min_item_terms`` occur by chance and are ignored.
+    One of ``section_terms`` or more is judged in shorter sections, any of which may leak.
     """
 
     min_cosine: float = 0.25
@@ -57,12 +65,15 @@ class Criteria(NamedTuple):
     min_weight: float = 0.4
     answer_terms: int = 5
     min_item_terms: int = 5
+    section_terms: int = 256
 
 
 class _Item:
-    """A benchmark item, prepared for alignment."""
+    """A benchmark item or a section of one, prepared for alignment."""
 
-    def __init__(self, terms: np.ndarray, answer: np.ndarray, weights: np.ndarray, criteria: Criteria):
+    def __init__(
+        self, terms: np.ndarray, answer: np.ndarray, weights: np.ndarray, criteria: Criteria
+    ):
         self.criteria = criteria
         self.text = Pattern(terms.tolist())
         self.answer = Pattern((answer if len(answer) else terms[-criteria.answer_terms :]).tolist())
@@ -99,45 +110,48 @@ class _Scanner:
         self.item_ids = items["item_id"].combine_chunks()
         self.passages = Passages.of(items["text"].combine_chunks(), QUERY_BLOCK_TERMS)
         self.answers = Passages.of(items["answer"].combine_chunks(), QUERY_BLOCK_TERMS)
-        self.prepared: dict[int, _Item] = {}
+        self._prepared: dict[tuple[int, int], _Item] = {}
 
         # Scaled so, a probe scores 1 with its own passage, and with any other the cosine of their
         # TF-IDF vectors as far as the space preserves it.
-        vectors = space.embed(self.passages)
+        vectors, lengths = space.embed(self.passages), np.diff(self.passages.borders)
         energies = np.einsum("ij,ij->i", vectors, vectors)
-        is_long_enough = np.diff(self.passages.borders)[self.passages.texts] >= criteria.min_item_terms
+        is_long_enough = lengths[self.passages.texts] >= criteria.min_item_terms
         self.probed = np.flatnonzero(is_long_enough & (energies > 0))
         self.probes = (vectors[self.probed] / energies[self.probed, None]).T.copy()
-
-    def _item(self, number: int) -> _Item:
-        if number not in self.prepared:
-            terms, answer = self.passages.terms_of(number), self.answers.terms_of(number)
-            self.prepared[number] = _Item(terms, answer, self.space.weights, self.criteria)
-        return self.prepared[number]
-
-    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
-        """``(text, item, where the item would start, cosine)`` for each pair of similar passages."""
+        self.section_terms = 1 + lengths // (1 + lengths // criteria.section_terms)
+
+    def _section(self, number: int, first: int) -> _Item:
+        if (number, first) not in self._prepared:
+            end = first + self.section_terms[number] + 2 * QUERY_BLOCK_TERMS
+            terms, answer = self.passages.terms_of(number)[first:end], self.answers.terms_of(number)
+            self._prepared[number, first] = _Item(terms, answer, self.space.weights, self.criteria)
+        return self._prepared[number, first]
+
+    def candidates(self, passages: Passages) -> dict[tuple[int, int, int, int], float]:
+        """The best cosine by ``(text, item, its section's first term, where that would stand)``."""
+        best: dict[tuple[int, int, int, int], float] = {}
         step = min(1 + _COSINES_AT_ONCE // (1 + len(self.probed)), _MAX_PASSAGES_AT_ONCE)
         for first in range(0, len(passages.texts), step):
             cosines = self.space.embed(passages, slice(first, first + step)) @ self.probes
             found = np.flatnonzero(cosines >= self.criteria.min_cosine)
             rows, probes = np.divmod(found, max(len(self.probed), 1))
             rows, probes = rows + first, self.probed[probes]
-            starts = passages.starts[rows] - self.passages.starts[probes]
-            columns = passages.texts[rows], self.passages.texts[probes], starts, cosines.flat[found]
-            yield from zip(*(column.tolist() for column in columns))
+            items, places = self.passages.texts[probes], self.passages.starts[probes]
+            inside = places % self.section_terms[items]
+            keys = [passages.texts[rows], items, places - inside, passages.starts[rows] - inside]
+            for key, cosine in zip(zip(*np.array(keys).tolist()), cosines.flat[found].tolist()):
+                best[key] = max(best.get(key, 0.0), min(cosine, 1.0))
+        return best
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The most complete leak of each item into each document of ``batch``."""
         passages = Passages.of(batch["text"], CORPUS_BLOCK_TERMS)
         best: dict[tuple[int, int], tuple[float, str, float]] = {}
-        for text, number, start, cosine in self.candidates(passages):
-            known = best.get((text, number), (0.0,))
-            item = self._item(number)
-            is_whole = known[0] == 1
-            verdict = known[:2] if is_whole else item.judge(item.surroundings(passages.terms_of(text), start))
-            if verdict:
-                best[text, number] = max(known, (*verdict, min(cosine, 1.0)))
+        for (text, number, first, start), cosine in self.candidates(passages).items():
+            section = self._section(number, first)
+            if verdict := section.judge(section.surroundings(passages.terms_of(text), start)):
+                best[text, number] = max(best.get((text, number), ()), (*verdict, cosine))
         texts, numbers = np.array(list(best), np.int64).reshape(-1, 2).T
         coverages, evidence, cosines = zip(*best.values()) if best else ((), (), ())
         return pa.record_batch(
@@ -205,22 +219,26 @@ def find_leaks(
 ) -> DataFrame:
     """``documents`` with ``leaks``: a sorted list of ``(item_id, cosine, coverage, evidence)``.
 
-    ``benchmark`` has ``item_id`` and ``text``, and optionally a column named by ``answer``. Case and
-    punctuation are ignored. ``evidence`` names the rule of the ``criteria`` that was met. The space
-    has ``rank`` dimensions and is fitted on at most ``fit_passages`` passages of each side, but all
-    passages of all texts are searched. Each ``block_bytes`` of items cost one scan of the corpus.
+    ``benchmark`` has ``item_id`` and ``text``, and optionally a column named by ``answer``. Case
+    and punctuation are ignored. ``evidence`` names the rule of the ``criteria`` that was met. The
+    space has ``rank`` dimensions and is fitted on at most ``fit_passages`` passages of each side,
+    but all passages of all texts are searched. Each ``block_bytes`` of items cost one scan of the
+    corpus.
 
-    A null or empty text has no leaks, and such an item is never found. Repeated rows and rows with a
-    null or shared id each get the findings of their own text. Repeated items count once, and items
-    that tie are all listed. An empty table gives an empty one, and an empty benchmark no leaks.
-    Other columns pass through, unless named ``leaks``.
+    A null or empty text has no leaks, and such an item is never found. Repeated rows and rows with
+    a null or shared id each get the findings of their own text. Repeated items count once, and
+    items that tie are all listed. An empty table gives an empty one, and an empty benchmark no
+    leaks. Other columns pass through, unless named ``leaks``.
     """
     findings = _findings(documents, benchmark, answer, criteria, rank, fit_passages, block_bytes)
     return attach_list(documents, findings, "leaks")
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, answer: str | None = None, criteria: Criteria = Criteria()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    answer: str | None = None,
+    criteria: Criteria = Criteria(),
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with no columns added."""
     leaks = unused_name()

@@ -75,7 +75,7 @@ class HashArray(NamedTuple):
 
 
 class Level(NamedTuple):
-    """One order of a model: each gram's discounted share, and the rest that each context hands down."""
+    """One order of a model: each gram's discounted share, and what each context hands down."""
 
     shares: HashArray
     backoffs: HashArray

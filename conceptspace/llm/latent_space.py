@@ -54,7 +54,7 @@ def term_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def _some_passages(texts: DataFrame, block_terms: int, count: int) -> DataFrame:
-    """``(slots, key, weight)`` for at most ``count`` distinct passages; the squared weights sum to 1."""
+    """``(slots, key, weight)`` of up to ``count`` distinct passages; squared weights sum to 1."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -63,7 +63,8 @@ def _some_passages(texts: DataFrame, block_terms: int, count: int) -> DataFrame:
             yield pa.record_batch({"slots": list_column(np.pad(slots, padding))})
 
     passages = texts.select("text").mapInArrow(cut, "slots array<int>").distinct()
-    chosen = materialize(passages.withColumn("key", F.xxhash64("slots")).orderBy("key").limit(count))
+    keyed = passages.withColumn("key", F.xxhash64("slots"))
+    chosen = materialize(keyed.orderBy("key").limit(count))
     return chosen.withColumn("weight", F.lit(1 / math.sqrt(max(chosen.count(), 1))))
 
 
@@ -71,7 +72,8 @@ def _sparse_rows(batch: pa.RecordBatch, weights: np.ndarray) -> SparseRows:
     slots = dense_rows(batch["slots"])
     scales = np.asarray(batch["weight"]) / lengths(slots, weights)
     entries = weights[slots] * scales[:, None]
-    return SparseRows(np.full(len(slots), slots.shape[1]), slots.ravel() % _COLUMNS, entries.ravel())
+    columns = slots.ravel() % _COLUMNS
+    return SparseRows(np.full(len(slots), slots.shape[1]), columns, entries.ravel())
 
 
 def _random_signs(keys: pa.Array, count: int) -> np.ndarray:
@@ -83,7 +85,7 @@ def _random_signs(keys: pa.Array, count: int) -> np.ndarray:
 def randomised_svd(
     passages: DataFrame, weights: np.ndarray, rank: int, power_iterations: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``rank`` singular values of the matrix of ``passages``, and its right singular vectors."""
+    """Up to ``rank`` singular values and right singular vectors of the ``passages``."""
     width = rank + _OVERSAMPLING
 
     def range_of(factor: Callable[[pa.RecordBatch, SparseRows], np.ndarray]) -> np.ndarray:

@@ -141,7 +141,7 @@ def find_licenses(
     gram_words: int = GRAM_WORDS,
     max_drift: int = MAX_DRIFT,
 ) -> DataFrame:
-    """``documents`` with ``licenses``: a sorted list of ``(start, end, label, template, similarity)``.
+    """``documents`` with ``licenses``, a sorted list ``(start, end, label, template, similarity)``.
 
     Positions count words from 0, ignoring ASCII case and punctuation; the end is exclusive.
     ``templates`` are shaped like ``standard_templates``, with a name each and at least

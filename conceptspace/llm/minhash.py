@@ -29,9 +29,9 @@ class MinHash(NamedTuple):
 
     @classmethod
     def tuned(cls, threshold: float, shingle_words: int, permutations: int, bits: int) -> Self:
-        """The settings with the longest bands, and so the fewest candidates, that miss next to none."""
+        """The settings with the longest bands, so the fewest candidates, that miss next to none."""
         if bits not in (1, 2, 4, 8) or permutations * bits % 64:
-            raise ValueError("bits must be 1, 2, 4 or 8, and a signature must fill whole 64-bit words")
+            raise ValueError("bits must be 1, 2, 4 or 8, and a signature must fill 64-bit words")
         for rows in range(permutations, 0, -1):
             if 0 < threshold <= 1 and (1 - threshold**rows) ** (permutations // rows) <= _MISS_RATE:
                 return cls(threshold, shingle_words, permutations, bits, rows)
@@ -43,7 +43,7 @@ class MinHash(NamedTuple):
         return np.where(lengths > 0, words.counts - lengths + 1, 0), lengths
 
     def exact_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The size of each text's set, and all sets end to end, with equal shingles as equal numbers."""
+        """The size of each text's set, and all sets end to end, with a number for each shingle."""
         words = Words(texts, LOWER_CASED)
         counts, lengths = self._shingles(words)
         owners = np.repeat(np.arange(len(texts)), counts)
@@ -96,7 +96,7 @@ class MinHash(NamedTuple):
         }
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The similarity of each ``left`` signature to each ``right`` one, less chance agreement."""
+        """The similarity of each ``left`` signature to each ``right`` one, corrected for chance."""
         differences = (left[:, None] ^ right[None]).view(np.uint64)
         for shift in (1, 2, 4)[: self.bits.bit_length() - 1]:
             differences |= differences >> shift

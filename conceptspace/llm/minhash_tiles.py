@@ -89,7 +89,8 @@ def confirm(tiles: DataFrame, scheme: MinHash) -> DataFrame:
             roots = labels.copy()
             for rows, pairs in _plausible_pairs(batch, scheme):
                 if pairs.any():
-                    roots[rows] = labels[rows][_roots(batch["text"][rows], labels[rows], pairs, scheme)]
+                    own = labels[rows]
+                    roots[rows] = own[_roots(batch["text"][rows], own, pairs, scheme)]
             yield pa.record_batch({"label": labels, "root": roots}).filter(labels != roots)
 
     return (

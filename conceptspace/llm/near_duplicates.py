@@ -38,7 +38,8 @@ _BLOCK_ROWS = 256
 def _sketches(texts: DataFrame, scheme: MinHash) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield pa.record_batch({name: batch[name] for name in ROW_KEY} | scheme.sketch(batch["text"]))
+            keys = {name: batch[name] for name in ROW_KEY}
+            yield pa.record_batch(keys | scheme.sketch(batch["text"]))
 
     return texts.mapInArrow(sketch, f"doc_id bigint, text_hash bigint, {SKETCH_SCHEMA}")
 
@@ -62,6 +63,7 @@ def _candidates(nodes: DataFrame, texts: DataFrame, block_shingles: int) -> Data
     """
     entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    load = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_ROWS))
     return (
         Lookup(shared, "bucket")
         .join(entries)
@@ -73,7 +75,7 @@ def _candidates(nodes: DataFrame, texts: DataFrame, block_shingles: int) -> Data
         .join(nodes.drop("digest"), "node")
         .join(texts, list(ROW_KEY))
         .dropDuplicates(["node"])
-        .withColumn("load", F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_ROWS)))
+        .withColumn("load", load)
     )
 
 
@@ -180,7 +182,8 @@ def _findings(documents: DataFrame, scheme: MinHash, block_shingles: int) -> Dat
     with short_lived_tables(documents.sparkSession) as keep:
         sketches = materialize(_sketches(texts, scheme))
         nodes = materialize(_nodes(sketches))
-        groups = materialize(_groups(materialize(_candidates(nodes, texts, block_shingles)), scheme))
+        candidates = materialize(_candidates(nodes, texts, block_shingles))
+        groups = materialize(_groups(candidates, scheme))
         firsts = materialize(groups.groupBy("group").agg(F.min("doc_id").alias("first")))
         linked = Lookup(firsts, "group").join(groups).select("node", "first")
         sets = nodes.join(linked, "node", "left").select(
@@ -211,8 +214,8 @@ def find_near_duplicates(
     about once in 100,000 times. ``component_id`` is the smallest id that links lead to, and the
     document with that id is ``kept``.
 
-    Texts are read whole. A text that is null or has no words is linked with nothing, and so is a row
-    with a null id, whose component is null; both are kept. Repeated rows get equal results, and
+    Texts are read whole. A text that is null or has no words is linked with nothing, and so is a
+    row with a null id, whose component is null; both are kept. Repeated rows get equal results, and
     rows that share an id are each judged by their own text. An empty table gives an empty one.
     Other columns pass through, unless named like the added ones.
     """

@@ -2,7 +2,8 @@
 
 The pieces are dealt at random into shards of bounded size, so every shard has the corpus's mix of
 lengths whatever sources or copies it holds. Each shard is packed by bin completion. Only lengths
-reach that search, and a shard's partly filled last sequence costs about one sequence in ten thousand.
+reach that search, and a shard's partly filled last sequence costs about one sequence in ten
+thousand.
 """
 
 import itertools
@@ -92,7 +93,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

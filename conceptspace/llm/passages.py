@@ -60,7 +60,8 @@ class Passages(NamedTuple):
         counts = np.maximum((words.counts - 1) // block_terms, np.minimum(words.counts, 1))
         block_borders = offsets(counts + 1)
         slots = np.full(block_borders[-1] * block_terms, PADDING, np.int32)
-        slots[ranges(block_borders[:-1] * block_terms, words.counts)] = np.maximum(hashes & SLOTS - 1, 1)
+        places = ranges(block_borders[:-1] * block_terms, words.counts)
+        slots[places] = np.maximum(hashes % SLOTS, PADDING + 1)
         return cls(
             hashes,
             offsets(words.counts),

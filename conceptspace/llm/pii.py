@@ -165,7 +165,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_number",
-        r"(?=[(2-9])(?<![\w+.-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?!\w)",
+        r"(?=[(2-9])(?<![\w+.-])(?<![0-9] )"
+        r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?!\w)",
         0.4,
         ("phone", "tel", "call", "mobile", "fax"),
     ),

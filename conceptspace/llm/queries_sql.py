@@ -1,4 +1,4 @@
-"""DuckDB statements for the queries that SQL can state, by their definition rather than their method."""
+"""DuckDB statements for the queries that SQL can state, by definition rather than by method."""
 
 WORDS_KEPT_AFTER_SUBSTRING_DEDUP = r"""
 WITH texts AS (

@@ -44,5 +44,5 @@ def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def attach_list(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """``attach`` for findings that are the list ``name``; rows without findings get an empty one."""
+    """``attach`` for findings that are the list ``name``; other rows get an empty one."""
     return attach(documents, findings).withColumn(name, F.coalesce(name, F.array()))

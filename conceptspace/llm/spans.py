@@ -1,8 +1,8 @@
 """Column expressions that locate and replace spans of a text.
 
-Positions count code points from 0, and a span's end is exclusive. Spark finds a position in a string
-by walking from its start, so nothing here addresses a text by position: a long text with many
-matches would take quadratic time.
+Positions count code points from 0, and a span's end is exclusive. Spark finds a position in a
+string by walking from its start, so nothing here addresses a text by position: a long text with
+many matches would take quadratic time.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,7 +26,9 @@ def total(values: Column) -> Column:
 
 def _totals_from(start: Column, values: Column) -> Column:
     return F.aggregate(
-        values, F.array(start), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value)
+        values,
+        F.array(start),
+        lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value),
     )
 
 
@@ -112,7 +114,8 @@ def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
     """``text`` with ``mark`` in place of each of the ``spans``; overlapping ones share a mark."""
 
     def edges(side: str, step: int) -> Column:
-        return F.transform(spans[side], lambda at: F.struct(at.alias("at"), F.lit(step).alias("step")))
+        change = F.lit(step).alias("step")
+        return F.transform(spans[side], lambda at: F.struct(at.alias("at"), change))
 
     def outermost(ordered: Column) -> Column:
         """The positions at which the number of open spans leaves or reaches zero."""

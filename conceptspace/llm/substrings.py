@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conceptspace.llm import super_kmers
-from conceptspace.llm.batches import small_batches
+from conceptspace.llm.batches import run_borders, small_batches
 from conceptspace.llm.rows import ROW_KEY, attach_list, keyed_texts
 from conceptspace.llm.spans import bind, without_ranges
 from conceptspace.llm.words import WORD, Words, mix
@@ -34,8 +34,9 @@ BUCKET_TEXT_BYTES = 3 << 19
 _BUFFER_BYTES = 24 << 20
 _SPAN_SCHEMA = "doc_id bigint, text_hash bigint, start int, end int"
 _SAMPLE_ONE_IN = 32
-_MAX_CROWDED = 1 << 16
-_BYTES_PER_WORD = 6
+# The crowded minimisers are sent to every task, at eight bytes each.
+_MAX_CROWDED = 1 << 21
+_WORDS_SENT_PER_BYTE = 0.5
 _BUCKETS_PER_TASK = 16
 _MAX_TASKS = 1 << 17
 
@@ -46,21 +47,23 @@ def crowded_minimisers(texts: DataFrame, window: int, bucket_text_bytes: int) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words(batch["text"])
-            keys = super_kmers.minimisers(words.hashes(), window)[words.windows(window)[1]]
-            keys, counts = np.unique(keys.view(np.int64), return_counts=True)
-            yield pa.record_batch({"minimiser": keys, "windows": counts})
+            owners, firsts = words.windows(window)
+            keys = super_kmers.minimisers(words.hashes(), window)[firsts]
+            borders = run_borders(keys, owners)
+            sent = np.diff(borders) + window - 1
+            yield pa.record_batch({"minimiser": keys[borders[:-1]].view(np.int64), "words": sent})
 
     heaviest = (
         texts.select("text")
         .sample(1 / _SAMPLE_ONE_IN, seed=0)
-        .mapInArrow(count, "minimiser bigint, windows bigint")
+        .mapInArrow(count, "minimiser bigint, words bigint")
         .groupBy("minimiser")
-        .agg((F.sum("windows") * _SAMPLE_ONE_IN).alias("windows"))
-        .where(F.col("windows") >= bucket_text_bytes / _BYTES_PER_WORD / 4)
-        .orderBy(F.desc("windows"))
+        .agg((F.sum("words") * _SAMPLE_ONE_IN).alias("words"))
+        .where(F.col("words") >= bucket_text_bytes * _WORDS_SENT_PER_BYTE / 4)
+        .orderBy(F.desc("words"))
         .limit(_MAX_CROWDED)
     )
-    return np.asarray(heaviest.toArrow()["minimiser"]).view(np.uint64)
+    return np.sort(np.asarray(heaviest.toArrow()["minimiser"]).view(np.uint64))
 
 
 def _send(
@@ -114,7 +117,8 @@ def _merged(spans: Column) -> Column:
     """Sorted spans, none of which holds another, with those that touch or overlap made one."""
 
     def has_gap_before(index: Column) -> Column:
-        return F.coalesce(F.get(spans, index - 1)["end"] < F.get(spans, index)["start"], F.lit(True))
+        is_apart = F.get(spans, index - 1)["end"] < F.get(spans, index)["start"]
+        return F.coalesce(is_apart, F.lit(True))
 
     return F.zip_with(
         F.filter(spans, lambda _, index: has_gap_before(index)),
@@ -126,7 +130,7 @@ def _merged(spans: Column) -> Column:
 def remove_repeated_passages(
     documents: DataFrame, window: int = WINDOW_WORDS, bucket_text_bytes: int = BUCKET_TEXT_BYTES
 ) -> DataFrame:
-    """``documents`` with every ``window`` words that a smaller ``doc_id`` also has cut from ``text``.
+    """``documents`` whose ``text`` lacks every ``window`` words that a smaller ``doc_id`` also has.
 
     Words are separated by ASCII white space and compared as written. Windows are judged on the
     input, not on what is left. A word goes with the white space before it, so the rest keeps its

@@ -38,14 +38,14 @@ def minimisers(word_hashes: np.ndarray, window: int) -> np.ndarray:
 def cut(batch: pa.RecordBatch, window: int, crowded: np.ndarray, buckets: int) -> pa.Table:
     """The super-k-mers of a batch of keyed texts, each with its ``bucket``.
 
-    Windows whose minimiser is among the ``crowded`` ones are dealt out by their own hash instead.
+    Windows whose minimiser is in the sorted array ``crowded`` are dealt out by their own hash.
     """
     words = Words(batch["text"])
     hashes = words.hashes()
     texts, firsts = words.windows(window)
     keys = minimisers(hashes, window)[firsts]
-    is_crowded = np.asarray(pc.is_in(keys, pa.array(crowded)))
-    if is_crowded.any():
+    if len(crowded):
+        is_crowded = crowded.take(np.searchsorted(crowded, keys), mode="clip") == keys
         keys[is_crowded] = sequence_hashes(hashes, window)[firsts[is_crowded]]
 
     run_lengths = np.diff(run_borders(keys, texts))
@@ -72,7 +72,7 @@ def _is_later(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 
 
 def settle_copies(kmers: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The super-k-mers still in doubt, once each, and the spans of those that an earlier text has."""
+    """The super-k-mers still in doubt, once each, and the spans of those an earlier text has."""
     strings = kmers["words"].combine_chunks().dictionary_encode().indices
     is_later = _is_later(np.asarray(strings), np.asarray(kmers["doc_id"]))
     spans = kmers.select(SPAN_COLUMNS)
@@ -84,7 +84,7 @@ def settle_copies(kmers: pa.Table) -> tuple[pa.Table, pa.Table]:
 
 
 def pack(kmers: pa.Table, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``(bucket, places, words)``: one compressed row per bucket. Bare spans have null ``words``."""
+    """``(bucket, places, words)``: a compressed row per bucket. Bare spans have null ``words``."""
     if len(kmers) == 0:
         return
     order = np.argsort(buckets, kind="stable")

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from conceptspace.functions.blocks import flat_values
@@ -37,7 +38,8 @@ class _TextEncoder:
         """The ids of all ``texts`` end to end, and where each text's ids end."""
         ids = []
         for rows in text_slices(texts, _ENCODED_BYTES):
-            found = self.tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+            some = texts[rows].to_pylist()
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids += [np.array(encoding.ids, ID_TYPE) for encoding in found]
         return np.concatenate(ids), np.cumsum([len(own) for own in ids])
 
@@ -78,7 +80,9 @@ class _WordEncoder(_TextEncoder):
         return ids.take(entries)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        found = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        found = self.tokenizer.encode(
+            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
+        )
         counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
         return pa.ListArray.from_arrays(offsets(counts), np.array(found.ids, ID_TYPE))
 
@@ -88,10 +92,12 @@ def _require_wordwise(definition: str) -> None:
     whole = tokenizer.encode(_LAYOUT_PROBE, add_special_tokens=False)
     split = tokenizer.encode(_LAYOUT_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
     if whole.ids != split.ids:
-        raise ValueError("by_word needs a tokenizer that drops white space and never merges across it")
+        raise ValueError("by_word needs a tokenizer that splits at white space and drops it")
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray, max_tokens: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray, max_tokens: int
+) -> pa.RecordBatch:
     totals = np.diff(ends, prepend=0)
     counts = -(-totals // max_tokens)
     owners = np.repeat(np.arange(len(counts)), counts)
@@ -111,12 +117,13 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray, max_tokens: in
 def tokenize_into_pieces(
     documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, by_word: bool = False
 ) -> DataFrame:
-    """``(doc_id, piece, start, length, ids)``: each text's ids and ``end_id``, cut only if too long.
+    """``(doc_id, piece, start, length, ids)``: each text's ids and ``end_id``, cut if too long.
 
-    Every piece but a document's last has ``max_tokens`` ids, and ``start`` counts the ids before it.
-    ``ids`` holds little-endian unsigned 32-bit integers. ``tokenizer_file`` is a definition for the
-    ``tokenizers`` library; it is read here and sent to the executors. ``by_word`` gives the same
-    ids several times faster, for a tokenizer that drops white space and never merges across it.
+    Every piece but a document's last has ``max_tokens`` ids, and ``start`` counts the ids before
+    it. ``ids`` holds little-endian unsigned 32-bit integers. ``tokenizer_file`` is a definition for
+    the ``tokenizers`` library; it is read here and sent to the executors. ``by_word`` gives the
+    same ids several times faster, for a tokenizer that drops white space and never merges across
+    it.
 
     Texts are read whole. A null or empty text gives one piece that holds just ``end_id``. Each row
     is a document of its own, also if it is repeated or its id is null. An empty table gives an
@@ -138,4 +145,5 @@ def tokenize_into_pieces(
                 ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
                 yield _pieces(batch["doc_id"][rows], ids, ends, max_tokens)
 
-    return keyed_texts(documents).select("doc_id", "text").mapInArrow(tokenize, _PIECE_SCHEMA)
+    texts = keyed_texts(documents).select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(tokenize, _PIECE_SCHEMA)

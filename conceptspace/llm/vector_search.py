@@ -45,7 +45,8 @@ def _usable(table: DataFrame) -> DataFrame:
     def is_finite(value: Column) -> Column:
         return F.coalesce(F.abs(value) < math.inf, F.lit(False))
 
-    has_direction = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)
+    is_nonzero = F.exists("embedding", lambda value: value != 0)
+    has_direction = F.forall("embedding", is_finite) & is_nonzero
     rows = table.select(F.col("vec_id").cast("bigint"), "embedding")
     return rows.where(F.col("vec_id").isNotNull() & has_direction)
 
@@ -67,7 +68,8 @@ def _probes(
 ) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """The ids of a few queries at a time, and the buckets that each of them probes."""
     width = len(hashing.centre)
-    for batch in in_pieces(queries, 1 + _VALUES_AT_ONCE // (4 * width + per_table * hashing.tables)):
+    values_per_query = 4 * width + per_table * hashing.tables
+    for batch in in_pieces(queries, 1 + _VALUES_AT_ONCE // values_per_query):
         yield batch["vec_id"], hashing.probes(_matrix(batch["embedding"], width), per_table)
 
 
@@ -76,7 +78,7 @@ def _strips(rows: np.ndarray, length: int) -> Iterator[np.ndarray]:
 
 
 def _contenders(queries: np.ndarray, offered: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """``(query, row, exact distance)`` for all that a product cannot rule out of the ``count`` nearest."""
+    """``(query, row, exact distance)`` for all that may be among the ``count`` nearest."""
     lengths = (queries**2).sum(axis=1)[:, None] + (offered**2).sum(axis=1)
     squared, error = lengths - 2 * queries @ offered.T, _ROUNDING * lengths
     last = min(count, len(offered)) - 1
@@ -107,7 +109,8 @@ def _rerank(queries: pa.Table, entries: pa.Table, count: int) -> Iterator[pa.Rec
     buckets = np.asarray(entries["bucket"])[by_bucket]
     probed = flat_values(queries["buckets"])
     by_probe = np.argsort(probed, kind="stable")
-    probed, probers = probed[by_probe], np.asarray(pc.list_parent_indices(queries["buckets"]))[by_probe]
+    probers = np.asarray(pc.list_parent_indices(queries["buckets"]))
+    probed, probers = probed[by_probe], probers[by_probe]
 
     side = max(math.isqrt(8 * _VALUES_AT_ONCE // width), 1)
     matches, held = [(query_ids[:0], ids[:0], np.zeros(0))], 0
@@ -118,7 +121,8 @@ def _rerank(queries: pa.Table, entries: pa.Table, count: int) -> Iterator[pa.Rec
             # The query's own row and rows that repeat an id must not crowd others out.
             wanted = count + 1 + len(rows) - len(set(ids[rows].tolist()))
             for chosen in _strips(probers[probes], side):
-                own, other, scores = _contenders(_matrix(asking.take(chosen), width), vectors, wanted)
+                asked = _matrix(asking.take(chosen), width)
+                own, other, scores = _contenders(asked, vectors, wanted)
                 matches.append((query_ids[chosen[own]], ids[rows[other]], scores))
                 held += len(scores)
                 if held > _VALUES_AT_ONCE:
@@ -140,7 +144,7 @@ def _search(queries: DataFrame, entries: DataFrame, count: int, within: str | No
 
 @dataclasses.dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``vectors`` as ``(vec_id, embedding, buckets)``, and the functions that hashed them."""
+    """The stored ``vectors`` as ``(vec_id, embedding, buckets)``, and how they were hashed."""
 
     vectors: DataFrame
     hashing: CrossPolytopes
@@ -173,14 +177,16 @@ class VectorIndex:
         return cls(materialize(vectors.mapInArrow(enter, schema)), hashing, cells)
 
     def exact_search(self, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
-        """What ``search`` approximates, from comparing the queries with all rows, block by block."""
+        """What ``search`` approximates, from comparing the queries with all rows in blocks."""
         everything = F.lit(0).cast("bigint")
         asking = _usable(queries).withColumn("buckets", F.array(everything))
         entries = self.vectors.drop("buckets").withColumn("bucket", everything)
         return _search(asking, entries, count, within=None)
 
-    def probes_needed(self, queries: DataFrame, count: int = NEIGHBOURS, recall: float = RECALL) -> int:
-        """The probes per table with which a sample of ``queries`` finds ``recall`` of its neighbours."""
+    def probes_needed(
+        self, queries: DataFrame, count: int = NEIGHBOURS, recall: float = RECALL
+    ) -> int:
+        """The probes per table with which a sample of ``queries`` reaches ``recall``."""
         sample = materialize(_sample(_usable(queries), SAMPLE_ROWS))
         neighbours = F.broadcast(self.exact_search(sample, count).select("query_id", "vec_id"))
         truth = self.vectors.select("vec_id", "buckets").join(neighbours, "vec_id")
@@ -193,10 +199,13 @@ class VectorIndex:
             per_table += 1 + per_table // 3
             for query_ids, probes in _probes(sample.to_batches(), self.hashing, per_table):
                 for query_id, buckets in zip(query_ids.to_pylist(), probes):
-                    is_found[owners == query_id] |= np.isin(homes[owners == query_id], buckets).any(1)
+                    is_own = owners == query_id
+                    is_found[is_own] |= np.isin(homes[is_own], buckets).any(axis=1)
         return max(per_table, 1)
 
-    def search(self, queries: DataFrame, count: int = NEIGHBOURS, probes: int | None = None) -> DataFrame:
+    def search(
+        self, queries: DataFrame, count: int = NEIGHBOURS, probes: int | None = None
+    ) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``count`` nearest rows found for each query.
 
         ``queries`` are shaped and filtered like the indexed table, and never find their own id.
@@ -221,7 +230,7 @@ class VectorIndex:
                 .agg(F.collect_set("bucket").alias("buckets"))
                 .join(queries, "vec_id")
             )
-            entries = self.vectors.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
+            entries = self.vectors.withColumn("bucket", F.explode("buckets")).drop("buckets")
             found = materialize(_search(visits, entries.select("*", cell), count, within="cell"))
 
             served = found.where(F.col("rank") == count).select("query_id")

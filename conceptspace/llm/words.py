@@ -77,7 +77,8 @@ class Words:
         longer = np.flatnonzero(lengths > 8)
         counts = (lengths[longer] - 1) // 8
         owners, steps = np.repeat(longer, counts), 8 * ranges(np.ones_like(counts), counts)
-        rest = eights[starts[owners] + steps] & _LOW_BYTES.take(lengths[owners] - steps, mode="clip")
+        masks = _LOW_BYTES.take(lengths[owners] - steps, mode="clip")
+        rest = eights[starts[owners] + steps] & masks
         np.add.at(hashes, owners, mix(rest + steps.view(np.uint64) * _GOLDEN_RATIO))
         return hashes
 
@@ -87,7 +88,7 @@ class Words:
         return np.repeat(np.arange(len(counts)), counts), ranges(self.firsts, counts)
 
     def phrases(self, firsts: np.ndarray, lengths: np.ndarray | int) -> pa.LargeBinaryArray:
-        """The bytes of the runs of ``lengths`` words from ``firsts``, with a space after each word."""
+        """The bytes of the ``lengths`` words from ``firsts``, with a space after each word."""
         lengths = np.broadcast_to(lengths, firsts.shape)
         data = _binary(self._starts, self._data).take(ranges(firsts, lengths)).buffers()[2]
         return _binary(offsets(self._starts[firsts + lengths] - self._starts[firsts]), data)

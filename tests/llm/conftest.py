@@ -1,4 +1,4 @@
-"""Fixtures that store made-up rows as Parquet, so that operators read them as they would a corpus."""
+"""Fixtures that store made-up rows as Parquet, so that operators read them like a corpus."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +9,7 @@ from tests.llm.corpus import CLASHING, DOCUMENTS
 
 @pytest.fixture(scope="session")
 def folder_of(tmp_path_factory):
-    """Writes tables, in three files each, to a new folder. A list of rows is a table of documents."""
+    """Writes tables, in three files each, to a new folder. A list of rows holds documents."""
 
     def write(**tables) -> str:
         folder = tmp_path_factory.mktemp("corpus")

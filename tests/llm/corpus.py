@@ -50,7 +50,7 @@ def odd_texts() -> list[str | None]:
 
 def with_odd_ids(rows: list[dict], text: str, other_text: str) -> list[dict]:
     """``rows``, a repeated row, an id that two texts share, and rows without an id."""
-    extra = [(9000, text), (9000, text), (9001, text), (9001, other_text), (None, text), (None, None)]
+    extra = zip([9000, 9000, 9001, 9001, None, None], [text, text, text, other_text, text, None])
     return rows + [document(doc_id, own, None, None) for doc_id, own in extra]
 
 

@@ -25,7 +25,8 @@ def cleaned(rows: list[dict], min_sites: int, keep_first: bool) -> list[tuple]:
         cut = [
             number
             for number, line in enumerate(contents(row))
-            if len(sites[line]) >= min_sites and not (keep_first and row["doc_id"] == min(holders[line]))
+            if len(sites[line]) >= min_sites
+            and not (keep_first and row["doc_id"] == min(holders[line]))
         ]
         lines = dict(enumerate((row["text"] or "").split("\n")))
         kept = "\n".join(lines[number] for number in sorted(lines.keys() - cut))
@@ -41,11 +42,14 @@ def made_up_rows() -> list[dict]:
         corpus.document(doc_id, "\n".join(rng.choices(lines, k=6)), source=rng.choice(sources))
         for doc_id in range(150)
     ]
-    rows += corpus.numbered([*corpus.odd_texts(), "Menu\nown\n" * 20_000, *["one site only"] * 80], 200)
+    repetitive = ["Menu\nown\n" * 20_000, *["one site only"] * 80]
+    rows += corpus.numbered(corpus.odd_texts() + repetitive, 200)
     return corpus.with_odd_ids(rows, "Menu\nrepeated", "shared id\nMenu")
 
 
-@pytest.mark.parametrize(("keep_first", "broadcast_bytes"), [(False, joins.BROADCAST_BYTES), (True, 0)])
+@pytest.mark.parametrize(
+    ("keep_first", "broadcast_bytes"), [(False, joins.BROADCAST_BYTES), (True, 0)]
+)
 def test_exactly_the_widespread_lines_go(documents_of, monkeypatch, keep_first, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows = made_up_rows()
@@ -58,7 +62,7 @@ def test_exactly_the_widespread_lines_go(documents_of, monkeypatch, keep_first,
 
 def test_a_coarse_sketch_still_decides_exactly_at_the_threshold(documents_of):
     spreads = [1, 30, *range(190, 210), 900]
-    texts = ["\n".join(f"line {spread}" for spread in spreads if site < spread) for site in range(900)]
+    texts = ["\n".join(f"line {n}" for n in spreads if site < n) for site in range(900)]
     rows = [corpus.document(site, text, source=f"site{site}") for site, text in enumerate(texts)]
     occurrences = boilerplate.line_occurrences(documents_of(rows))
     found = rows_of(boilerplate.widespread_lines(occurrences, min_sites=200, sketch_bits=6))

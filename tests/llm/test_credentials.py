@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows, rows_of
 # Every key, password and host in this file is made up for the tests.
 ACCESS = "AKIA" + "MADEUP00" * 2
 OPAQUE = "madeUp0Key/" * 3 + "madeUp0"
+PRIVATE_KEY = f"-----BEGIN PRIVATE KEY-----\n{'madeup' * 9}\nxx==\n-----END PRIVATE KEY-----"
 FRAGMENTS = [
     *"password TOKEN Api_Key apikey secret = : \" ' x abc12 AKIA 0F é 🙂 ſecret \n ,".split(" "),
     *[" "] * 4,
@@ -20,7 +21,11 @@ FRAGMENTS = [
     ACCESS,
 ]
 BASE = {
-    "assign": (r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
+    "assign": (
+        r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)",
+        2,
+        6,
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
@@ -65,7 +70,7 @@ def test_weak_parts_are_reported_only_beside_their_complement(documents_of):
         "see https://docs.example/page": [],
         "ghp_" + "madeup" * 6: ["service_token"],
         "eyJmadeupmadeup.eyJmadeupmadeup." + "madeup" * 3: ["web_token"],
-        f"-----BEGIN PRIVATE KEY-----\n{'madeup' * 9}\nxx==\n-----END PRIVATE KEY-----": ["private_key"],
+        PRIVATE_KEY: ["private_key"],
     }
     found = rows_of(credentials.find_credentials(documents_of(corpus.numbered(cases))))
     assert {row["text"]: [part["kind"] for part in row["credentials"]] for row in found} == cases
@@ -82,16 +87,18 @@ def test_the_interval_join_finds_the_partners_that_all_pairs_would(documents_of)
         text, expected = row["text"], []
         parts = [(m.start(), m.end(), roles[m[0][0]]) for m in re.finditer("i+|s+|e+", text)]
         for start, end, role in parts:
-            gaps = [(text[min(end, stop) : max(start, first)], other) for first, stop, other in parts]
+            gaps = [(text[min(end, high) : max(start, low)], other) for low, high, other in parts]
             near = {other for gap, other in gaps if len(gap) <= 10 and "\n" not in gap}
             expected.append((start, end, sorted(near - {role})))
-        assert [(part["start"], part["end"], part["partners"]) for part in row["credentials"]] == expected
+        found = [(part["start"], part["end"], part["partners"]) for part in row["credentials"]]
+        assert found == expected
 
 
 def test_odd_rows_and_a_crowded_scope(documents_of):
     counts = {"user=anna pwd=madeup " * 10_000: 20_000, "f" * 300_000: 1, ACCESS: 1}
     rows = corpus.with_odd_ids(corpus.numbered([*corpus.odd_texts(), *counts]), ACCESS, OPAQUE)
-    found = rows_of(credentials.find_credentials(documents_of(rows, "credentials", "redacted_text")))
+    documents = documents_of(rows, "credentials", "redacted_text")
+    found = rows_of(credentials.find_credentials(documents))
     corpus.assert_rows_pass_through(found, rows)
     for row in found:
         assert len(row["credentials"]) == counts.get(row["text"], 0)

@@ -77,7 +77,8 @@ def test_known_languages_are_kept_and_unknown_ones_rejected(documents_of, learne
 def test_odd_rows(documents_of, learned):
     texts = [*corpus.odd_texts(), "404 - 🙂", "́"]
     rows = corpus.with_odd_ids(corpus.numbered(texts), "TAKO!! MIRA!!", "рако")
-    found = rows_of(identify_languages(documents_of(rows, "lang_pred", "score", "rejected"), learned))
+    documents = documents_of(rows, "lang_pred", "score", "rejected")
+    found = rows_of(identify_languages(documents, learned))
     corpus.assert_rows_pass_through(found, rows)
     results = {row["text"]: (row["lang_pred"], row["rejected"]) for row in found}
     assert all(0 <= row["score"] <= 1 for row in found)
@@ -89,7 +90,7 @@ def test_odd_rows(documents_of, learned):
 def test_nothing_or_little_to_learn_from(documents_of, learned):
     nothing, one = documents_of([]), documents_of(labelled_rows(3, 1))
     assert rows_of(identify_languages(nothing, learned)) == []
-    assert identify_languages(one, learn_languages(nothing)).first().lang_pred == "und"
+    assert identify_languages(one, learn_languages(nothing)).first()[-3:] == ("und", 0.0, False)
     tied = [corpus.document(0, "tako mira", lang) for lang in ("zz", "mm")]
     assert identify_languages(one, learn_languages(documents_of(tied))).first().lang_pred == "mm"
 
@@ -98,7 +99,7 @@ def test_models_stay_within_their_size(documents_of):
     documents = documents_of(labelled_rows(4, 200))
     small = learn_languages(documents, max_grams=900)
     assert sum(len(model[-1].shares.hashes) for model in small.models) <= 900
-    assert all(row["lang"] == row["lang_pred"] for row in rows_of(identify_languages(documents, small)))
+    assert identify_languages(documents, small).where("lang != lang_pred").isEmpty()
 
 
 def test_held_out_labels_have_no_influence(spark, folder_of):
@@ -117,6 +118,8 @@ def test_held_out_labels_have_no_influence(spark, folder_of):
 
 def test_accuracy_on_the_supplied_documents(spark, supplied_tables):
     folder = supplied_tables / "sf0.01"
-    labels = {row["doc_id"]: row["lang"] for row in pq.read_table(folder / "documents.parquet").to_pylist()}
+    rows = pq.read_table(folder / "documents.parquet").to_pylist()
+    labels = {row["doc_id"]: row["lang"] for row in rows}
     found = rows_of(queries.language_id(spark, str(folder)).where("held_out"))
-    assert np.mean([row["lang_pred"] == labels[row["doc_id"]] and not row["rejected"] for row in found]) >= 0.98
+    right = [row["lang_pred"] == labels[row["doc_id"]] and not row["rejected"] for row in found]
+    assert np.mean(right) >= 0.98

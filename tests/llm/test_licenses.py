@@ -11,7 +11,11 @@ from tests.llm import corpus
 from tests.llm.test_near_duplicates import ASCII_LOWER
 from tests.support.compare import assert_same_rows, rows_of
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 TEMPLATE_SCHEMA = "template string, label string, text string, min_similarity double"
 
 
@@ -27,14 +31,16 @@ def base_report(row: dict) -> tuple:
         for start in range(len(words))
         if words[start : start + len(phrase.split())] == phrase.split()
     ]
-    starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
+    starts = [start for start, _ in places]
+    labels = ",".join(sorted({label for _, label in places}))
     extremes = min(starts, default=None), max(starts, default=None)
     return row["doc_id"], len(words), len(places), *extremes, labels, labels, float(bool(places))
 
 
 def test_phrases_are_found_exactly_where_they_stand(spark, folder_of):
     rng = random.Random(11)
-    pieces = ["under the", "the MIT", "mit License", "Apache license", "version 2", "CC_BY", "nc", "ncé", "İ"]
+    pieces = ["under the", "the MIT", "mit License", "Apache license", "version 2"]
+    pieces += ["CC_BY", "nc", "ncé", "İ"]
     pieces += ["cc by nc", "under the mit", "the mit license", "license version 2.0", "x"]
     texts = [rng.choice(" \n-").join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(150)]
     rows = corpus.numbered([*texts, "cc by nc " * 5000, "cc by nc", *corpus.odd_texts()])
@@ -63,7 +69,8 @@ def test_notices_survive_edits_but_not_shuffling(documents_of):
 
 def test_own_templates_and_odd_rows(spark, documents_of):
     own = [("house", "ours", "For our eyes only", 1.0)] * 2 + [("blank", "none", None, 1.0)]
-    rows = corpus.with_odd_ids(corpus.numbered(corpus.odd_texts()), "- for OUR eyes, only", "for our eyes")
+    odd = corpus.numbered(corpus.odd_texts())
+    rows = corpus.with_odd_ids(odd, "- for OUR eyes, only", "for our eyes")
     templates = spark.createDataFrame(own, TEMPLATE_SCHEMA)
     found = rows_of(licenses.find_licenses(documents_of(rows, "licenses", "template"), templates))
     corpus.assert_rows_pass_through(found, rows)

@@ -27,7 +27,7 @@ def shingles(text: str | None) -> set[tuple]:
 def components(rows: list[dict], percent: int) -> list[tuple]:
     sets = [shingles(row["text"]) for row in rows]
     groups = [{number} for number in range(len(rows))]
-    linkable = [number for number, row in enumerate(rows) if row["doc_id"] is not None and sets[number]]
+    linkable = [at for at, row in enumerate(rows) if row["doc_id"] is not None and sets[at]]
     for one, other in itertools.combinations(linkable, 2):
         shared = len(sets[one] & sets[other])
         if 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
@@ -46,7 +46,7 @@ def edited(rng: random.Random, words: list[str], edits: int) -> str:
 
 
 def made_up_rows() -> list[dict]:
-    """A large group around the threshold, a long chain, pairs right at the threshold, and copies."""
+    """A large group around the threshold, a long chain, pairs right at it, and copies."""
     rng = random.Random(4)
     original, long = corpus.words(rng, 150), corpus.words(rng, 400)
     group = [edited(rng, original, rng.randrange(6)) for _ in range(150)]
@@ -54,7 +54,8 @@ def made_up_rows() -> list[dict]:
     exact = [f"w{number}" for number in range(24)]
     borderline = [" ".join(exact), " ".join(exact[:21]), " ".join(exact[4:])]
     short = ["Two words", "two\tWORDS ", "two", "É", "é", "a b c d", "a b c d e", "na " * 9]
-    texts = [*group, *[" ".join(original)] * 60, *chain, *borderline, *short, *corpus.odd_texts() * 2]
+    texts = [*group, *[" ".join(original)] * 60, *chain, *borderline, *short]
+    texts += corpus.odd_texts() * 2
     texts += [texts[-3] + " more", *(corpus.prose(rng, 50) for _ in range(20))]
     rng.shuffle(texts)
     return corpus.with_odd_ids(corpus.numbered(texts, -5), corpus.prose(rng, 30), group[0])
@@ -72,7 +73,9 @@ def test_components_are_those_of_all_pairs(
     rows = made_up_rows()
     documents = documents_of(rows, "kept", "component_id", "n_shingles", "node", "digest")
     found = rows_of(
-        near_duplicates.find_near_duplicates(documents, percent / 100, block_shingles=block_shingles)
+        near_duplicates.find_near_duplicates(
+            documents, percent / 100, block_shingles=block_shingles
+        )
     )
     corpus.assert_rows_pass_through(found, rows)
     names = ("doc_id", "n_shingles", "component_id", "kept")
@@ -99,7 +102,9 @@ def test_a_crowded_bucket_is_tiled_and_only_pairs_in_doubt_must_meet(spark):
     met = Counter(
         pair
         for rows in tiles.values()
-        for pair in {frozenset((a.node, b.node)) for a in rows for b in rows if a.is_left and b.is_right}
+        for pair in {
+            frozenset((a.node, b.node)) for a in rows for b in rows if a.is_left and b.is_right
+        }
         if len(pair) == 2
     )
     assert max(map(len, tiles.values())) < 4 * 16
@@ -114,7 +119,8 @@ def test_packed_signatures_estimate_similarity_without_bias(bits):
         texts = [" ".join(words), edited(rng, words, edits)]
         signatures = dense_rows(scheme.sketch(pa.array(texts))["signature"])
         one, other = map(shingles, texts)
-        errors.append(scheme.estimate(signatures[:1], signatures[1:]) - len(one & other) / len(one | other))
+        similarity = len(one & other) / len(one | other)
+        errors.append(scheme.estimate(signatures[:1], signatures[1:]) - similarity)
     assert signatures[0].nbytes == 256 * bits // 8
     assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.065
 

@@ -51,7 +51,8 @@ def assert_gapless(found: list[dict], capacity: int) -> int:
 def test_the_plan_holds_every_piece_in_the_fewest_sequences(spark, folder_of):
     rows = made_up_rows()
     found = rows_of(queries.sequence_packing(spark, folder_of(documents=rows)))
-    expected = [(*place, zlib.crc32(ids)) for *place, ids in pieces_of(rows, tokenizer_file(), 2048)]
+    pieces = pieces_of(rows, tokenizer_file(), 2048)
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in pieces]
     assert_same_rows([list(row.values())[:5] for row in found], expected)
     assert assert_gapless(found, 2048) == -(-sum(row["length"] for row in found) // 2048)
 
@@ -70,7 +71,8 @@ def test_sequences_from_many_shards_give_back_every_document(documents_of):
             row["doc_ids"], np.split(np.frombuffer(row["ids"], "<u4"), np.cumsum(row["lengths"]))
         )
     ]
-    assert Counter(recovered) == Counter((piece[0], piece[-1]) for piece in pieces_of(rows, file, 256))
+    expected = [(doc_id, ids) for doc_id, *_, ids in pieces_of(rows, file, 256)]
+    assert Counter(recovered) == Counter(expected)
 
 
 def test_an_empty_table_stays_empty(documents_of):
@@ -81,7 +83,8 @@ def test_unusable_lengths_and_tokenizers_are_refused(spark, documents_of):
     with pytest.raises(ValueError, match="3 pieces"):
         packing.pack_pieces(spark.sql("SELECT explode(array(0, 5, 11, NULL)) AS length"), 10)
     with pytest.raises(ValueError, match="white space"):
-        tokens.tokenize_into_pieces(documents_of([]), tokenizer_file("byte_bpe_50k.json"), 9, 0, True)
+        file = tokenizer_file("byte_bpe_50k.json")
+        tokens.tokenize_into_pieces(documents_of([]), file, 9, end_id=0, by_word=True)
 
 
 @pytest.mark.parametrize(("slots", "cache_bytes"), [(7, 1 << 20), (1 << 12, 6000)])
@@ -132,4 +135,5 @@ def test_the_search_improves_on_best_fit_and_never_falls_behind_it():
 def test_only_undominated_fillings_are_branched_on():
     counts = np.bincount([7, 5, 4, 3, 1], minlength=21)
     options = bin_completion.fillings(counts, 10, max_waste=10)
-    assert [own for own in options if not bin_completion.is_dominated(own, counts, 10)] == [(7, 3), (5, 4, 1)]
+    undominated = [own for own in options if not bin_completion.is_dominated(own, counts, 10)]
+    assert undominated == [(7, 3), (5, 4, 1)]

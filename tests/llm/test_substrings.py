@@ -18,7 +18,7 @@ NONE_CROWDED = np.zeros(0, np.uint64)
 
 
 def removed_places(rows: list[dict], window: int) -> list[set[int]]:
-    texts = [corpus.WORD.findall(row["text"] or "") if row["doc_id"] is not None else [] for row in rows]
+    texts = [corpus.WORD.findall(row["text"] or "") * (row["doc_id"] is not None) for row in rows]
     windows = [list(zip(*(words[shift:] for shift in range(window)))) for words in texts]
     first = {}
     for row, own in zip(rows, windows):
@@ -57,7 +57,9 @@ def batch_of(texts: list[str]) -> pa.RecordBatch:
     [(13, substrings.BUCKET_TEXT_BYTES, substrings._BUFFER_BYTES), (4, 4000, 1)],
     ids=["default sizes", "many buckets and crowded minimisers"],
 )
-def test_exactly_the_repeated_words_go(documents_of, monkeypatch, window, bucket_bytes, buffer_bytes):
+def test_exactly_the_repeated_words_go(
+    documents_of, monkeypatch, window, bucket_bytes, buffer_bytes
+):
     monkeypatch.setattr(substrings, "_BUFFER_BYTES", buffer_bytes)
     rows = made_up_rows()
     documents = documents_of(rows, "removed_spans")
@@ -85,7 +87,8 @@ def test_exactly_the_repeated_words_go(documents_of, monkeypatch, window, bucket
 def test_what_stays_keeps_its_layout(documents_of):
     rows = corpus.numbered([" b  c d\n", "Title\n\nintro b c\td\n  indented end", None])
     found = substrings.remove_repeated_passages(documents_of(rows), window=3).orderBy("doc_id")
-    assert [row["text"] for row in rows_of(found)] == [" b  c d\n", "Title\n\nintro\n  indented end", None]
+    expected = [" b  c d\n", "Title\n\nintro\n  indented end", None]
+    assert [row["text"] for row in rows_of(found)] == expected
 
 
 def test_an_empty_table_stays_empty(documents_of):
@@ -126,5 +129,6 @@ def test_words_are_split_like_the_pattern_and_hashed_whole(texts):
     expected = [corpus.WORD.findall(text) for text in texts]
     flat, words = sum(expected, []), Words(pa.array(texts))
     assert words.counts.tolist() == list(map(len, expected))
-    assert words.phrases(np.arange(len(flat)), 1).to_pylist() == [f"{word} ".encode() for word in flat]
+    spelled = words.phrases(np.arange(len(flat)), 1).to_pylist()
+    assert spelled == [f"{word} ".encode() for word in flat]
     assert len(set(zip(flat, words.hashes()))) == len(set(flat)) == len(set(words.hashes()))

@@ -13,8 +13,9 @@ from tests.support.compare import assert_same_rows, rows_of
 
 def embeddings(vectors, ids=None) -> pa.Table:
     ids = pa.array(range(len(vectors)) if ids is None else ids, pa.int64())
-    clashing = {name: pa.repeat("mine", len(ids)) for name in ("bucket", "buckets", "score", "rank")}
-    return pa.table({"vec_id": ids, "embedding": pa.array(list(vectors), pa.list_(pa.float32())), **clashing})
+    clashing = dict.fromkeys(["bucket", "buckets", "score", "rank"], pa.repeat("mine", len(ids)))
+    vectors = pa.array(list(vectors), pa.list_(pa.float32()))
+    return pa.table({"vec_id": ids, "embedding": vectors, **clashing})
 
 
 def exact_lists(vectors: np.ndarray, asking) -> list[tuple]:
@@ -64,10 +65,12 @@ def test_a_query_whose_buckets_are_nearly_empty_meets_all_rows(spark):
 
 def test_odd_rows(spark, folder_of):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0]]
-    vectors = [[1.0, 0.0], [1.0, 0.0], [4.0, 4.0], [1.0, 2.0], [1.0, 9.0], [4.0], [1.0, 0.0], *unusable]
+    vectors = [[1, 0], [1, 0], [4, 4], [1, 2], [1, 9], [4], [1, 0], *unusable]
     ids = [0, 0, 1, 2, 2, 3, None, *range(100, 700, 100)]
     found = queries.nearest_neighbours(spark, folder_of(embeddings=embeddings(vectors, ids)))
-    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert found.schema.simpleString() == (
+        "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    )
     assert_same_rows(rows_of(found), [(0, 1, 2, 2.0), (0, 2, 3, 3.0), (0, 3, 1, 5.0)])
 
 
