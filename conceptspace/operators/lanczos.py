@@ -31,16 +31,17 @@ class Effort(NamedTuple):
 
     ``block_share`` is the width of a block relative to the number of vectors wanted, and ``depth``
     the number of blocks added between restarts. Wider blocks take fewer but heavier passes. A Gram
-    matrix of up to ``single_pass_size`` rows is computed whole instead.
+    matrix of up to ``single_pass_size`` rows is computed whole instead, which is only the same
+    thing if the tolerance is tight.
     """
 
     tolerance: float
     block_share: float
     depth: int
-    single_pass_size: int = 1024
+    single_pass_size: int = 0
 
 
-EXACT = Effort(tolerance=1e-8, block_share=0.2, depth=8)
+EXACT = Effort(tolerance=1e-8, block_share=0.2, depth=8, single_pass_size=1024)
 APPROXIMATE = Effort(tolerance=0.1, block_share=0.75, depth=4)
 
 
@@ -50,20 +51,21 @@ def leading_singular_pairs(
     """Up to ``count`` singular values, falling, and their vectors as columns.
 
     ``multiply`` applies the ``size`` by ``size`` Gram matrix to the columns of a block. Values
-    that are negligible beside the largest are left out.
+    that are negligible beside the largest are left out. A matrix with no room for two narrow
+    blocks beside the vectors that a restart keeps is computed whole at any effort.
     """
     rng = np.random.default_rng(0)
-    width = max(_MIN_BLOCK, math.ceil(count * effort.block_share))
-    while True:
-        if size <= max(effort.single_pass_size, _capacity(count, width, effort) + width):
-            values, vectors = _falling_eigenpairs(multiply(np.eye(size)), count)
-            break
+    widest = (size - _kept_at_restart(count)) // 2 if size > effort.single_pass_size else 0
+    width = max(_MIN_BLOCK, min(math.ceil(count * effort.block_share), widest))
+    while width <= widest:
         # Starting from a product keeps equal columns of the matrix equal in every vector.
         start = multiply(rng.standard_normal((size, width))).T
         values, vectors = _iterate(multiply, start, count, effort, rng)
         if not _may_hide_repeats(values, width):
             break
         width *= 2
+    else:
+        values, vectors = _falling_eigenpairs(multiply(np.eye(size)), count)
     kept = values > NEGLIGIBLE**2 * values[0]
     return np.sqrt(values[kept]), np.ascontiguousarray(vectors[:, kept])
 
@@ -72,10 +74,6 @@ def _kept_at_restart(count: int) -> int:
     return count + max(count // 2, _MIN_BLOCK)
 
 
-def _capacity(count: int, width: int, effort: Effort) -> int:
-    return _kept_at_restart(count) + effort.depth * width
-
-
 def _falling_eigenpairs(lower_triangle: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     values, vectors = np.linalg.eigh(lower_triangle)
     return values[::-1][:count], np.ascontiguousarray(vectors[:, ::-1][:, :count])
@@ -108,7 +106,8 @@ def _iterate(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Grow a basis, held as rows, from ``block`` until it contains the leading eigenvectors."""
     width, size = block.shape
-    capacity, kept = _capacity(count, width, effort), _kept_at_restart(count)
+    kept = _kept_at_restart(count)
+    capacity = min(kept + effort.depth * width, size - width)
     if capacity * size * block.itemsize > BASIS_BYTES:
         raise ValueError(f"{count} concepts over {size} terms need too much memory; ask for fewer")
     basis, projected = np.empty((capacity, size)), np.zeros((capacity, capacity))

@@ -4,6 +4,9 @@ The matrix stays on the executors as sparse lines. The iteration runs over its s
 length never exceeds the vocabulary size: over the terms, with documents as lines, or, while there
 are fewer documents than terms, over the documents, with terms as lines. So the blocks that are
 broadcast and collected are bounded by the settings, whatever the size of the corpus.
+
+On either side and at any effort, ``U`` and ``V`` are orthonormal and ``A·V = U·S``. Both factors
+are stored once, at the end of the fit.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -19,8 +22,10 @@ from pyspark.sql.types import StructType
 from conceptspace.defaults import CONCEPTS
 from conceptspace.functions.blocks import SparseRows, in_pieces, with_embeddings
 from conceptspace.functions.ranking import SCORE_SCALE, score_level
+from conceptspace.operators.gram import gram_operator
 from conceptspace.operators.identity import index_documents
-from conceptspace.operators.lanczos import EXACT, Effort, Multiply, leading_singular_pairs
+from conceptspace.operators.joins import Lookup
+from conceptspace.operators.lanczos import EXACT, Effort, leading_singular_pairs
 from conceptspace.operators.matrix import (
     TermMatrix,
     content_key,
@@ -29,11 +34,8 @@ from conceptspace.operators.matrix import (
     to_sparse_rows,
 )
 from conceptspace.operators.partitioning import parallelism, spread
-from conceptspace.operators.summation import sum_over_batches
-from conceptspace.sources.scratch import cached, materialize
+from conceptspace.sources.scratch import materialize, release, shared
 
-# A task returns a whole block, so it should hold this many entries per block row to be worth it.
-_ENTRIES_PER_BLOCK_ROW = 16
 _EMBEDDED_AT_ONCE = 2048
 
 
@@ -58,37 +60,49 @@ def truncated_svd(matrix: TermMatrix, concepts: int = CONCEPTS, effort: Effort =
         return _factors_from_v(matrix, np.zeros(0), np.zeros((terms, 0)))
     distinct = materialize(merge_copies(matrix.rows))
     count, entries = distinct.agg(F.count("*"), F.sum(F.size("indices"))).first()
-    if count < terms:
-        return _factorize_over_documents(matrix, distinct, count, entries, concepts, effort)
-    with cached(spread(distinct).select("indices", "weights")) as rows:
-        multiply = _gram_operator(rows, terms, entries)
-        sigma, v = leading_singular_pairs(multiply, terms, concepts, effort)
-    return _factors_from_v(matrix, sigma, v * heaviest_signs(v))
+    try:
+        if count < terms:
+            return _factorize_over_documents(matrix, distinct, count, entries, concepts, effort)
+        with gram_operator(distinct, terms, entries) as multiply:
+            sigma, v = leading_singular_pairs(multiply, terms, concepts, effort)
+        return _factors_from_v(matrix, sigma, v * heaviest_signs(v))
+    finally:
+        release(distinct)
 
 
 def _factors_from_v(matrix: TermMatrix, sigma: np.ndarray, v: np.ndarray) -> Factors:
     """Documents are ``A·V`` and terms are ``V·S``; the solver has checked the size of ``V``."""
-    share = matrix.rows.sparkSession.sparkContext.broadcast
     terms = _picking(spread(_term_labels(matrix)), F.col("term_idx"), F.lit(1.0))
-    return Factors(sigma, _project(matrix.rows, share(v)), _project(terms, share(v * sigma)))
+    with shared(matrix.rows, v) as shared_v:
+        return Factors(sigma, _project(matrix.rows, shared_v), _project(terms, shared_v, sigma))
 
 
 def _factorize_over_documents(
     matrix: TermMatrix, distinct: DataFrame, count: int, entries: int, concepts: int, effort: Effort
 ) -> Factors:
-    """The ``distinct`` rows are fewer than the terms, which bounds their index and every line."""
-    share = matrix.rows.sparkSession.sparkContext.broadcast
-    index = materialize(index_documents(distinct.select("content", "copies"), count, "content"))
-    numbered = distinct.join(F.broadcast(index), "content")
-    columns = materialize(_columns(numbered, _term_labels(matrix)))
-    with cached(columns):
-        multiply = _gram_operator(columns, count, entries)
-        sigma, u = leading_singular_pairs(multiply, count, concepts, effort)
-        to_v = share(u / sigma)
-        u = u * heaviest_term_signs(columns, lambda batch: SparseRows.of(batch).times(to_v.value))
-    indexed = matrix.rows.select("*", content_key()).join(F.broadcast(index), "content")
+    """The ``distinct`` rows are fewer than the terms, which bounds their index and every line.
+
+    ``V`` is never gathered. It is held as ``Aᵀ·mixes``, so that ``A·V`` takes one more pass.
+    """
+    numbers = materialize(index_documents(distinct.select("content", "copies"), count, "content"))
+    index = Lookup(numbers, "content")
+    columns = materialize(_columns(index.join(distinct), _term_labels(matrix)))
+    with gram_operator(columns, count, entries) as multiply:
+        rough_sigma, u = leading_singular_pairs(multiply, count, concepts, effort)
+        mixes = u / rough_sigma
+        embeddings = multiply(mixes)
+
+    # Short of convergence, the columns of A·V are not yet orthogonal. This rotation makes them so.
+    _, sigma, rotation = np.linalg.svd(np.linalg.cholesky(embeddings.T @ embeddings, upper=True))
+    with shared(columns, mixes @ rotation.T) as to_v:
+        signs = heaviest_term_signs(columns, lambda batch: SparseRows.of(batch).times(to_v.value))
+        terms = _project(columns, to_v, signs * sigma)
+    indexed = index.join(matrix.rows.select("*", content_key()))
     picks = _picking(indexed, F.col("doc_idx"), 1 / F.sqrt("copies")).select(matrix.rows.columns)
-    return Factors(sigma, _project(picks, share(u * sigma)), _project(columns, share(u)))
+    with shared(picks, embeddings @ rotation.T) as rotated:
+        documents = _project(picks, rotated, signs)
+    release(numbers, columns)
+    return Factors(sigma, documents, terms)
 
 
 def _term_labels(matrix: TermMatrix) -> DataFrame:
@@ -99,48 +113,27 @@ def _columns(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """The transpose of numbered ``rows``: a sparse line for each term, empty if it weighs 0."""
     entries = to_entries(rows, "doc_idx").repartition(parallelism(rows), "term_idx")
     lines = to_sparse_rows(entries, ["term_idx"], "doc_idx", "weight")
-    return terms.join(lines, "term_idx", "left").withColumns(
+    return terms.join(lines.hint("merge"), "term_idx", "left").withColumns(
         {name: F.coalesce(name, F.array()) for name in ("indices", "weights")}
     )
 
 
-def _gram_operator(lines: DataFrame, width: int, entries: int) -> Multiply:
-    """A function that computes ``Lᵀ·(L·block)`` in one pass over the sparse ``lines`` of ``L``."""
-    context = lines.sparkSession.sparkContext
-    tasks = max(2, min(parallelism(lines), entries // (width * _ENTRIES_PER_BLOCK_ROW)))
-    lines = lines.select("indices", "weights")
-
-    def multiply(block: np.ndarray) -> np.ndarray:
-        shared = context.broadcast(block)
-
-        def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            part = SparseRows.of(batch)
-            used, transposed = part.transposed()
-            total[used] += transposed.times(part.times(shared.value))
-
-        try:
-            return sum_over_batches(lines, add_batch, block.shape, tasks)
-        finally:
-            shared.destroy()
-
-    return multiply
-
-
 def embedded_schema(lines: DataFrame) -> StructType:
     """The schema of sparse ``lines`` once ``norm`` and ``vec`` have replaced their entries."""
     added = StructType.fromDDL("norm double, vec array<double>")
     return StructType([*lines.drop("indices", "weights").schema, *added])
 
 
-def _project(lines: DataFrame, dense: Broadcast) -> DataFrame:
-    """Multiply sparse ``lines``, where they lie, with a shared matrix."""
+def _project(lines: DataFrame, dense: Broadcast, scales: np.ndarray | float = 1.0) -> DataFrame:
+    """Store the product of sparse ``lines`` with a shared matrix, its columns times ``scales``."""
     labels = lines.drop("indices", "weights").columns
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in in_pieces(batches, _EMBEDDED_AT_ONCE):
-            yield with_embeddings(piece.select(labels), SparseRows.of(piece).times(dense.value))
+            product = SparseRows.of(piece).times(dense.value)
+            yield with_embeddings(piece.select(labels), product * scales)
 
-    return lines.mapInArrow(multiply, embedded_schema(lines))
+    return materialize(lines.mapInArrow(multiply, embedded_schema(lines)))
 
 
 def _heaviest_rows(v: np.ndarray) -> np.ndarray:

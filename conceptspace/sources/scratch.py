@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from conceptspace.sources.filesystem import TemporaryFolder
@@ -108,3 +108,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.persist()
     finally:
         frame.unpersist()
+
+
+@contextmanager
+def shared(frame: DataFrame, value: object) -> Iterator[Broadcast]:
+    """Broadcast a ``value`` of bounded size in the session of ``frame``, until a block ends."""
+    broadcast = frame.sparkSession.sparkContext.broadcast(value)
+    try:
+        yield broadcast
+    finally:
+        broadcast.destroy()
