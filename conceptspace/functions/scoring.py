@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from conceptspace.functions.blocks import SparseRows, dense_rows
+from conceptspace.functions.blocks import dense_rows
 from conceptspace.functions.ranking import SCORE_SCALE
 
 
@@ -36,28 +36,6 @@ def dense_scorer(candidates: pa.Table) -> Callable[[pa.Table], Scores]:
     return score
 
 
-def sparse_scorer(candidates: pa.Table) -> Callable[[pa.Table], Scores]:
-    """Inner products of sparse rows that share an index, through an inverted index of the block."""
-    used, postings = SparseRows.of(candidates).transposed()
-    offsets = np.append(postings.starts(), len(postings.indices))
-    holders = pa.LargeListArray.from_arrays(offsets, postings.indices)
-    weights = pa.LargeListArray.from_arrays(offsets, postings.weights)
-
-    def score(queries: pa.Table) -> Scores:
-        asked = SparseRows.of(queries)
-        known = np.isin(asked.indices, used)
-        slots, factors = np.searchsorted(used, asked.indices[known]), asked.weights[known]
-        cuts = np.searchsorted(asked.owners()[known], np.arange(1, queries.num_rows))
-        sums = np.empty((queries.num_rows, candidates.num_rows))
-        for row, slot, factor in zip(sums, np.split(slots, cuts), np.split(factors, cuts)):
-            products = np.repeat(factor, postings.lengths[slot]) * weights.take(slot).values
-            row[:] = np.bincount(holders.take(slot).values, products, len(row))
-        sums[sums == 0] = -np.inf
-        return Scores(sums, 0.0, lambda kept: sums[:, kept])
-
-    return score
-
-
 def nth_best(scores: np.ndarray, n: int) -> np.ndarray:
     """Each row's ``n``-th highest score as a column, and never less than a finite number."""
     place = max(scores.shape[1] - n, 0)
@@ -75,3 +53,10 @@ def best_per_row(scores: np.ndarray, n: int) -> np.ndarray:
     room = n - np.count_nonzero(above, axis=1, keepdims=True)
     chosen[crowded] = above | (tied & (np.cumsum(tied, axis=1) <= room))
     return chosen
+
+
+def best_per_owner(owners: np.ndarray, scores: np.ndarray, ties: np.ndarray, n: int) -> np.ndarray:
+    """Where each owner's ``n`` highest scores are, best first, and then lowest in ``ties``."""
+    order = np.lexsort((ties, -np.rint(scores * SCORE_SCALE), owners))
+    in_order = owners[order]
+    return order[np.arange(len(order)) - np.searchsorted(in_order, in_order) < n]

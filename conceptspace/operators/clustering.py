@@ -22,11 +22,11 @@ from conceptspace.sources.scratch import cached
 
 # The centres are broadcast, so their number is limited: 32 MB at 500 concepts.
 MAX_CENTRES = 8192
+MAX_PASSES = 300
 PIECE_ROWS = 1024
 
 _MIN_SEED_SAMPLE = 2048
 _SAME_DIRECTION = 1e-12
-_MAX_PASSES = 300
 _ROUGH_PASSES = 4
 _ROUGH_VECTORS_PER_CENTRE = 64
 
@@ -40,6 +40,7 @@ class Centres(NamedTuple):
 
     boundaries: np.ndarray
     means: np.ndarray
+    is_settled: bool = False
 
 
 class Clustering(NamedTuple):
@@ -95,19 +96,19 @@ def _lloyd_pass(
     return total[:, :-2], total[:, -2], total[:, -1].sum()
 
 
-def fit_centres(vectors: DataFrame, count: int, max_passes: int = _MAX_PASSES) -> Centres:
+def fit_centres(vectors: DataFrame, count: int, max_passes: int) -> Centres:
     """``count`` centres for ``(key, vec)``, or one per distinct vector if there are fewer."""
     if not 1 <= count <= MAX_CENTRES:
         raise ValueError(f"the number of clusters must be from 1 to {MAX_CENTRES}, not {count}")
     rng = np.random.default_rng(0)
     with cached(vectors):
         sample = _seed_sample(vectors, max(_MIN_SEED_SAMPLE, 2 * count))
-        fitted = Centres(sample[:0], sample[:0])
+        fitted = Centres(sample[:0], sample[:0], is_settled=len(sample) == 0)
         before = centres = _top_up(sample[:0], sample, count, rng)
         for _ in range(max_passes if len(sample) else 0):
             sums, sizes, misplaced = _lloyd_pass(vectors, before, centres)
             if before is not centres and misplaced <= _MISPLACED_SHARE * sizes.sum():
-                break
+                return fitted._replace(is_settled=True)
             if sizes.all():
                 fitted = Centres(centres, sums / sizes[:, None])
                 before, centres = centres, unit_rows(sums)[1]
@@ -122,23 +123,28 @@ def hashed_sample(rows: DataFrame, size: int, count: int) -> DataFrame:
     return rows.where(F.pmod(draw, F.lit(max(count, 1))) < size)
 
 
-def rough_centres(vectors: DataFrame, fineness: int = 1) -> np.ndarray:
+def rough_centres(vectors: DataFrame, wanted: int | None = None) -> np.ndarray:
     """Unit centres to steer a search, learned in a few passes over a sample of ``vectors``.
 
-    They number half the square root of the number of vectors, times ``fineness``.
+    By default they number half the square root of the number of vectors.
     """
     count = vectors.count()
-    wanted = min(1 + fineness * math.isqrt(count) // 2, MAX_CENTRES)
+    wanted = wanted or min(1 + math.isqrt(count) // 2, MAX_CENTRES)
     sample = hashed_sample(vectors, wanted * _ROUGH_VECTORS_PER_CENTRE, count)
     fitted = fit_centres(sample.select(vectors.columns[0], "vec"), wanted, _ROUGH_PASSES)
     return unit_rows(fitted.means)[1]
 
 
-def cluster(vectors: DataFrame, count: int) -> Clustering:
-    """Split ``(key, vec)`` into ``count`` clusters. ``weight`` is the cosine with the centre."""
+def cluster(vectors: DataFrame, count: int, max_passes: int = MAX_PASSES) -> Clustering:
+    """Split ``(key, vec)`` into ``count`` clusters. ``weight`` is the cosine with the centre.
+
+    Raises ``ArithmeticError`` if the clusters have not settled after ``max_passes``.
+    """
     spark, key = vectors.sparkSession, vectors.schema[0]
     schema = StructType([key]).add("cluster_id", "integer").add("weight", "double")
-    fitted = fit_centres(vectors, count)
+    fitted = fit_centres(vectors, count, max_passes)
+    if not fitted.is_settled:
+        raise ArithmeticError(f"the clusters did not settle in {max_passes} passes")
     shared = spark.sparkContext.broadcast((fitted.boundaries, unit_rows(fitted.means)[1]))
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

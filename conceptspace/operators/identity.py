@@ -29,9 +29,30 @@ def index_documents(documents: DataFrame, count: int, key: str = "record_id") ->
     return numbered.select(*documents.columns, (F.col("offset") + place).alias("doc_idx"))
 
 
-def resolve_documents(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``record_id`` and ``id`` to rows that have a ``doc_idx``; unknown numbers are dropped."""
-    return Lookup(index.select("doc_idx", "record_id", "id"), "doc_idx").join(rows)
+def resolve_documents(rows: DataFrame, index: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``record_id`` and ``id`` to rows that have a ``doc_idx``.
+
+    Unknown numbers are dropped, or get nulls with ``how="left"``.
+    """
+    numbered = materialize(index.select("doc_idx", "record_id", "id"))
+    return Lookup(numbered, "doc_idx").join(rows, how)
+
+
+def with_unused_keys(rows: DataFrame, documents: DataFrame, unique: str) -> DataFrame:
+    """``rows`` under integer keys that neither ``documents`` nor another row has.
+
+    A free ``record_id`` stays with the row that is first by the column ``unique``. The others get
+    keys above all that are in use.
+    """
+    place = F.row_number().over(Window.partitionBy("record_id").orderBy(unique))
+    rows, taken = materialize(rows), documents.select("record_id")
+    firsts = rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    free = firsts.join(taken, "record_id", "left_anti")
+    clashing = materialize(rows.join(free, unique, "left_anti"))
+    highest = taken.union(rows.select("record_id")).agg(F.max("record_id")).first()[0] or 0
+    numbered = index_documents(clashing, clashing.count(), unique)
+    rekeyed = numbered.withColumn("record_id", F.col("doc_idx") + highest + 1)
+    return free.unionByName(rekeyed.drop("doc_idx"))
 
 
 def id_owners(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
 import functools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +42,9 @@ def row_bytes(frame: DataFrame) -> Column:
     return sum(sizes, F.lit(_WORD_BYTES).cast("bigint"))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
+def fits_broadcast(frame: DataFrame, max_bytes: float = math.inf) -> bool:
     """Whether ``frame`` is small enough to broadcast. This runs a job to measure it."""
-    return (frame.agg(F.sum(row_bytes(frame))).first()[0] or 0) <= BROADCAST_BYTES
+    return (frame.agg(F.sum(row_bytes(frame))).first()[0] or 0) <= min(BROADCAST_BYTES, max_bytes)
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -63,14 +64,15 @@ class Lookup:
     many tasks, and their few table rows are copied to each of those tasks.
     """
 
-    def __init__(self, table: DataFrame, key: str):
+    def __init__(self, table: DataFrame, key: str, max_broadcast_bytes: float = math.inf):
         self.table = table
         self.key = key
+        self._max_broadcast_bytes = max_broadcast_bytes
 
     @functools.cached_property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        return fits_broadcast(self.table)
+        return fits_broadcast(self.table, self._max_broadcast_bytes)
 
     def join(self, rows: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
         """``rows.join(table, key, how)``, after giving the table's columns their new names.

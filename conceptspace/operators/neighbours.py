@@ -1,7 +1,7 @@
 """Exact nearest-neighbour and threshold joins by inner product.
 
-Both sides hold their key in the first column, and either a dense ``vec`` or sparse ``indices`` and
-``weights``. Their other columns, whose names must differ between the sides, reach the result.
+Both sides hold their key in the first column, and a dense ``vec``. Their other columns, whose names
+must differ between the sides, reach the result.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,16 +17,9 @@ from pyspark.sql.types import StructType
 from conceptspace.defaults import TOP_N
 from conceptspace.functions.blocks import in_pieces, membership
 from conceptspace.functions.ranking import SCORE_SCALE, best_first, top_per_group
-from conceptspace.functions.scoring import (
-    Scores,
-    best_per_row,
-    dense_scorer,
-    nth_best,
-    sparse_scorer,
-)
+from conceptspace.functions.scoring import Scores, best_per_row, dense_scorer, nth_best
 from conceptspace.operators.tiles import tile_join
 
-_VECTOR_COLUMNS = ("vec", "indices", "weights")
 _QUERIES_AT_ONCE = 128
 _SCORES_AT_ONCE = 1 << 22
 
@@ -79,8 +72,7 @@ def nearest(
     """The ``top_n`` candidates with the highest inner product for each query: ``rank, weight``.
 
     Ties go to the greater candidate key unless ``ties_to_lower`` is set. With ``within``, a query
-    meets only the candidates that have its value of that column. Sparse vectors are neighbours
-    only if they share an index.
+    meets only the candidates that have its value of that column.
     """
     top = _Selection(partial(nth_best, n=top_n), partial(best_per_row, n=top_n), ties_to_lower)
     best = _scored_pairs(queries, candidates, top, within, restriction or _ANYONE)
@@ -110,16 +102,15 @@ def _scored_pairs(
     restriction: Restriction,
 ) -> DataFrame:
     """The pairs that ``selection`` keeps in each tile, with their exact ``weight``."""
-    used_up = _VECTOR_COLUMNS + restriction.columns
+    used_up = ("vec", *restriction.columns)
     of_query = queries.drop(*used_up).schema
     of_candidate = candidates.drop(*used_up, *filter(None, [within])).schema
     schema = StructType([*of_query, *of_candidate]).add("weight", "double").toNullable()
-    scorer = dense_scorer if "vec" in queries.columns else sparse_scorer
     key_order = (candidates.columns[0], "ascending" if selection.lower_first else "descending")
 
     def kernel(asking: pa.Table, offered: pa.Table) -> Iterator[pa.RecordBatch]:
         offered = offered.sort_by([key_order])
-        score = scorer(offered)
+        score = dense_scorer(offered)
         at_once = min(_QUERIES_AT_ONCE, 1 + _SCORES_AT_ONCE // offered.num_rows)
         for piece in in_pieces([asking], at_once):
             allowed = restriction.allowed(piece, offered)

@@ -1,12 +1,10 @@
 """Approximate nearest neighbours of unit vectors: a query probes only the cells closest to it.
 
-Up to a limit, the cells lie around k-means centres that are broadcast. Beyond it the centres are a
-sample of the vectors, held as a table that grows with them, and the closest centres are found by
-this same search. Cells so stay small at any scale.
+The cells lie around k-means centres, whose number is bounded so that they can be broadcast. A
+crowded cell is split into tiles like any other group.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,47 +17,42 @@ from conceptspace.defaults import TOP_N
 from conceptspace.functions.blocks import dense_rows, in_pieces, list_column
 from conceptspace.operators.clustering import PIECE_ROWS, hashed_sample, rough_centres
 from conceptspace.operators.neighbours import nearest
-from conceptspace.sources.scratch import materialize
+from conceptspace.sources.scratch import materialize, shared, short_lived_tables
 
 TARGET_RECALL = 0.97
 
-# With more vectors than this, one in every CELL_SIZE of them becomes a centre.
-BROADCAST_CENTRES_LIMIT = 64_000_000
-CELL_SIZE = 2048
-
 _CALIBRATION_QUERIES = 400
-_MAX_PROBES = 512
-
-# Given vectors and a number n: each vector n times, with a ``cell`` and its place in ``probe``.
-Locate = Callable[[DataFrame, int], DataFrame]
 
 
 def nearly_nearest(
-    queries: DataFrame, candidates: DataFrame, top_n: int = TOP_N, recall: float = TARGET_RECALL
+    queries: DataFrame,
+    candidates: DataFrame,
+    top_n: int = TOP_N,
+    recall: float = TARGET_RECALL,
+    cells: int | None = None,
 ) -> DataFrame:
-    """Like ``nearest`` for stored vectors, but finds only about the share ``recall`` of its rows.
+    """Like ``nearest``, but finds only about the share ``recall`` of its rows.
 
-    The weights that it does return are exact.
+    As many of the ``cells`` are probed as the exact lists of a few hundred queries need, if need be
+    all of them. The weights that are returned are exact.
     """
     if queries.isEmpty() or candidates.isEmpty():
         return nearest(queries, candidates, top_n)
-    locate = _make_cells(candidates)
-    hosts = materialize(locate(candidates, 1).drop("probe"))
-    guests = locate(queries, _probes_for_recall(queries, hosts, locate, top_n, recall))
-    return nearest(guests.drop("probe"), hosts, top_n, within="cell").drop("cell")
+    centres = rough_centres(candidates, cells)
+    with short_lived_tables(queries.sparkSession) as keep, shared(queries, centres) as all_centres:
+        queries, key = materialize(queries), queries.columns[0]
+        hosts = materialize(_locate(candidates, all_centres, 1).drop("probe"))
+        sample = materialize(hashed_sample(queries, _CALIBRATION_QUERIES, queries.count()))
+        every_probe = _locate(sample, all_centres, len(centres)).select(key, "cell", "probe")
+        needed = nearest(sample, hosts, top_n).join(every_probe, [key, "cell"])
+        probes = 1 + needed.agg(F.percentile_approx("probe", recall)).first()[0]
+        guests = _locate(queries, all_centres, probes).drop("probe")
+        return keep(nearest(guests, hosts, top_n, within="cell").drop("cell"))
 
 
-def _make_cells(vectors: DataFrame) -> Locate:
-    count, key = vectors.count(), vectors.columns[0]
-    if count <= BROADCAST_CENTRES_LIMIT:
-        shared = vectors.sparkSession.sparkContext.broadcast(rough_centres(vectors))
-        return partial(_among_shared_centres, shared)
-    sample = hashed_sample(vectors, count // CELL_SIZE, count)
-    centres = materialize(sample.select(F.col(key).alias(f"central_{key}"), "vec"))
-    return partial(_among_stored_centres, centres)
+def _locate(vectors: DataFrame, centres: Broadcast, probes: int) -> DataFrame:
+    """Each vector with each of its closest cells: the ``cell``, and its place in ``probe``."""
 
-
-def _among_shared_centres(centres: Broadcast, vectors: DataFrame, probes: int) -> DataFrame:
     def rank_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in in_pieces(batches, PIECE_ROWS):
             closest_first = np.argsort(-dense_rows(piece["vec"]) @ centres.value.T, axis=1)
@@ -68,22 +61,3 @@ def _among_shared_centres(centres: Broadcast, vectors: DataFrame, probes: int) -
     schema = StructType([*vectors.schema, *StructType.fromDDL("cells array<bigint>")])
     ranked = vectors.mapInArrow(rank_cells, schema)
     return ranked.select(*vectors.columns, F.posexplode("cells").alias("probe", "cell"))
-
-
-def _among_stored_centres(centres: DataFrame, vectors: DataFrame, probes: int) -> DataFrame:
-    key = vectors.columns[0]
-    lists = nearly_nearest(vectors.select(key, "vec"), centres, probes)
-    cells = lists.select(key, F.col("rank") - 1, centres.columns[0]).toDF(key, "probe", "cell")
-    return vectors.join(materialize(cells), key)
-
-
-def _probes_for_recall(
-    queries: DataFrame, hosts: DataFrame, locate: Locate, top_n: int, recall: float
-) -> int:
-    """How many cells must be probed, going by the exact lists of a few hundred queries."""
-    key = queries.columns[0]
-    sample = materialize(hashed_sample(queries, _CALIBRATION_QUERIES, queries.count()))
-    probed = locate(sample, _MAX_PROBES).select(key, "cell", "probe")
-    needed = nearest(sample, hosts, top_n).join(probed, [key, "cell"], "left")
-    probes = F.coalesce(F.col("probe") + 1, F.lit(_MAX_PROBES))
-    return needed.agg(F.percentile_approx(probes, recall)).first()[0]

@@ -1,7 +1,6 @@
 """Related documents: for requested ids, for whole corpora, within groups and for new texts."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -12,12 +11,13 @@ from conceptspace.defaults import NEGLIGIBLE, TOP_N
 from conceptspace.functions.ranking import top_per_group
 from conceptspace.functions.vectors import fingerprint, length, scaled
 from conceptspace.model import LsaModel
-from conceptspace.operators.cells import nearest_by_cosine
-from conceptspace.operators.identity import id_owners, known_tasks
+from conceptspace.operators.identity import id_owners, known_tasks, resolve_documents
 from conceptspace.operators.joins import Lookup, keep_matching
 from conceptspace.operators.matrix import TermMatrix, unit_length_rows
 from conceptspace.operators.neighbours import earlier_only, excluding, nearest
+from conceptspace.operators.postings import nearest_sparse
 from conceptspace.operators.probing import nearly_nearest
+from conceptspace.operators.screening import nearest_among, nearest_by_cosine
 from conceptspace.sources.scratch import materialize
 
 LIST_COLUMNS = ("id", "rank", "related_record_id", "related_id", "weight")
@@ -33,44 +33,64 @@ def _lists_by_id(vectors: DataFrame, requested: DataFrame, top_n: int, search: S
     return search(queries, vectors.withColumnsRenamed(_AS_NEIGHBOUR), top_n).select(*LIST_COLUMNS)
 
 
-def _lists_for_all(vectors: DataFrame, top_n: int, search: Search) -> DataFrame:
-    """The list of each ``(record_id, vec)`` among them all; further columns stay after the key.
+def _lists_for_all(
+    vectors: DataFrame, top_n: int, within: str | None = None, exact: bool = True
+) -> DataFrame:
+    """The list of each ``(record_id, vec)`` among them all, or those that share ``within``.
 
     A group of copies asks once and offers only the ``top_n`` members that could win a tie, so its
     cost does not grow with its size.
     """
-    others = vectors.drop("record_id", "vec").columns
+    others = [within] if within else []
     marked = materialize(vectors.withColumn("copies", fingerprint(*others, "vec")))
     leaders = materialize(top_per_group(marked, ["copies"], [F.desc("record_id")], top_n))
-    lists = search(
-        leaders.where(F.col("rank") == 1).select("copies", *others, "vec"),
-        leaders.select(F.col("record_id").alias("related_record_id"), *others, "vec"),
-        top_n,
-    )
+    asking = leaders.where(F.col("rank") == 1)
+    offered = leaders.select("record_id", *others, "vec")
+    if exact:
+        lists = nearest_among(offered, "related_record_id", top_n, within)
+    else:
+        neighbours = offered.withColumnsRenamed(_AS_NEIGHBOUR)
+        lists = nearly_nearest(asking.select(offered.columns), neighbours, top_n)
+    lists = lists.join(asking.select("record_id", "copies"), "record_id").drop("record_id")
     members = Lookup(materialize(lists), "copies").join(marked.select("copies", "record_id"))
     return members.select("record_id", *others, "rank", "related_record_id", "weight")
 
 
-def related_lists(model: LsaModel, tasks: DataFrame, top_n: int = TOP_N) -> DataFrame:
+def related_lists(
+    model: LsaModel, tasks: DataFrame, top_n: int = TOP_N, exact: bool = True
+) -> DataFrame:
     """``(id, rank, related_record_id, related_id, weight)``: one list per distinct task ``id``.
 
     The weight is the cosine in concept space. A document is a candidate for its own list. Ids
-    that name no document, or one without a vector, give no rows.
+    that name no document, or one without a vector, give no rows. Unless ``exact``, a few
+    neighbours in a hundred may be missed, for far less work on a large corpus.
     """
     requested = known_tasks(tasks, model.matrix.documents)
-    return _lists_by_id(model.document_vectors.drop("norm"), requested, top_n, nearest_by_cosine)
+    search = nearest_by_cosine if exact else nearly_nearest
+    return _lists_by_id(model.document_vectors.drop("norm"), requested, top_n, search)
 
 
-def serve_tasks(model: LsaModel, tasks: DataFrame, top_n: int = TOP_N) -> DataFrame:
+def related_to_row_numbers(model: LsaModel, numbers: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """:func:`related_lists` for the documents that a ``doc_idx`` names by its matrix row."""
+    named = resolve_documents(numbers.select("doc_idx").distinct(), model.matrix.document_index)
+    vectors = model.document_vectors.drop("norm")
+    queries = materialize(named.drop("id")).join(vectors, "record_id").drop("record_id")
+    lists = nearest_by_cosine(queries, vectors.withColumnsRenamed(_AS_NEIGHBOUR), top_n)
+    return lists.select("doc_idx", *LIST_COLUMNS)
+
+
+def serve_tasks(
+    model: LsaModel, tasks: DataFrame, top_n: int = TOP_N, exact: bool = True
+) -> DataFrame:
     """Every row of ``tasks`` with the list of its ``id``, which is computed once per id."""
-    lists = Lookup(materialize(related_lists(model, tasks, top_n)), "id")
+    lists = Lookup(materialize(related_lists(model, tasks, top_n, exact)), "id")
     return lists.join(tasks).select(*tasks.drop("id").columns, *LIST_COLUMNS)
 
 
 def related_lists_by_tfidf(matrix: TermMatrix, tasks: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """:func:`related_lists` by the cosine of TF-IDF rows, among documents that share a term."""
     vectors = unit_length_rows(matrix.rows).select("record_id", "id", "indices", "weights")
-    return _lists_by_id(vectors, known_tasks(tasks, matrix.documents), top_n, nearest)
+    return _lists_by_id(vectors, known_tasks(tasks, matrix.documents), top_n, nearest_sparse)
 
 
 def most_requested(model: LsaModel, tasks: DataFrame) -> DataFrame:
@@ -98,7 +118,7 @@ def related_for_all(model: LsaModel, top_n: int = TOP_N, exact: bool = True) ->
     Unless ``exact``, a few neighbours in a hundred may be missed, for far less work.
     """
     vectors = model.document_vectors.select("record_id", "vec")
-    return _lists_for_all(vectors, top_n, nearest_by_cosine if exact else nearly_nearest)
+    return _lists_for_all(vectors, top_n, exact=exact)
 
 
 def _vectors_with(model: LsaModel, attributes: DataFrame) -> DataFrame:
@@ -109,7 +129,7 @@ def _vectors_with(model: LsaModel, attributes: DataFrame) -> DataFrame:
 def related_within(model: LsaModel, groups: DataFrame, group: str, top_n: int = TOP_N) -> DataFrame:
     """Every document's nearest documents among those with its own value of ``group``."""
     members = _vectors_with(model, groups.select("record_id", group))
-    return _lists_for_all(members, top_n, partial(nearest_by_cosine, within=group))
+    return _lists_for_all(members, top_n, within=group)
 
 
 def related_answered_earlier(
@@ -165,5 +185,5 @@ def similar_vectors(vectors: DataFrame, key: str, vector: str, top_n: int = TOP_
         F.col(key).alias("record_id"), F.col(vector).cast("array<double>").alias("vec")
     )
     units = _directions(given, 0.0).withColumn("dimension", F.size("vec"))
-    lists = _lists_for_all(units, top_n, partial(nearest, within="dimension")).drop("dimension")
+    lists = _lists_for_all(units, top_n, within="dimension").drop("dimension")
     return lists.toDF(key, "rank", f"related_{key}", "weight")

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +44,43 @@ def tile_join(
     return _shuffle_tiles(queries, candidates, kernel, schema, [within] if within else [])
 
 
+def tile_self_join(
+    rows: DataFrame, kernel: Kernel, schema: StructType, within: str | None = None
+) -> DataFrame:
+    """Let any two of the stored ``rows``, or those with one value of ``within``, meet in one tile.
+
+    The kernel gets two different blocks, whose pairs it must serve in both directions, or one
+    block twice. This takes about half the copies and products of ``tile_join``.
+    """
+    group = F.col(within) if within else F.lit(0)
+    grouped = rows.withColumn("_group", group)
+    sizes = materialize(grouped.groupBy("_group").agg(F.sum(row_bytes(rows)).alias("bytes")))
+    area, volume = sizes.agg(F.sum(F.col("bytes") ** 2), F.sum("bytes")).fillna(0).first()
+    block, tasks = _block_and_tasks(area / 4, volume, parallelism(rows))
+    grids = sizes.select("_group", F.ceil(F.col("bytes") / block).alias("_blocks"))
+
+    def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(list(batches))
+        sides = [tile.filter(pc.field("_side") == side).select(columns) for side in (-1, 0, 1)]
+        del tile
+        for left, right in (sides[0], sides[2]), (sides[1], sides[1]):
+            if left.num_rows and right.num_rows:
+                yield from kernel(left, right)
+
+    columns = rows.columns
+    own, other = F.pmod(F.xxhash64(columns[0]), "_blocks"), F.col("_other")
+    high = F.greatest(own, other)
+    tile = F.shiftright(high * (high + 1), 1) + F.least(own, other)
+    return _by_tile(
+        Lookup(grids, "_group")
+        .join(grouped)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        .select(*columns, tile.alias("_tile"), F.signum(own - other).alias("_side")),
+        [within] if within else [],
+        min(3 * tasks, _MAX_TASKS),
+    ).applyInArrow(run_tile, schema)
+
+
 def _scan_candidates(
     queries: DataFrame, candidates: DataFrame, kernel: Kernel, schema: StructType
 ) -> DataFrame:
@@ -72,8 +109,6 @@ def _shuffle_tiles(
     tiles = F.when(F.col("_is_query"), F.sequence(row_start, row_start + columns - 1)).otherwise(
         F.sequence(column, rows * columns - 1, columns)
     )
-    # The tiles of a group go to consecutive tasks, which evens the load better than hashing them.
-    task = F.pmod(F.hash(F.lit(0), *group) + F.col("_tile"), F.lit(tasks)).cast("int")
 
     def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(list(batches))
@@ -83,14 +118,21 @@ def _shuffle_tiles(
         if asking.num_rows and offered.num_rows:
             yield from kernel(asking, offered)
 
-    return (
-        gridded.withColumn("_tile", F.explode(tiles))
-        .withColumn("_task", task)
-        .drop("_hash", "_grid_rows", "_grid_columns")
-        .repartitionById(tasks, "_task")
-        .groupBy("_task", "_tile", *group)
-        .applyInArrow(run_tile, schema)
-    )
+    copied = gridded.withColumn("_tile", F.explode(tiles))
+    tiled = copied.drop("_hash", "_grid_rows", "_grid_columns")
+    return _by_tile(tiled, group, tasks).applyInArrow(run_tile, schema)
+
+
+def _by_tile(tiled: DataFrame, group: list[str], tasks: int) -> GroupedData:
+    """A group's tiles go to consecutive tasks, which evens the load better than hashing them."""
+    task = F.pmod(F.hash(F.lit(0), *group) + F.col("_tile"), F.lit(tasks)).cast("int")
+    dealt = tiled.withColumn("_task", task).repartitionById(tasks, "_task")
+    return dealt.groupBy("_task", "_tile", *group)
+
+
+def _block_and_tasks(area: float, volume: float, cores: int) -> tuple[float, int]:
+    block = min(max(math.sqrt(area / cores), _MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    return block, min(cores + math.ceil(area / block**2 + volume / MAX_BLOCK_BYTES), _MAX_TASKS)
 
 
 def _tagged(side: DataFrame, is_query: bool) -> DataFrame:
@@ -113,9 +155,7 @@ def _with_grid(both: DataFrame, group: list[str]) -> tuple[DataFrame, int]:
     )
     asking, offered = F.col("asking"), F.col("offered")
     area, volume = sizes.agg(F.sum(asking * offered), F.sum(asking + offered)).fillna(0).first()
-    cores = parallelism(both)
-    block = min(max(math.sqrt(area / cores), _MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
-    tasks = cores + math.ceil(area / block**2 + volume / MAX_BLOCK_BYTES)
+    block, tasks = _block_and_tasks(area, volume, parallelism(both))
 
     grids = sizes.select(
         *group,
@@ -127,4 +167,4 @@ def _with_grid(both: DataFrame, group: list[str]) -> tuple[DataFrame, int]:
     else:
         grid = zip(grids.columns, grids.first() or (1, 1))
         gridded = both.where(F.lit(area > 0)).withColumns({name: F.lit(n) for name, n in grid})
-    return gridded, min(tasks, _MAX_TASKS)
+    return gridded, tasks
