@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conceptspace.functions.vectors import has_direction
 from conceptspace.model import LsaModel
-from conceptspace.operators.pairs import PAIR, score_pairs
+from conceptspace.operators.pairs import score_pairs
 from conceptspace.sources.scratch import materialize
 
 # The coefficients, one row per label, are broadcast in every iteration.
@@ -60,21 +60,12 @@ def predict_labels(model: LsaModel, records: DataFrame, label: str, trains: Colu
     )
 
 
-def _one_vote_per_pair(verdicts: DataFrame) -> DataFrame:
-    """The ``share`` of each ``target`` in a pair's verdicts, so no one pair can rule the fit."""
-    pairs = verdicts.groupBy(*PAIR).agg(
-        F.first("features").alias("features"), F.avg(F.col("related").cast("double")).alias("yes")
-    )
-    shares = F.array(1 - F.col("yes"), F.col("yes"))
-    return pairs.select("features", F.posexplode(shares).alias("target", "share"))
-
-
 def predict_relevance(model: LsaModel, judgments: DataFrame, trains: Column) -> DataFrame:
     """Add to the ``judgments`` not trained on the ``probability`` that their pair is related.
 
-    A logistic regression learns it from the pair's two cosines, which do not depend on the order
-    of the pair. Pairs with an end that has no vector are left out. The probability is null if the
-    training rows do not hold both verdicts.
+    A logistic regression learns it from the pair's two cosines, which do not depend on the order of
+    the pair. Every verdict counts, also a repeated or conflicting one. Pairs with an end that has
+    no vector are left out. The probability is null if the training rows do not hold both verdicts.
     """
     scored = score_pairs(model, judgments).where(F.col("concept_cosine").isNotNull())
     marked = scored.withColumn("trains", trains & F.col("related").isNotNull())
@@ -82,7 +73,7 @@ def predict_relevance(model: LsaModel, judgments: DataFrame, trains: Column) ->
     training, others = _split(marked.withColumn("features", features))
     if training.select("related").distinct().count() < 2:
         return others.select(*judgments.columns, F.lit(None).cast("double").alias("probability"))
-    regression = LogisticRegression(labelCol="target", weightCol="share", regParam=_PAIR_PENALTY)
-    classifier = regression.fit(_one_vote_per_pair(training))
+    regression = LogisticRegression(labelCol="target", regParam=_PAIR_PENALTY)
+    classifier = regression.fit(training.withColumn("target", F.col("related").cast("double")))
     probability = vector_to_array("probability")[1].alias("probability")
     return classifier.transform(others).select(*judgments.columns, probability)

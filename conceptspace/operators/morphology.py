@@ -19,12 +19,11 @@ _LETTERS_ONLY = r"\A\p{L}++\z"
 _SIDES = ("previous", "next")
 
 FUNCTION_WORDS = 100
-_MAX_ENDINGS = 32
-_MAX_ENDING_LENGTH = 4
+MAX_ENDING_LENGTH = 4
 _MIN_STEM_LENGTH = 2
 
 # An ending is an inflection if it leaves a known word in this share of all words, and in at least
-# half of those that have it.
+# half of those that have it. So at most a hundred endings of each length qualify.
 _MIN_ENDING_SHARE = 0.01
 
 # Every neighbour class counts as seen this many extra times, so that rare ones decide little.
@@ -65,11 +64,11 @@ def _word_counts(words: DataFrame) -> DataFrame:
     )
 
 
-def _cuts(counts: DataFrame) -> DataFrame:
+def _cuts(counts: DataFrame, max_ending_length: int) -> DataFrame:
     """Every way to cut a word into ``stem`` and ``ending``, with the stem's own count, if any."""
     word, size = F.col("word"), F.col("size")
     cuts = (
-        counts.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(_MAX_ENDING_LENGTH))))
+        counts.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(max_ending_length))))
         .where(F.length(word) - size >= _MIN_STEM_LENGTH)
         .withColumns({"stem": F.left(word, F.length(word) - size), "ending": F.right(word, size)})
     )
@@ -88,8 +87,6 @@ def _inflections(cuts: DataFrame, words: int) -> DataFrame:
             (F.count_if(leaves_word & repeated) / (F.count_if(repeated) + 1)).alias("reliability"),
         )
         .where((F.col("support") >= _MIN_ENDING_SHARE * words) & (F.col("reliability") > 0.5))
-        .orderBy(F.desc("support"), "ending")
-        .limit(_MAX_ENDINGS)
         .drop("support")
     )
 
@@ -131,15 +128,21 @@ def _context_odds(words: DataFrame, side: str) -> DataFrame:
     return counts.select("ending", side, odds)
 
 
-def tag_and_lemmatize(texts: DataFrame, function_words: int = FUNCTION_WORDS) -> DataFrame:
+def tag_and_lemmatize(
+    texts: DataFrame,
+    function_words: int = FUNCTION_WORDS,
+    max_ending_length: int = MAX_ENDING_LENGTH,
+) -> DataFrame:
     """``(field, sentence, pos, token, tag, lemma)`` for every token of ``texts``.
 
     The tag is ``number``, ``symbol``, ``name``, ``function``, ``word`` or an ending like ``-ed``.
     Numbers, symbols and names are their own lemma; all others are lower-cased, without the ending.
+    Endings of up to ``max_ending_length`` letters are looked for; raise it for a language that
+    strings several together.
     """
     words = sentence_tokens(texts)
     counts = materialize(_word_counts(words))
-    cuts = materialize(_cuts(counts))
+    cuts = materialize(_cuts(counts, max_ending_length))
     inflections = materialize(_inflections(cuts, counts.count()))
     endings = [row.ending for row in inflections.collect()]
     frequent = [row.word for row in counts.orderBy(F.desc("count"), "word").take(function_words)]

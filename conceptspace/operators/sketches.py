@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from conceptspace.defaults import VOCABULARY_SIZE
+from conceptspace.operators.partitioning import parallelism
 from conceptspace.operators.vocabulary import most_frequent
 
 # 2^14 hashes per sketch: exact below that many terms, and a standard error of 0.8% above.
 _SKETCH_BITS = 14
+_MERGED_AT_ONCE = 16
+_SUMMARIES_PER_CORE = 4
 
 
 def _summarize(counts: pa.Table, capacity: int) -> pa.Table:
@@ -30,11 +33,21 @@ def _summarize(counts: pa.Table, capacity: int) -> pa.Table:
 def frequent_terms(bags: DataFrame, size: int = VOCABULARY_SIZE, error: float = 1e-6) -> DataFrame:
     """``(term, term_idx, term_count)``: a vocabulary from counts that may be a little too low.
 
-    Each task keeps a Misra-Gries summary of ``1 / error`` counters, and only the summaries are
-    shuffled. Their errors add up to less than ``error`` times all occurrences (Agarwal et al.
-    2012), a bound that Spark's ``approx_top_k`` cannot be set tightly enough to give.
+    The counts come from a summary of ``1 / error`` counters, so none is off by more than ``error``
+    times all occurrences, a bound that Spark's ``approx_top_k`` cannot be set tightly enough to
+    give.
+    """
+    summary = merged_summary(bags.select(F.inline("bag")), max(size, math.ceil(1 / error)))
+    estimates = summary.select("term", F.greatest("tf", F.lit(1)).alias("term_count"))
+    return most_frequent(estimates, size).select("term", "term_idx", "term_count")
+
+
+def merged_summary(counts: DataFrame, capacity: int) -> DataFrame:
+    """A Misra-Gries summary of ``(term, tf)``, of at most ``capacity`` rows.
+
+    Each task summarizes its own rows. The summaries are merged in a tree and pruned at every level,
+    which keeps the bound of a single summary (Agarwal et al. 2012).
     """
-    capacity = max(size, math.ceil(1 / error))
 
     def summarize_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
@@ -47,10 +60,15 @@ def frequent_terms(bags: DataFrame, size: int = VOCABULARY_SIZE, error: float =
         if held:
             yield from _summarize(pa.Table.from_batches(held), capacity).to_batches()
 
-    counts = bags.select(F.inline("bag"))
-    summaries = counts.mapInArrow(summarize_partition, counts.schema)
-    estimates = summaries.groupBy("term").agg(F.greatest(F.sum("tf"), F.lit(1)).alias("term_count"))
-    return most_frequent(estimates, size).select("term", "term_idx", "term_count")
+    # Few and long tasks see enough terms to prune, so most rare terms are never shuffled.
+    tasks = _SUMMARIES_PER_CORE * parallelism(counts)
+    summaries = counts.coalesce(tasks).mapInArrow(summarize_partition, counts.schema)
+    while tasks > 1:
+        tasks = math.ceil(tasks / _MERGED_AT_ONCE)
+        numbered = summaries.withColumn("part", F.spark_partition_id())
+        gathered = numbered.repartitionById(tasks, "part")
+        summaries = gathered.drop("part").mapInArrow(summarize_partition, counts.schema)
+    return summaries
 
 
 def distinct_term_growth(bags: DataFrame, period: str) -> DataFrame:
