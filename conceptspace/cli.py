@@ -9,11 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from conceptspace.defaults import CONCEPTS, TOP_N, VOCABULARY_SIZE
+from conceptspace.jobs.features import export_features
 from conceptspace.jobs.fit import fit_and_save_model, fit_and_save_vocabulary, read_lexicon
 from conceptspace.jobs.related import run_related_job
 from conceptspace.model import LsaModel
 from conceptspace.operators.lanczos import APPROXIMATE, EXACT
-from conceptspace.operators.related import serve_tasks
+from conceptspace.operators.matrix import build_matrix
+from conceptspace.operators.related import related_to_row_numbers, serve_tasks
+from conceptspace.sources.stop_lists import ENGLISH
 from conceptspace.sources.tables import Table, read_documents, read_tasks, write_related
 
 _TABLE_HELP = (
@@ -29,25 +32,33 @@ def table(argument: str) -> Table:
     return Table(argument, "text" if argument.endswith(".txt") else "parquet")
 
 
+def stop_list(argument: str) -> Table | str:
+    """The built-in stop list of that name, or else a table."""
+    return argument if argument == ENGLISH else table(argument)
+
+
 _OPTIONS = {
     "questions": {"type": table, "required": True, "help": "TABLE with id, title and text"},
     "question-key": {"default": "record_id", "help": "its unique column; empty if it has none"},
-    "stop-list": {"type": table, "help": "TABLE with one stop word per row, in the column value"},
+    "stop-list": {"type": stop_list, "help": f"{ENGLISH}, or a TABLE with a column value"},
     "dictionary": {"type": table, "help": "TABLE with form and lemma"},
     "vocabulary-size": {"type": int, "default": VOCABULARY_SIZE},
     "concepts": {"type": int, "default": CONCEPTS},
     "approximate": {"action": "store_true", "help": "factorize in a few passes only"},
     "tasks": {"type": table, "required": True, "help": "TABLE with the requested id"},
     "task-key": {"default": "task_id", "help": "its unique column; empty if it has none"},
+    "approximate-search": {"action": "store_true", "help": "miss a few neighbours, but work less"},
     "top-n": {"type": int, "default": TOP_N},
     "results": {"type": table, "required": True, "help": "TABLE to append to"},
     "model": {"required": True, "help": "folder of the model"},
     "vocabulary": {"required": True, "help": "new folder for the vocabulary"},
+    "features": {"required": True, "help": "new folder for the vectors and the term counter"},
+    "rows": {"type": table, "required": True, "help": "TABLE with the row numbers, in doc_idx"},
     "name": {"required": True, "help": "a function of conceptspace.plans, as module.function"},
     "tables": {"required": True, "help": "folder of the forum's tables"},
 }
 _CORPUS = ("questions", "question-key", "stop-list", "dictionary", "vocabulary-size")
-_REQUESTS = ("tasks", "task-key", "top-n", "results")
+_REQUESTS = ("tasks", "task-key", "approximate-search", "top-n", "results")
 
 
 def related(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,6 +75,7 @@ def related(spark: SparkSession, args: argparse.Namespace) -> None:
         top_n=args.top_n,
         question_key=args.question_key or None,
         task_key=args.task_key or None,
+        exact=not args.approximate_search,
     )
 
 
@@ -78,7 +90,14 @@ def fit(spark: SparkSession, args: argparse.Namespace) -> None:
 def serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the related questions of every task, from a stored model."""
     tasks = read_tasks(spark, args.tasks, key_column=args.task_key or None)
-    write_related(serve_tasks(LsaModel.load(spark, args.model), tasks, args.top_n), args.results)
+    model = LsaModel.load(spark, args.model)
+    write_related(serve_tasks(model, tasks, args.top_n, not args.approximate_search), args.results)
+
+
+def rows(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the related questions of documents that are named by their row of the matrix."""
+    model = LsaModel.load(spark, args.model)
+    args.results.append(related_to_row_numbers(model, args.rows.read(spark), args.top_n))
 
 
 def vocabulary(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,6 +107,13 @@ def vocabulary(spark: SparkSession, args: argparse.Namespace) -> None:
     fit_and_save_vocabulary(corpus, lexicon, args.vocabulary, args.vocabulary_size)
 
 
+def features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the TF-IDF matrix and a term-counting model in MLlib's own types."""
+    corpus = read_documents(spark, args.questions, key_column=args.question_key or None)
+    lexicon = read_lexicon(spark, args.stop_list, args.dictionary)
+    export_features(build_matrix(corpus, lexicon, args.vocabulary_size), args.features)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query and append its rows to a table."""
     module, _, function = args.name.partition(".")
@@ -102,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
         (related, (*_CORPUS, "concepts", *_REQUESTS)),
         (fit, (*_CORPUS, "concepts", "approximate", "model")),
         (serve, ("model", *_REQUESTS)),
+        (rows, ("model", "rows", "top-n", "results")),
         (vocabulary, (*_CORPUS, "vocabulary")),
+        (features, (*_CORPUS, "features")),
         (query, ("name", "tables", "results")),
     ):
         command = commands.add_parser(job.__name__, help=job.__doc__, epilog=_TABLE_HELP)

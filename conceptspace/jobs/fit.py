@@ -11,17 +11,25 @@ from conceptspace.operators.lanczos import EXACT, Effort
 from conceptspace.operators.terms import Lexicon, term_bags
 from conceptspace.operators.vocabulary import fit_vocabulary
 from conceptspace.sources.filesystem import child_names
+from conceptspace.sources.stop_lists import ENGLISH, english_stop_words
 from conceptspace.sources.tables import Table, read_stop_words
 
 logger = logging.getLogger(__name__)
 
 
-def read_lexicon(spark: SparkSession, stop_list: Table | None, dictionary: Table | None) -> Lexicon:
-    """The lexicon made of a stop list and a dictionary, either of which may be left out."""
-    return Lexicon(
-        read_stop_words(spark, stop_list) if stop_list else None,
-        dictionary.read(spark) if dictionary else None,
-    )
+def read_lexicon(
+    spark: SparkSession, stop_list: Table | str | None, dictionary: Table | None
+) -> Lexicon:
+    """The lexicon made of a stop list and a dictionary, either of which may be left out.
+
+    The stop list ``"english"`` is the built-in one, which applies in any case.
+    """
+    lemma_forms = dictionary.read(spark) if dictionary else None
+    if stop_list == ENGLISH:
+        return Lexicon(english_stop_words(spark), lemma_forms, stop_any_case=True)
+    if isinstance(stop_list, str):
+        raise ValueError(f"the only built-in stop list is {ENGLISH!r}, not {stop_list!r}")
+    return Lexicon(read_stop_words(spark, stop_list) if stop_list else None, lemma_forms)
 
 
 def fit_and_save_vocabulary(

@@ -47,19 +47,21 @@ class TermStatisticsStore:
         into a journal, next to the text they replace, and each journal entry is then counted
         exactly once. So repeated, late and interrupted updates all end in the same figures.
         """
+        self._count_last_entry()
         self._journal.append(self._replacements(snapshot, changes))
-        counted = set(self._counts.labels())
-        for label in self._journal.labels():
-            if label not in counted:
-                entry = self._journal.read_part(label)
-                lost = self._count(entry, "old_title", "old_text")
-                lost = lost.withColumns({name: -F.col(name) for name in _FIGURES})
-                self._counts.append(self._count(entry).unionByName(lost), label)
+        self._count_last_entry()
 
     def read(self) -> DataFrame:
         """``(term, term_count, doc_freq, idf)``, with the IDF of the corpus as it is now."""
         return with_idf(self._counts.read())
 
+    def _count_last_entry(self) -> None:
+        for label in self._journal.recent_labels()[-1:]:
+            entry = self._journal.read_part(label)
+            lost = self._count(entry, "old_title", "old_text")
+            lost = lost.withColumns({name: -F.col(name) for name in _FIGURES})
+            self._counts.append(self._count(entry).unionByName(lost), label)
+
     def _count(self, records: DataFrame, title: str = "title", text: str = "text") -> DataFrame:
         texts = records.select("record_id", F.col(title).alias("title"), F.col(text).alias("text"))
         return term_statistics(term_bags(texts, self._lexicon))

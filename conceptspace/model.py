@@ -28,12 +28,14 @@ class LsaModel:
     ``documents`` is ``(record_id, id, tfidf_norm, norm, vec)`` for every row of ``U·S``, and
     ``terms`` is ``(term_idx, term, tfidf_norm, norm, vec)`` for every row of ``V·S``. ``norm`` and
     ``vec`` are that row's length and direction; ``tfidf_norm`` is the length it had in ``A``.
+    ``rows_read`` counts the rows of the corpus, documents or not, if the model was fitted on one.
     """
 
     matrix: TermMatrix
     sigma: np.ndarray
     documents: DataFrame
     terms: DataFrame
+    rows_read: int | None = None
 
     @classmethod
     def fit(
@@ -46,7 +48,7 @@ class LsaModel:
     ) -> Self:
         """Fit a model on a corpus ``(record_id, id, title, text)``."""
         matrix = build_matrix(corpus, lexicon or Lexicon(), vocabulary_size)
-        return cls.factorize(matrix, concepts, effort)
+        return cls(matrix, *truncated_svd(matrix, concepts, effort), rows_read=corpus.count())
 
     @classmethod
     def factorize(
@@ -57,15 +59,15 @@ class LsaModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Open a stored model. Only its singular values are read right away."""
+        """Open a stored model. Only its singular values and row count are read right away."""
         if not is_complete(spark.sparkContext, f"{folder}/concepts"):
             raise FileNotFoundError(f"no complete model in {folder}")
-        rows, vocabulary, documents, terms, concepts = (
+        rows, vocabulary, documents, terms, summary, concepts = (
             spark.read.parquet(f"{folder}/{name}")
-            for name in ("matrix", "vocabulary", "documents", "terms", "concepts")
+            for name in ("matrix", "vocabulary", "documents", "terms", "summary", "concepts")
         )
         sigma = np.asarray(concepts.toArrow().sort_by("concept")["sigma"])
-        return cls(TermMatrix(rows, vocabulary), sigma, documents, terms)
+        return cls(TermMatrix(rows, vocabulary), sigma, documents, terms, summary.first().rows_read)
 
     def save(self, folder: str) -> Self:
         """Write the model to a new folder and return the stored copy.
@@ -76,6 +78,9 @@ class LsaModel:
         self.matrix.vocabulary.write.parquet(f"{folder}/vocabulary")
         self.documents.write.parquet(f"{folder}/documents")
         self.terms.write.parquet(f"{folder}/terms")
+        one_row = self.documents.sparkSession.range(0, 1, numPartitions=1)
+        rows_read = F.lit(self.rows_read).cast("bigint").alias("rows_read")
+        one_row.select(rows_read).write.parquet(f"{folder}/summary")
         self.concepts.write.parquet(f"{folder}/concepts")
         return self.load(self.documents.sparkSession, folder)
 
@@ -125,6 +130,7 @@ class LsaModel:
             self.term_vectors.select(F.lit(False))
         )
         return kinds.select(
+            F.lit(self.rows_read).cast("bigint").alias("rows_read"),
             F.lit(size.documents).cast("bigint").alias("documents"),
             F.lit(size.terms).alias("terms"),
             F.lit(len(self.sigma)).alias("concepts"),

@@ -12,13 +12,13 @@ _SPARSE_VECTOR = 0
 
 
 def as_count_vectorizer(vocabulary: DataFrame) -> CountVectorizerModel:
-    """A model, which can be saved, that turns ``terms`` into ``counts`` in vocabulary order."""
+    """A model, which can be saved, that turns ``terms`` into ``termFreqs`` in vocabulary order."""
     terms = vocabulary.select("term_idx", "term").toArrow().sort_by("term_idx")["term"]
-    return CountVectorizerModel.from_vocabulary(terms.to_pylist(), "terms", "counts")
+    return CountVectorizerModel.from_vocabulary(terms.to_pylist(), "terms", "termFreqs")
 
 
 def as_ml_vectors(matrix: TermMatrix) -> DataFrame:
-    """``(record_id, id, features)``: every TF-IDF row as a sparse MLlib vector.
+    """``(record_id, id, tfidfVec)``: every TF-IDF row as a sparse MLlib vector.
 
     Parsing JSON is the one built-in way to make such a vector without leaving the JVM.
     """
@@ -28,6 +28,6 @@ def as_ml_vectors(matrix: TermMatrix) -> DataFrame:
         "indices",
         F.col("weights").alias("values"),
     )
-    written = F.to_json(F.struct(vector.alias("features")))
-    parsed = F.from_json(written, StructType().add("features", VectorUDT()))
-    return matrix.rows.select("record_id", "id", parsed["features"].alias("features"))
+    written = F.to_json(F.struct(vector.alias("tfidfVec")))
+    parsed = F.from_json(written, StructType().add("tfidfVec", VectorUDT()))
+    return matrix.rows.select("record_id", "id", parsed["tfidfVec"].alias("tfidfVec"))

@@ -20,7 +20,8 @@ class Lexicon:
     """The language of a corpus: a stop list ``(value)`` and a dictionary ``(form, lemma)``.
 
     Either may be left out. Forms must be lower-case and unique. The other arguments say what a
-    token is, how long a term must be and how many terms make a document.
+    token is, how long a term must be and how many terms make a document. With ``stop_any_case``,
+    the stop list is compared without regard to case.
     """
 
     def __init__(
@@ -31,16 +32,18 @@ class Lexicon:
         token_pattern: str = TOKEN_PATTERN,
         min_term_length: int = MIN_TERM_LENGTH,
         min_document_terms: int = MIN_DOCUMENT_TERMS,
+        stop_any_case: bool = False,
     ):
         if min_document_terms < 1:
             raise ValueError("a document needs at least one term")
         self.token_pattern = token_pattern
         self.min_term_length = min_term_length
         self.min_document_terms = min_document_terms
+        self._compared = F.lower if stop_any_case else F.col
         self._stop_words = self._lemmas = None
         if stop_words is not None:
-            words = stop_words.select(F.col("value").alias("lemma")).distinct()
-            self._stop_words = Lookup(words.withColumn("stopped", F.lit(True)), "lemma")
+            words = stop_words.select(self._compared("value").alias("stop_word")).distinct()
+            self._stop_words = Lookup(words.withColumn("stopped", F.lit(True)), "stop_word")
         if lemma_forms is not None:
             self._lemmas = Lookup(lemma_forms.select("form", "lemma"), "form")
 
@@ -56,10 +59,11 @@ class Lexicon:
         )
 
     def mark_stop_words(self, lemmas: DataFrame) -> DataFrame:
-        """Add ``stopped``: whether ``lemma`` equals a line of the stop list, case included."""
+        """Add ``stopped``: whether ``lemma`` equals a line of the stop list."""
         if self._stop_words is None:
             return lemmas.withColumn("stopped", F.lit(False))
-        marked = self._stop_words.join(lemmas, "left")
+        compared = lemmas.withColumn("stop_word", self._compared("lemma"))
+        marked = self._stop_words.join(compared, "left").drop("stop_word")
         return marked.withColumn("stopped", F.col("stopped").isNotNull())
 
     def rejection(self) -> Column:
@@ -118,10 +122,21 @@ def extract_terms(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     A term is a lemma that is long enough, not a stop word and all letters and digits. It is
     lower-cased only after those tests.
     """
+    return remove_stop_words(texts, lexicon).drop("removed")
+
+
+def remove_stop_words(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """:func:`extract_terms`, with the number of terms that the stop list ``removed``."""
     placed = F.when(_is_term(), F.struct("pos", F.lower("lemma").alias("term")))
-    in_order = F.sort_array(F.collect_list(placed))["term"]
-    lemmas = _lemma_rows(_by_key(texts), lexicon)
-    return lemmas.groupBy(*_carried(texts)).agg(in_order.alias("terms"))
+    is_removed = (F.col("rejection") == "stopped") & is_alphanumeric(F.col("lemma"))
+    return (
+        _lemma_rows(_by_key(texts), lexicon)
+        .groupBy(*_carried(texts))
+        .agg(
+            F.sort_array(F.collect_list(placed))["term"].alias("terms"),
+            F.count_if(is_removed).cast("int").alias("removed"),
+        )
+    )
 
 
 def drop_short_documents(terms: DataFrame, min_terms: int = MIN_DOCUMENT_TERMS) -> DataFrame:

@@ -9,6 +9,7 @@ from conceptspace.model import LsaModel
 from conceptspace.operators import concepts
 from conceptspace.operators.extension import extend_model
 from conceptspace.operators.group_models import top_terms_by_group
+from conceptspace.operators.identity import with_unused_keys
 from conceptspace.operators.lanczos import APPROXIMATE
 from conceptspace.operators.matrix import vectorize
 from conceptspace.plans.forum import Forum, asked_month
@@ -23,8 +24,7 @@ def fit_lsa_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store the whole model, and describe the stored copy in one row."""
     forum = Forum(spark, folder)
     stored = fit_and_save_model(forum.corpus, forum.lexicon, forum.output("model"))
-    questions_read = F.lit(forum.corpus.count()).cast("bigint").alias("questions_read")
-    return stored.describe().select(questions_read, "*")
+    return stored.describe().withColumnRenamed("rows_read", "questions_read")
 
 
 def truncated_svd(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,11 +54,18 @@ def extend_model_with_inserts(spark: SparkSession, folder: str) -> DataFrame:
     old = forum.model.save(forum.output("model"))
     inserts = forum.table("question_changes").where(F.col("op") == "insert")
     rows = vectorize(forum.change_bags(inserts), old.matrix.vocabulary)
+    rows = with_unused_keys(rows, old.matrix.documents, unique="change_id")
     new = extend_model(old, rows).save(forum.output("model"))
     old_sigmas = old.concepts.select("concept", F.col("sigma").alias("old_sigma"))
     return new.concepts.select("concept", "sigma").join(old_sigmas, "concept", "left")
 
 
+def match_concepts_after_refit(spark: SparkSession, folder: str) -> DataFrame:
+    """The concepts of the changed corpus, each with the old concept that it most resembles."""
+    forum = Forum(spark, folder)
+    return concepts.match_concepts(forum.refitted_model, forum.model)
+
+
 def document_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every question's unit vector in concept space."""
     return Forum(spark, folder).model.document_vectors

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from conceptspace.jobs.fit import fit_and_save_vocabulary, read_lexicon
 from conceptspace.model import LsaModel
-from conceptspace.operators.changes import changed_texts
+from conceptspace.operators.changes import apply_changes, changed_texts
 from conceptspace.operators.identity import index_documents
 from conceptspace.operators.matrix import TermMatrix, build_matrix
 from conceptspace.operators.terms import Lexicon, count_filtered_tokens, term_bags
 from conceptspace.sources.scratch import materialize, scratch_path
-from conceptspace.sources.tables import Table, read_documents
+from conceptspace.sources.tables import Table, read_documents, select_documents
 
 # A stream works off a backlog in batches of this size, so that a stop costs one batch at most.
 STREAM_BATCH_BYTES = 64 << 30
@@ -99,6 +99,12 @@ class Forum:
         """The model with the default numbers of terms and concepts."""
         return LsaModel.factorize(self.matrix)
 
+    @functools.cached_property
+    def refitted_model(self) -> LsaModel:
+        """The model of the corpus after all its changes."""
+        changed = apply_changes(self.questions, self.table("question_changes"))
+        return LsaModel.fit(select_documents(changed), self.lexicon)
+
     def change_bags(self, changes: DataFrame) -> DataFrame:
         """The term counts of each insert and edit among ``changes`` that makes a document."""
         return term_bags(changed_texts(changes), self.lexicon)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from conceptspace.jobs.related import RelatedResults, TaskBacklog, precompute_lists, run_related_job
+from conceptspace.jobs.vectors import RelatedListStore
 from conceptspace.model import LsaModel
 from conceptspace.operators import cells, graph, related
-from conceptspace.operators.changes import apply_changes
 from conceptspace.operators.matrix import vectorize
 from conceptspace.plans.forum import Forum, before
 from conceptspace.sources.tables import RESULT_SCHEMA, Table, select_documents
@@ -46,8 +46,7 @@ def refresh_related_results(spark: SparkSession, folder: str) -> DataFrame:
     tasks, is_early = forum.table("related_tasks"), before("requested_at", REFIT_DAY)
     results = RelatedResults(spark, forum.output("results"))
     results.refresh(forum.model, tasks.where(is_early), run=1)
-    changed = select_documents(apply_changes(forum.questions, forum.table("question_changes")))
-    results.refresh(LsaModel.fit(changed, forum.lexicon), tasks.where(~is_early), run=2)
+    results.refresh(forum.refitted_model, tasks.where(~is_early), run=2)
     return results.read()
 
 
@@ -77,6 +76,14 @@ def related_for_all_questions(spark: SparkSession, folder: str) -> DataFrame:
     return precompute_lists(forum.model, forum.output("lists"))
 
 
+def update_related_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Store those lists, then bring them up to date with the change log under the same model."""
+    forum = Forum(spark, folder)
+    store = RelatedListStore(spark, forum.output("lists"), forum.model, forum.lexicon)
+    store.apply_changes(forum.table("question_changes"))
+    return store.read()
+
+
 def approx_related_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly all of those lists, from comparing each question with nearby ones only."""
     return related.related_for_all(Forum(spark, folder).model, exact=False)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from conceptspace.jobs.fit import read_lexicon
 from conceptspace.operators import morphology, terms
 from conceptspace.plans.forum import Forum
-from conceptspace.sources.tables import read_stop_words
+from conceptspace.sources.stop_lists import ENGLISH
+from conceptspace.sources.tables import read_stop_words, select_documents
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +43,14 @@ def extract_terms(spark: SparkSession, folder: str) -> DataFrame:
     return terms.extract_terms(forum.corpus, forum.lexicon)
 
 
+def remove_english_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The terms of the table ``documents`` that are not on the built-in English stop list."""
+    texts = Forum(spark, folder).table("documents")
+    corpus = select_documents(texts, key_column="doc_id", id_column="doc_id", title_column=None)
+    cleaned = terms.remove_stop_words(corpus.drop("id"), read_lexicon(spark, ENGLISH, None))
+    return cleaned.withColumnRenamed("record_id", "doc_id")
+
+
 def drop_short_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The term lists of the questions that have enough terms to enter the model."""
     return terms.drop_short_documents(extract_terms(spark, folder))

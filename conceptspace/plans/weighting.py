@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conceptspace.jobs.features import export_features, load_features
 from conceptspace.jobs.fit import fit_and_save_vocabulary
 from conceptspace.operators import identity, matrix, search, sketches, thesaurus, vocabulary
 from conceptspace.operators.changes import apply_changes
 from conceptspace.operators.pairs import explain_pairs
 from conceptspace.operators.related import related_lists_by_tfidf
-from conceptspace.operators.terms import count_filtered_tokens, term_bags
+from conceptspace.operators.terms import count_filtered_tokens, extract_terms, term_bags
 from conceptspace.plans.forum import Forum, asked_month
 from conceptspace.sources.scratch import materialize
 from conceptspace.sources.tables import read_tasks
@@ -39,12 +40,45 @@ def document_term_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return built.rows.select("record_id", "id", width, "indices", "weights")
 
 
+def export_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the matrix and a term counter for MLlib, and show what both give when loaded back."""
+    forum = Forum(spark, folder)
+    exported = forum.output("features")
+    export_features(forum.matrix, exported)
+    vectors, counter = load_features(spark, exported)
+    if counter is None:
+        counted = vectors.withColumn("termFreqs", F.col("tfidfVec"))
+    else:
+        terms = extract_terms(forum.texts, forum.lexicon)
+        counted = counter.transform(vectors.join(terms, "record_id"))
+    counts, weights = F.unwrap_udt("termFreqs"), F.unwrap_udt("tfidfVec")
+    return counted.select(
+        "record_id",
+        "id",
+        weights["size"].alias("size"),
+        counts["indices"].alias("count_indices"),
+        counts["values"].cast("array<bigint>").alias("counts"),
+        weights["indices"].alias("indices"),
+        weights["values"].alias("weights"),
+    )
+
+
 def index_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's row number, and whether it is the one that its id names."""
     index = Forum(spark, folder).document_index
     return identity.mark_id_owners(index).select("record_id", "doc_idx", "id", "owns_id")
 
 
+def resolve_row_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The document behind each of many row numbers, which are derived from the tasks' keys."""
+    forum = Forum(spark, folder)
+    number = F.pmod("task_id", F.lit(forum.questions.count() + 1)).alias("doc_idx")
+    requests = forum.table("related_tasks").select("task_id", number)
+    resolved = identity.resolve_documents(requests, forum.document_index, "left")
+    found = F.col("record_id").isNotNull().alias("found")
+    return resolved.select("task_id", "doc_idx", found, "record_id", "id")
+
+
 def known_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Each requested id that the model knows, once, with its record and its row number."""
     forum = Forum(spark, folder)

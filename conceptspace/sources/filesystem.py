@@ -26,6 +26,12 @@ def is_complete(context: SparkContext, folder: str) -> bool:
     return system.exists(marker)
 
 
+def folder_bytes(context: SparkContext, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    system, location = _locate(context, folder)
+    return system.getContentSummary(location).getLength()
+
+
 class TemporaryFolder:
     """A new folder with a random name in ``parent``."""
 

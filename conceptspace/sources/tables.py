@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -102,12 +101,6 @@ def read_stop_words(spark: SparkSession, source: Table) -> DataFrame:
     return lines.select("value")
 
 
-def english_stop_words(spark: SparkSession) -> DataFrame:
-    """The English stop list that ships with Spark, in lower case and capitalized."""
-    words = StopWordsRemover.loadDefaultStopWords("english")
-    return spark.createDataFrame(zip([*words, *map(str.capitalize, words)]), "value string")
-
-
 def write_related(related: DataFrame, results: Table) -> None:
     """Append one ``(id, relateId, weight)`` record per neighbour to the results table."""
     results.append(related.select("id", F.col("related_id").alias("relateId"), "weight"))

@@ -4,21 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptspace.jobs.corpus import CorpusStore
+from conceptspace.jobs.vectors import VectorStore
 from conceptspace.model import LsaModel
-from conceptspace.operators.changes import (
-    CHANGE_SCHEMA,
-    VERSION_COLUMNS,
-    VERSION_SCHEMA,
-    as_first_versions,
-    as_versions,
-    is_deletion,
-    latest_versions,
-)
-from conceptspace.operators.matrix import vectorize
-from conceptspace.operators.terms import Lexicon, extract_terms, term_bags
+from conceptspace.operators.changes import CHANGE_SCHEMA, is_deletion
+from conceptspace.operators.joins import keep_matching
+from conceptspace.operators.terms import Lexicon, extract_terms
 from conceptspace.operators.vocabulary import term_weights
 from conceptspace.sources.scratch import materialize
-from conceptspace.sources.stored import KeyedTable
+from conceptspace.sources.stored import AppendTable, KeyedTable
 from conceptspace.streaming.base import StreamJob
 
 _DAILY_FIGURES = ("changes", "n_terms", "missed")
@@ -48,24 +41,14 @@ class FoldInStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: LsaModel, lexicon: Lexicon):
         super().__init__(spark, folder)
-        self._model = model
-        self._lexicon = lexicon
-        schema = f"{VERSION_SCHEMA}, norm double, vec array<double>"
-        self._vectors = KeyedTable(spark, f"{folder}/vectors", schema, "record_id", latest_versions)
-        self._vectors.start_from(as_first_versions(model.document_vectors))
+        self._vectors = VectorStore(spark, f"{folder}/vectors", model, lexicon)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        """A version without a vector is stored too, since it must hide the older ones."""
-        versions = latest_versions(as_versions(batch))
-        bags = term_bags(versions.select("record_id", "title", "text"), self._lexicon)
-        vectors = self._model.fold_in(vectorize(bags, self._model.matrix.vocabulary))
-        stamps = versions.select(*VERSION_COLUMNS)
-        self._vectors.append(stamps.join(vectors, "record_id", "left"), label)
+        self._vectors.merge(batch, label)
 
     def read(self) -> DataFrame:
         """``(record_id, last_change_id, norm, vec)``."""
-        present = self._vectors.read().where(F.col("norm").isNotNull())
-        return present.select("record_id", "last_change_id", "norm", "vec")
+        return self._vectors.read()
 
 
 def _add_up_days(figures: DataFrame) -> DataFrame:
@@ -83,23 +66,32 @@ class VocabularyMissStream(StreamJob):
         self._lexicon = lexicon
         schema = "change_day date, changes bigint, n_terms bigint, missed bigint"
         self._days = KeyedTable(spark, f"{folder}/days", schema, "change_day", _add_up_days)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """A repeat may come at any time, so the state store remembers every change number."""
-        return stream.where(~is_deletion()).dropDuplicates(["change_id"])
+        self._seen = AppendTable(spark, f"{folder}/seen", "change_id bigint")
 
     def process(self, batch: DataFrame, label: str) -> None:
+        """A repeat may come at any time, so the numbers seen are kept in a table, not in memory.
+
+        They are entered last: a batch that is replayed before that finds the same changes new.
+        """
+        texts = batch.where(~is_deletion()).select("change_id", "changed_at", "title", "text")
+        arrived = materialize(texts.dropDuplicates(["change_id"]))
+        lowest, highest = arrived.agg(F.min("change_id"), F.max("change_id")).first()
+        in_range = F.col("change_id").between(lowest, highest)
+        repeats = keep_matching(self._seen.read().where(in_range), arrived.select("change_id"))
+        fresh = arrived.join(materialize(repeats), "change_id", "left_anti")
+        self._days.append(self._figures(fresh), label)
+        self._seen.append(fresh, label)
+
+    def read(self) -> DataFrame:
+        """``(change_day, changes, n_terms, missed, miss_share)``."""
+        return self._days.read().withColumn("miss_share", F.try_divide("missed", "n_terms"))
+
+    def _figures(self, changes: DataFrame) -> DataFrame:
         day = F.to_date("changed_at").alias("change_day")
-        terms = extract_terms(batch.select("change_id", day, "title", "text"), self._lexicon)
+        terms = extract_terms(changes.select("change_id", day, "title", "text"), self._lexicon)
         occurrences = terms.select("change_day", F.posexplode_outer("terms").alias("pos", "term"))
-        figures = self._vocabulary.join(occurrences, "left").groupBy("change_day").agg(
+        return self._vocabulary.join(occurrences, "left").groupBy("change_day").agg(
             F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("changes"),
             F.count("term").alias("n_terms"),
             (F.count("term") - F.count("term_idx")).alias("missed"),
         )
-        # Computed even for a replayed batch, because only reading a batch updates Spark's state.
-        self._days.append(materialize(figures), label)
-
-    def read(self) -> DataFrame:
-        """``(change_day, changes, n_terms, missed, miss_share)``."""
-        return self._days.read().withColumn("miss_share", F.try_divide("missed", "n_terms"))
