@@ -10,6 +10,14 @@ from conceptspace.plans.forum import Forum
 from tests.support.brute_force import BruteForum
 from tests.support.made_up_forum import write_made_up_forum
 
+# The tests run thousands of tiny jobs, whose time goes into compiling and into creating files.
+QUICK_ON_SMALL_TABLES = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="a folder of forum tables to use instead of the made-up ones")
@@ -23,6 +31,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_ON_SMALL_TABLES)
         .getOrCreate()
     )
     if session.sparkContext.getCheckpointDir() is None:
@@ -34,6 +43,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def supplied_tables():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -135,3 +135,12 @@ def assert_own_concepts_per_forum(rows, truth, **sizes):
 
 def test_forum_concepts(run, truth):
     assert_own_concepts_per_forum(run(concepts.forum_concepts), truth)
+
+
+def test_match_concepts_after_refit(run, truth):
+    new = truth.merged
+    shared = sorted(new.column_of.keys() & truth.column_of.keys())
+    new_v, old_v = (model.v[[model.column_of[term] for term in shared]] for model in (new, truth))
+    overlaps = np.abs(new_v.T @ old_v)
+    figures = np.round(overlaps, 9).argmax(axis=1), overlaps.max(axis=1), lengths(overlaps) ** 2
+    assert_same_rows(run(concepts.match_concepts_after_refit), zip(range(500), new.sigma, *figures))

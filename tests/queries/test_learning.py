@@ -2,7 +2,9 @@ import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from conceptspace.operators.learning import predict_relevance
 from conceptspace.plans import learning
 from tests.support.brute_force import best_positions, directions, lengths
 from tests.support.compare import area_under_curve, assert_same_rows
@@ -112,3 +114,41 @@ def test_learn_pair_relevance_on_held_out_pairs(run, truth):
     plain = [cosine(truth, truth.vectors, held_out[row["judgment_id"]]) for row in decided]
     assert area_under_curve(learned, verdicts) >= area_under_curve(plain, verdicts) - 0.05
     assert np.mean((learned - verdicts) ** 2) < np.mean((np.mean(training) - verdicts) ** 2)
+
+
+def test_relevance_follows_repeated_verdicts_but_not_held_out_ones_or_order(forum):
+    judgments, trains = forum.table("pair_judgments"), F.col("judgment_id") % 2 == 0
+
+    def probabilities(table):
+        found = predict_relevance(forum.model, table, trains).orderBy("judgment_id")
+        return np.array([row.probability for row in found.collect()])
+
+    garbled = judgments.withColumns(
+        {
+            "related": F.when(trains, F.col("related")).otherwise(~F.col("related")),
+            "record_id": F.col("other_record_id"),
+            "other_record_id": F.col("record_id"),
+        }
+    )
+    confirmed = judgments.where(trains & F.col("related"))
+    repeated = judgments.union(confirmed.withColumn("judgment_id", -2 - F.col("judgment_id")))
+    plain = probabilities(judgments)
+    assert probabilities(garbled) == pytest.approx(plain, abs=1e-6)
+    assert probabilities(repeated).mean() > plain.mean() + 0.02
+
+
+def test_train_tagger(run, truth):
+    end = datetime.datetime(2025, 1, 25)
+    gold = {
+        (row["sentence_id"], pos): word
+        for row in truth.table("tagged_sentences")
+        if (row["annotated_at"] or end) >= end
+        for pos, word in enumerate(row["words"] or [])
+        if word and word["token"] is not None
+    }
+    rows = run(learning.train_tagger)
+    assert sorted((row["sentence_id"], row["pos"]) for row in rows) == sorted(gold)
+    pairs = [(row, gold[row["sentence_id"], row["pos"]]) for row in rows]
+    for label, share in ("token", 1), ("tag", 0.85), ("lemma", 0.95):
+        agreed = [row[label].lower() == word[label].lower() for row, word in pairs if word[label]]
+        assert np.mean(agreed) >= share

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from conceptspace.plans import related
-from tests.support.brute_force import BruteModel, best_positions, directions
+from tests.support.brute_force import BruteModel, best_positions, directions, lengths
 from tests.support.compare import assert_ranked_lists, assert_same_rows
 
 
@@ -182,3 +182,24 @@ def test_central_questions(run, truth):
     records = np.array(truth.records)[truth.has_vector]
     assert_same_rows(rows, zip(records, links.sum(axis=0), scores))
     assert [row["score"] for row in rows] == pytest.approx(scores, rel=1e-6)
+
+
+def current_vectors(truth):
+    model_rows = zip(truth.records, lengths(truth.embeddings), truth.vectors)
+    rows = [(key, None, *vector) for key, *vector in model_rows if key not in truth.latest_changes]
+    rows += [
+        (change["record_id"], change["change_id"], *truth.embed(bag))
+        for change, bag in truth.changed_documents
+        if change is truth.latest_changes[change["record_id"]]
+    ]
+    return [row for row in rows if lengths(row[-1]) > 0]
+
+
+def assert_lists_of_live_records(rows, truth):
+    live = sorted(current_vectors(truth), key=lambda row: -row[0])
+    keys, vectors = [row[:1] for row in live], np.array([row[-1] for row in live])
+    assert_ranked_lists(rows, zip(keys, vectors @ vectors.T), keys)
+
+
+def test_update_related_lists(run, truth):
+    assert_lists_of_live_records(run(related.update_related_lists), truth)

@@ -1,7 +1,10 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from conceptspace.plans import text
-from tests.support.brute_force import ALPHANUMERIC, TOKEN
+from conceptspace.sources.stop_lists import ENGLISH_STOP_WORDS
+from tests.support.brute_force import ALPHANUMERIC, TOKEN, BruteModel
 from tests.support.compare import assert_same_rows
 
 
@@ -63,3 +66,22 @@ def test_term_filter_counts(run, truth):
         removed = [before - after for before, after in zip(left, left[1:])]
         expected.append((row["record_id"], left[0], *removed, left[-1], left[-1] >= 2))
     assert_same_rows(run(text.term_filter_counts), expected)
+
+
+def test_read_documents(run, truth):
+    expected = [(row["record_id"], row["id"], row["title"], row["text"]) for row in truth.questions]
+    assert_same_rows(run(text.read_documents), expected)
+
+
+def test_drop_short_documents(run, truth):
+    expected = [(row["record_id"], row["id"], truth.terms_of(row)) for row in truth.documents]
+    assert_same_rows(run(text.drop_short_documents), expected)
+
+
+def test_remove_english_stop_words(spark, supplied_tables):
+    folder, expected = supplied_tables / "sf0.001", []
+    for row in pq.read_table(folder / "documents.parquet").to_pylist():
+        terms = BruteModel([]).terms_of(row | {"title": None})
+        kept = [term for term in terms if term not in ENGLISH_STOP_WORDS]
+        expected.append((row["doc_id"], kept, len(terms) - len(kept)))
+    assert_same_rows(text.remove_english_stop_words(spark, str(folder)).collect(), expected)

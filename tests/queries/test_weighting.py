@@ -213,3 +213,25 @@ def test_approx_term_pairs(run, truth):
     assert len(found) == len(rows)
     assert all(abs(weight - allowed[pair]) < 1e-9 for pair, weight in found.items())
     assert len(found.keys() & wanted.keys()) >= 0.95 * len(wanted)
+
+
+def test_export_feature_vectors(run, truth):
+    expected = []
+    for label, bag, weights in zip(truth.labels("record_id", "id"), truth.bags, truth.a):
+        counted = sorted(weighted_terms(truth, bag))
+        counts = [index for index, *_ in counted], [count for _, _, count, _ in counted]
+        used = np.flatnonzero(weights)
+        expected.append((*label, len(weights), *counts, used.tolist(), weights[used].tolist()))
+    assert_same_rows(run(weighting.export_feature_vectors), expected)
+
+
+def test_resolve_row_numbers(run, truth):
+    index = run(weighting.index_documents)
+    named = {row["doc_idx"]: (row["record_id"], row["id"]) for row in index}
+    tasks = [row["task_id"] for row in truth.table("related_tasks")]
+    numbers = {task: task % (len(truth.questions) + 1) for task in tasks}
+    expected = [
+        (task, number, number < len(truth.documents), *named.get(number, (None, None)))
+        for task, number in numbers.items()
+    ]
+    assert_same_rows(run(weighting.resolve_row_numbers), expected)

@@ -164,6 +164,30 @@ def _embeddings(rng: random.Random) -> pa.Table:
     return pa.table({"vec_id": range(len(vectors)), "embedding": embedding})
 
 
+def _sentences(rng: random.Random) -> list[dict]:
+    """Sentences in which "saw" is a noun after "the", and a form of "see" after "we"."""
+
+    def sentence() -> list[tuple]:
+        stem = "".join(rng.choices("bklmpt", k=7)) + "ar"
+        verb = rng.choice([("saw", "VERB", "see"), (f"{stem}ed", "VERB", stem)])
+        noun = rng.choice([("saw", "NOUN", "saw"), (f"{stem}s", "NOUN", stem)])
+        number = (str(rng.random()), "NUM", None)
+        words = [("We", "PRON", "we"), verb, ("the", "DET", "the"), noun, number]
+        with_nulls = [(None, "X", "x"), *words], [*words, ("went", None, None)]
+        return rng.choice([words, words[2:], *with_nulls])
+
+    names = ("token", "tag", "lemma")
+    lists = [[dict(zip(names, word)) for word in sentence()] for _ in range(150)] + [None, []] * 4
+    return [
+        {
+            "sentence_id": number,
+            "words": words,
+            "annotated_at": _or_null(rng, _time(rng, "2025-01-10", 22)),
+        }
+        for number, words in enumerate(lists)
+    ]
+
+
 def made_up_tables() -> dict[str, pa.Table]:
     """All tables of the forum. A third of the questions are copies of one."""
     rng = random.Random(7)
@@ -193,6 +217,7 @@ def made_up_tables() -> dict[str, pa.Table]:
             {"doc_id": range(60), "text": [row["text"] for row in questions[:60]]}
         ),
         "embeddings": _embeddings(rng),
+        "tagged_sentences": pa.Table.from_pylist(_sentences(rng)),
     }
 
 

@@ -1,11 +1,22 @@
 """The factorization on both of its sides, and the model built on it."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
-from conceptspace import LsaModel
-from conceptspace.operators import concepts, embedding, group_models, lanczos, related, summation
+from conceptspace import Lexicon, LsaModel
+from conceptspace.operators import (
+    concepts,
+    embedding,
+    gram,
+    group_models,
+    lanczos,
+    related,
+    summation,
+)
 from conceptspace.operators.extension import extend_model
+from conceptspace.operators.identity import with_unused_keys
 from conceptspace.operators.matrix import vectorize
 from tests.queries.test_concepts import assert_own_concepts_per_forum
 from tests.support.brute_force import BruteModel, lengths
@@ -87,6 +98,31 @@ def test_factors_agree_with_dense_svd(spark, monkeypatch, documents, terms, voca
     assert model.document_vectors.count() == truth.has_vector.sum() < len(truth.records)
 
 
+@pytest.mark.parametrize(
+    ("documents", "terms"), [(400, 900), (900, 400)], ids=["fewer documents", "fewer terms"]
+)
+def test_approximate_factors_keep_their_identities_on_both_sides(spark, documents, terms):
+    questions = random_questions(documents, terms)
+    corpus = spark.createDataFrame(questions, CORPUS_SCHEMA)
+    model = LsaModel.fit(corpus, concepts=30, effort=lanczos.APPROXIMATE)
+    truth = BruteModel(questions, concepts=30)
+    assert 1e-4 < np.max(1 - model.sigma / truth.sigma) < 0.1
+
+    u = matrix_of(model.document_factors, "record_id")[::-1]
+    v = matrix_of(model.term_factors, "term_idx")
+    assert truth.a @ v == pytest.approx(u * model.sigma, abs=1e-9)
+    assert v.T @ v == pytest.approx(np.eye(30), abs=1e-9)
+    assert u.T @ u == pytest.approx(np.eye(30), abs=1e-9)
+    captured = zip(range(30), model.sigma, lengths((truth.a @ v).T) ** 2)
+    assert_same_rows(rows_of(concepts.captured_energy(model)), captured)
+
+
+def test_factors_are_stored_once_and_passes_grow_with_the_matrix(forum):
+    for table in forum.model.documents, forum.model.terms:
+        assert "Arrow" not in table._jdf.queryExecution().executedPlan().toString()
+    assert [gram.pass_tasks(10**power, 50_000, cores=8) for power in (5, 7, 10)] == [2, 8, 597]
+
+
 def test_small_corpus_with_known_factors_and_string_keys(spark):
     texts = [
         ("q1", "spark cluster", "spark job cluster memory"),
@@ -117,6 +153,8 @@ def test_a_corpus_without_weight_has_no_concepts(spark, tmp_path, texts):
     assert (described.concepts, described.document_vectors, described.top_sigma) == (0, 0, None)
     assert related.related_for_all(model).isEmpty() and concepts.summarize(model).isEmpty()
     assert model.fold_in(model.matrix.rows).isEmpty()
+    assert concepts.match_concepts(model, model).isEmpty()
+    assert described.rows_read == len(texts)
     assert concepts.dominant(model).where("concept IS NULL").count() == described.documents
 
 
@@ -164,7 +202,26 @@ def test_extending_a_full_rank_model_is_exact(forum, truth):
     assert model.matrix.size.energy == pytest.approx(np.sum(whole**2))
 
 
-def test_large_groups_are_factorized_by_the_cluster_with_the_same_result(forum, truth, monkeypatch):
-    monkeypatch.setattr(group_models, "TASK_ENTRIES", 300)
-    report = group_models.top_terms_by_group(forum.questions, forum.lexicon, "forum", 30)
-    assert_own_concepts_per_forum(rows_of(report), truth, vocabulary_size=30)
+def test_inserted_rows_get_keys_of_their_own(forum, truth):
+    rows = vectorize(forum.change_bags(forum.table("question_changes")), forum.matrix.vocabulary)
+    with pytest.raises(ValueError, match="would name"):
+        extend_model(forum.model, rows)
+    rekeyed = with_unused_keys(rows, forum.matrix.rows, "change_id")
+    keys = [row.record_id for row in rekeyed.collect()]
+    named = {row["record_id"] for row, _ in truth.changed_documents}
+    assert len(set(keys) - set(truth.records)) == len(keys) == len(truth.changed_documents)
+    assert named - set(truth.records) <= set(keys)
+
+
+def test_groups_of_any_shape_and_number_share_their_passes(spark, monkeypatch):
+    monkeypatch.setattr(group_models, "CHUNK_ENTRIES", 1000)
+    shapes = [(400, 150), (130, 900), *((3 + number, 25) for number in range(20))]
+    rows = [
+        row | {"forum": f"f{shape}"} for shape in shapes for row in random_questions(*shape)[:-1]
+    ]
+    rows += [row | {"forum": "zero"} for row in as_questions(["same words"] * 2)]
+    questions = [row | {"record_id": key} for key, row in enumerate(rows)]
+    texts = spark.createDataFrame(questions, f"{CORPUS_SCHEMA}, forum string")
+    report = rows_of(group_models.top_terms_by_group(texts, Lexicon(), "forum", 140))
+    truth = SimpleNamespace(questions=questions, model_of=BruteModel)
+    assert_own_concepts_per_forum(report, truth, vocabulary_size=140)

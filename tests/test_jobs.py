@@ -3,21 +3,28 @@
 import json
 import logging
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from conceptspace import Table, cli
 from conceptspace.jobs.corpus import CorpusStore, check_corpus, load_export
+from conceptspace.jobs.features import load_features
 from conceptspace.jobs.fit import load_vocabulary
 from conceptspace.jobs.related import RelatedResults, TaskBacklog, run_related_job
 from conceptspace.jobs.statistics import TermStatisticsStore
+from conceptspace.jobs.vectors import RelatedListStore
 from conceptspace.sources.stored import AppendTable, KeyedTable
 from conceptspace.sources.tables import read_documents, read_stop_words, read_tasks
-from tests.queries.test_related import assert_serves_all_tasks, result_records
+from tests.queries.test_related import (
+    assert_lists_of_live_records,
+    assert_serves_all_tasks,
+    result_records,
+)
 from tests.queries.test_upkeep import merged_records
 from tests.support.brute_force import export_outcome
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_ranked_lists, assert_same_rows, rows_of
 from tests.support.made_up_forum import ODD_LINES, STOP_LINES
 
 
@@ -57,6 +64,32 @@ def test_a_saved_vocabulary_breaks_ties_at_the_cut_by_code_point(forum, truth, t
     assert_same_rows(rows_of(saved), enumerate(truth.vocabulary[:150]))
 
 
+def test_features_are_exported_under_the_built_in_stop_list(forum, tmp_path):
+    questions = f"--questions={forum.source('questions').path}"
+    cli.main(["features", questions, "--stop-list=english", f"--features={tmp_path}"])
+    vectors, counter = load_features(forum.spark, str(tmp_path))
+    assert vectors.first().tfidfVec.size == len(counter.vocabulary)
+    assert "disk1" in counter.vocabulary and not {"the", "and", "with"} & set(counter.vocabulary)
+
+
+def test_a_stored_model_serves_row_numbers_and_approximate_searches(forum, truth, tmp_path):
+    spark, model = forum.spark, f"--model={tmp_path / 'model'}"
+    forum.model.save(str(tmp_path / "model"))
+    spark.range(-1, 20).toDF("doc_idx").write.parquet(str(tmp_path / "rows"))
+    cli.main(["rows", model, f"--rows={tmp_path / 'rows'}", f"--results={tmp_path / 'lists'}"])
+    scores = [
+        ((row.doc_idx, row.id), truth.cosines[truth.row_of[row.record_id]])
+        for row in forum.document_index.where("doc_idx < 20").collect()
+    ]
+    lists = rows_of(spark.read.parquet(str(tmp_path / "lists")))
+    assert_ranked_lists(lists, scores, truth.labels("record_id", "id"))
+
+    requests = [f"--tasks={forum.source('related_tasks').path}", f"--results={tmp_path / 'nearly'}"]
+    cli.main(["serve", model, "--approximate-search", *requests])
+    found = spark.read.parquet(str(tmp_path / "nearly")).agg(F.sum("weight")).first()[0]
+    assert 0.95 < found / sum(weight for *_, weight in result_records(truth)) <= 1 + 1e-9
+
+
 def test_a_ready_made_query_runs_from_the_command_line(forum, truth, tmp_path):
     results = json.dumps({"path": str(tmp_path / "out"), "format": "orc"})
     options = [f"--tables={forum.folder}", f"--results={results}"]
@@ -118,6 +151,38 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
 
 
+def test_an_append_table_compacts_and_remembers_its_labels(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", parts_per_generation=2)
+    for number in [*range(9), 0, 4, 8]:
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    assert sorted(row.id for row in table.read().collect()) == list(range(9))
+    read = {str(Path(urlparse(path).path).parent) for path in table.read().inputFiles()}
+    assert len(read) <= 3 and read < set(table.live_folders())
+
+
+def test_small_upserts_and_a_stopped_compaction_leave_a_large_table_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", "id", lambda rows: rows.distinct(), 2)
+    table.start_from(spark.range(100_000))
+    first_files = set(table.read().inputFiles())
+    spark.range(1).write.parquet(str(tmp_path / "0000000002" / "merged-since-0"))
+    for number in range(5):
+        table.append(spark.range(-number, 2, numPartitions=1))
+    assert first_files < set(table.read().inputFiles()) and table.read().count() == 100_004
+
+
+def test_only_the_lists_that_a_change_affects_are_written(forum, truth, tmp_path, monkeypatch):
+    store = RelatedListStore(forum.spark, str(tmp_path), forum.model, forum.lexicon)
+    changes = forum.table("question_changes")
+    one_change = changes.where(F.col("change_id") == truth.changed_documents[0][0]["change_id"])
+    assert 0 < store.apply_changes(one_change) < len(truth.records) / 2
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(RelatedListStore, "_updates", stop)
+        store.apply_changes(changes.where("change_id % 2 = 1"))
+    store.apply_changes(changes.where("change_id % 2 = 0"))
+    assert store.apply_changes(changes) == 0
+    assert_lists_of_live_records(rows_of(store.read()), truth)
+
+
 def test_a_merge_survives_failure_repeats_and_any_order(forum, truth, tmp_path):
     store, changes = CorpusStore(forum.spark, str(tmp_path)), forum.table("question_changes")
     store.start_from(forum.questions)
@@ -165,7 +230,13 @@ def test_a_backlog_redoes_only_the_half_written_days(forum, truth, tmp_path, mon
     assert len(files_in(folder)) > len(finished_files)
     assert backlog.read().count() == finished_rows
 
-    assert set(backlog.serve(tasks, days_per_step=3)).isdisjoint(first_days)
+    steps = iter([AppendTable.append, AppendTable.append, stop])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(AppendTable, "append", lambda *arguments: next(steps)(*arguments))
+        backlog.serve(tasks)
+    last_days = backlog.serve(tasks)
+    assert len(last_days) == tasks.select(F.to_date("requested_at")).distinct().count() - 4
+    assert set(last_days).isdisjoint(first_days)
     assert_serves_all_tasks(rows_of(backlog.read().drop("request_day")), truth)
     all_files = files_in(folder)
     assert all_files.items() >= finished_files.items()

@@ -5,7 +5,7 @@ from pyspark.ml.feature import IDF, CountVectorizerModel
 from conceptspace import Lexicon
 from conceptspace.operators import terms
 from conceptspace.operators.interop import as_count_vectorizer, as_ml_vectors
-from conceptspace.sources.tables import english_stop_words
+from conceptspace.sources.stop_lists import english_stop_words
 from tests.support.compare import assert_same_rows
 
 
@@ -17,7 +17,7 @@ def test_the_rules_of_a_lexicon_can_be_changed(spark):
         return min(terms.extract_terms(texts, lexicon).collect()).terms
 
     assert first_terms(Lexicon()) == ["the", "bug", "not", "404"]
-    assert first_terms(Lexicon(english_stop_words(spark))) == ["bug", "404"]
+    assert first_terms(Lexicon(english_stop_words(spark), stop_any_case=True)) == ["bug", "404"]
     letters = Lexicon(token_pattern=r"\p{L}+", min_term_length=2)
     assert first_terms(letters) == ["the", "asp", "net", "bug", "is", "not", "at"]
     assert terms.term_bags(texts, Lexicon()).count() == 1
@@ -28,9 +28,9 @@ def test_mllib_computes_the_same_weights_from_the_saved_vocabulary(forum, tmp_pa
     as_count_vectorizer(forum.matrix.vocabulary).save(str(tmp_path / "vocabulary"))
     documents = terms.drop_short_documents(terms.extract_terms(forum.texts, forum.lexicon))
     counts = CountVectorizerModel.load(str(tmp_path / "vocabulary")).transform(documents)
-    theirs = IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts)
+    theirs = IDF(inputCol="termFreqs", outputCol="tfidfVec").fit(counts).transform(counts)
     ours, expected = (
-        [(row.record_id, row.features.toArray()) for row in frame.collect()]
+        [(row.record_id, row.tfidfVec.toArray()) for row in frame.collect()]
         for frame in (as_ml_vectors(forum.matrix), theirs)
     )
     assert_same_rows(ours, expected)

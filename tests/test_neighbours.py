@@ -3,11 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from conceptspace.functions.blocks import SparseRows, list_column
-from conceptspace.operators import cells, joins, probing, tiles
+from conceptspace.operators import cells, joins, postings, probing, screening, tiles
 from conceptspace.operators.clustering import cluster
 from conceptspace.operators.neighbours import earlier_only, nearest
 from conceptspace.plans import weighting
@@ -44,9 +43,8 @@ def vectors(spark):
 def nothing_is_small(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(tiles, "MAX_BLOCK_BYTES", 20_000)
-    monkeypatch.setattr(cells, "PAIRS_WORTH_PRUNING", 1)
-    monkeypatch.setattr(cells, "QUERIES_WORTH_PRUNING", 1)
-    monkeypatch.setattr(cells, "VISIT_COST", 3)
+    monkeypatch.setattr(screening, "PAIRS_WORTH_SCREENING", 1)
+    monkeypatch.setattr(screening, "RESCORED_BLOCK_BYTES", 20_000)
 
 
 def sides(vectors, *columns):
@@ -65,29 +63,55 @@ def test_few_queries_are_broadcast_and_candidates_stay_in_place(vectors):
     assert "FlatMapGroupsInArrow" not in found._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("search", [nearest, cells.nearest_by_cosine])
+@pytest.mark.parametrize("search", [nearest, screening.nearest_by_cosine])
 def test_large_searches_are_exact(vectors, nothing_is_small, search):
     assert_lists(search(*sides(vectors)))
 
 
-@pytest.mark.parametrize("search", [nearest, cells.nearest_by_cosine])
+@pytest.mark.parametrize("search", [nearest, screening.nearest_by_cosine])
 def test_large_searches_respect_groups_and_restrictions(vectors, nothing_is_small, search):
     queries, candidates = sides(vectors, "group", "time")
     found = search(queries, candidates, within="group", restriction=earlier_only("time"))
     assert_lists(found, (GROUPS[:, None] == GROUPS) & (TIMES[:, None] > TIMES))
 
 
-def test_the_exact_search_skips_most_pairs(vectors, nothing_is_small, monkeypatch):
-    scored = []
+@pytest.mark.parametrize("within", [None, "group"])
+def test_a_large_self_join_is_exact(vectors, nothing_is_small, within):
+    own, _ = sides(vectors, *filter(None, [within]))
+    allowed = GROUPS[:, None] == GROUPS if within else True
+    assert_lists(screening.nearest_among(own, "other", within=within), allowed)
 
-    def counting(guests, hosts, *arguments, **options):
-        sizes = guests.groupBy("site").count().join(hosts.select("site"), "site")
-        scored.append(sizes.agg(F.sum("count")).first()[0])
-        return nearest(guests, hosts, *arguments, **options)
 
-    monkeypatch.setattr(cells, "nearest", counting)
-    cells.nearest_by_cosine(*sides(vectors))
-    assert sum(scored) < COUNT**2 / 4
+def test_a_self_join_scores_each_pair_of_blocks_once(vectors, nothing_is_small):
+    def measure(left, right):
+        uses = 1 if left is right else 2
+        yield pa.record_batch({"pairs": [len(left) * len(right)], "uses": [uses]})
+
+    schema = StructType.fromDDL("pairs bigint, uses bigint")
+    pairs, uses = np.transpose(tiles.tile_self_join(sides(vectors)[0], measure, schema).collect())
+    assert pairs @ uses == COUNT**2 and pairs.sum() < 0.6 * COUNT**2
+
+
+def test_leaders_are_kept_across_the_squares_of_a_tile():
+    scores = np.random.default_rng(5).random((40, 3000), np.float32)
+    leaders = screening._Leaders(40, 7)
+    for first in range(0, 3000, 250):
+        square = slice(first, first + 250)
+        in_either_layout = np.array(scores[:, square], order="CF"[first % 500 > 0])
+        leaders.offer(in_either_layout, slice(0, 40), square)
+    assert np.array_equal(np.sort(leaders.partners), np.sort(np.argsort(scores)[:, -7:]))
+
+
+def test_a_rare_word_meets_only_its_holders_and_a_hot_one_is_spread(spark):
+    rows = [(key, key % 20, [0, 1 + key], [1 / (1 + key), 0.5]) for key in range(400)]
+    vector = "indices array<int>, weights array<double>"
+    sharded = spark.createDataFrame(rows, f"key long, shard int, {vector}")
+    searches = [("hot", [0], [1.0]), ("rare", [28], [1.0])]
+    queries = spark.createDataFrame(searches, f"name string, {vector}")
+    visits = sorted(postings.visits(queries, sharded, 10).select("name", "shard").collect())
+    assert visits == [*(("hot", shard) for shard in range(10)), ("rare", 7)]
+    index = postings.InvertedIndex(SparseRows.of(sharded.toArrow()))
+    assert index.matches(SparseRows.of(queries.toArrow()[1:]))[1].tolist() == [27]
 
 
 def test_sparse_vectors_are_tiled_too(run, truth, nothing_is_small):
@@ -107,15 +131,20 @@ def test_a_hot_group_is_split_and_each_pair_meets_once(vectors, nothing_is_small
     assert sizes.max() < np.bincount(GROUPS).max() / 2
 
 
-@pytest.mark.parametrize("limit", [COUNT, COUNT // 3], ids=["shared centres", "stored centres"])
-def test_the_approximate_search_reaches_its_recall(vectors, monkeypatch, limit):
-    monkeypatch.setattr(probing, "BROADCAST_CENTRES_LIMIT", limit)
-    monkeypatch.setattr(probing, "CELL_SIZE", 10)
+def test_the_approximate_search_reaches_its_recall(vectors):
     found = probing.nearly_nearest(*sides(vectors)).collect()
     tenth_best = dict(zip(KEYS, np.sort(COSINES, axis=1)[:, -10]))
     assert sum(row.weight >= tenth_best[row.record_id] - 1e-9 for row in found) >= 0.95 * 10 * COUNT
 
 
+def test_the_approximate_search_probes_as_many_cells_as_it_needs(vectors):
+    queries, candidates = sides(vectors)
+    found = probing.nearly_nearest(queries.limit(5), candidates, top_n=800, recall=0.99, cells=700)
+    lowest = dict(zip(KEYS, np.sort(COSINES, axis=1)[:, -800]))
+    good = sum(row.weight >= lowest[row.record_id] - 1e-9 for row in found.collect())
+    assert good >= 0.99 * 5 * 800
+
+
 @pytest.mark.parametrize("threshold", [0.99, 0.9, 0.6])
 def test_no_pair_above_a_threshold_is_missed_or_repeated(vectors, threshold):
     pairs = np.argwhere(np.tril(COSINES >= threshold, -1))
@@ -132,6 +161,11 @@ def test_clusters_do_not_depend_on_partitioning(vectors):
     assert_same_rows(rows_of(one.centres), means)
 
 
+def test_clusters_that_have_not_settled_are_not_returned(vectors):
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        cluster(vectors.select("record_id", "vec"), 12, max_passes=1)
+
+
 def test_there_are_no_more_clusters_than_distinct_vectors(vectors):
     three_kinds = vectors.where("record_id % 20 = 19 OR record_id < 2").select("record_id", "vec")
     assert {row.cluster_id for row in cluster(three_kinds, 40).members.collect()} == {0, 1, 2}

@@ -10,8 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from conceptspace import Lexicon
-from conceptspace.operators import concepts, graph, identity, joins, sketches, terms, vocabulary
-from conceptspace.sources.scratch import materialize, shared_folder, short_lived_tables
+from conceptspace.operators import (
+    components,
+    concepts,
+    identity,
+    joins,
+    sketches,
+    terms,
+    vocabulary,
+)
+from conceptspace.sources.scratch import materialize, release, shared_folder, short_lived_tables
 from tests.queries.test_weighting import assert_close_vocabulary
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -20,6 +28,10 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def stored_tables(spark) -> int:
+    return len(list(Path(urlparse(shared_folder(spark)).path).rglob("_SUCCESS")))
+
+
 def test_text_analysis_is_one_shuffle_in_the_jvm_over_three_columns(forum):
     plan = plan_of(terms.term_bags(forum.texts, Lexicon(lemma_forms=forum.table("lemma_forms"))))
     assert plan.count("Exchange hashpartitioning") == 1
@@ -72,13 +84,29 @@ def test_bounded_counters_keep_their_error_bound(spark):
     assert any(row["term_count"] < counts[row["term"]] for row in rows)
 
 
+def test_merged_summaries_are_pruned(spark):
+    counts = spark.range(0, 6000, numPartitions=40).selectExpr("hex(id) AS term", "1L AS tf")
+    assert sketches.merged_summary(counts, capacity=200).count() == 200
+
+
+def test_distinct_terms_are_estimated_beyond_the_size_of_the_sketch(spark):
+    bag = F.array(F.struct(F.hex("id").alias("term"), F.lit(1).alias("tf"))).alias("bag")
+    bags = spark.range(300_000).select((F.col("id") % 3).alias("month"), bag)
+    rows = sorted(sketches.distinct_term_growth(bags.union(bags), "month").collect())
+    assert [row.period_terms for row in rows] == pytest.approx([100_000] * 3, rel=0.03)
+    assert [row.total_terms for row in rows] == pytest.approx([100_000, 200_000, 300_000], rel=0.03)
+    assert rows[-1].total_terms != 300_000
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = [(node, node + 1) for node in range(400)]
     hub = [(1000, node) for node in range(1001, 1400)]
     edges = spark.createDataFrame([*chain, *hub, (2000, 2001)], "low bigint, high bigint")
-    members = graph.connected_components(edges).groupBy("component").agg(F.collect_set("node"))
+    tables_before = stored_tables(spark)
+    members = components.connected_components(edges).groupBy("component").agg(F.collect_set("node"))
     found = sorted(sorted(nodes) for _, nodes in members.collect())
     assert found == [list(range(401)), list(range(1000, 1400)), [2000, 2001]]
+    assert stored_tables(spark) == tables_before + 1
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -96,11 +124,20 @@ def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
     assert lasting.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_only_tables_that_the_library_wrote_can_be_released(spark, forum):
+    tables_before = stored_tables(spark)
+    release(materialize(spark.range(3)))
+    assert stored_tables(spark) == tables_before
+    with pytest.raises(KeyError):
+        release(forum.questions)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_every_master_uses_a_folder_that_the_session_names(master):
     def session(**settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        warehouse = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+        return SimpleNamespace(conf=settings | warehouse, sparkContext=context)
 
     assert shared_folder(session(**{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session())
+    assert shared_folder(session()) == "hdfs:///warehouse"
