@@ -17,7 +17,7 @@ from conceptspace.operators import (
 )
 from conceptspace.operators.extension import extend_model
 from conceptspace.operators.identity import with_unused_keys
-from conceptspace.operators.matrix import vectorize
+from conceptspace.operators.matrix import TermMatrix, build_matrix, vectorize
 from tests.queries.test_concepts import assert_own_concepts_per_forum
 from tests.support.brute_force import BruteModel, lengths
 from tests.support.compare import assert_ranked_lists, assert_same_rows, rows_of
@@ -202,6 +202,17 @@ def test_extending_a_full_rank_model_is_exact(forum, truth):
     assert model.matrix.size.energy == pytest.approx(np.sum(whole**2))
 
 
+def test_extending_a_truncated_model_comes_close_to_a_new_fit(spark):
+    questions = random_questions(900, 400)
+    whole = build_matrix(spark.createDataFrame(questions, CORPUS_SCHEMA), Lexicon())
+    earlier = TermMatrix(whole.rows.where("record_id >= 200"), whole.vocabulary)
+    old = LsaModel.factorize(earlier, concepts=30)
+    new = extend_model(old, whole.rows.where("record_id < 200"), concepts=30)
+    exact, v = BruteModel(questions, concepts=30).sigma, matrix_of(new.term_factors, "term_idx")
+    assert np.all((old.sigma < new.sigma) & (0.95 * exact < new.sigma) & (new.sigma < exact))
+    assert v.T @ v == pytest.approx(np.eye(30), abs=1e-9)
+
+
 def test_inserted_rows_get_keys_of_their_own(forum, truth):
     rows = vectorize(forum.change_bags(forum.table("question_changes")), forum.matrix.vocabulary)
     with pytest.raises(ValueError, match="would name"):
