@@ -49,7 +49,7 @@ def _spelling_clues() -> list[Column]:
         .otherwise("plain")
     )
     endings = (F.right("word", F.lit(size)) for size in _ENDING_LENGTHS)
-    return [_clue(shape, F.col("entry"), ending) for ending in endings]
+    return [shape, *(_clue(shape, F.col("entry"), ending) for ending in endings)]
 
 
 def _neighbour_clue(side: str, tag: Column) -> Column:
