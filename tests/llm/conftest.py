@@ -3,9 +3,16 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.corpus import CLASHING, DOCUMENTS
 
+# Spark keeps the machine busy, so the time that an example takes means nothing.
+settings.register_profile(
+    "untimed", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def folder_of(tmp_path_factory):

@@ -111,7 +111,7 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     return best(frozenset(range(len(sizes))))[0]
 
 
-@settings(deadline=None, max_examples=300, database=None)
+@settings(max_examples=300)
 @given(st.lists(st.integers(8, 24) | st.integers(1, 50), max_size=10), st.sampled_from([50, 51]))
 def test_bin_completion_is_optimal(sizes, capacity):
     bins = bin_completion.complete_bins(sizes, capacity, search_steps=10**6)
