@@ -1,5 +1,6 @@
 """Turn documents into pieces of token ids that fit a training sequence."""
 
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -23,6 +24,7 @@ _BATCH_BYTES = 3 << 20
 _ENCODED_BYTES = 1 << 18
 _CACHE_SLOTS = 1 << 22
 _CACHE_BYTES = 64 << 20
+_PLAIN_WORD = "^[a-z]+$"
 _LAYOUT_PROBE = "Two  words,\n\tit's 42 . Done "
 
 
@@ -52,6 +54,7 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        self._skips_steps = _passes_plain_words(self.tokenizer)
         self._slots = np.zeros(_CACHE_SLOTS, np.int32)
         self._words = pa.array([""], pa.large_string())
         self._ids = pa.array([[]], pa.list_(pa.uint32()))
@@ -80,11 +83,31 @@ class _WordEncoder(_TextEncoder):
         return ids.take(entries)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        found = self.tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
+        """Words of a-z alone go straight to the tokenizer's model, if that is all it would do."""
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & self._skips_steps
+        spellings = words.to_numpy(zero_copy_only=False)
+        plain = list(map(self.tokenizer.model.tokenize, spellings[is_plain]))
+        others = self.tokenizer.encode(
+            spellings[~is_plain].tolist(), is_pretokenized=True, add_special_tokens=False
         )
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(offsets(counts), np.array(found.ids, ID_TYPE))
+        ids = np.array([token.id for tokens in plain for token in tokens] + others.ids, ID_TYPE)
+        owners = np.concatenate(
+            [
+                np.repeat(np.flatnonzero(is_plain), list(map(len, plain))),
+                np.flatnonzero(~is_plain)[others.word_ids],
+            ]
+        )
+        counts = np.bincount(owners, minlength=len(words))
+        return pa.ListArray.from_arrays(offsets(counts), ids[np.argsort(owners, kind="stable")])
+
+
+def _passes_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether the steps before the tokenizer's model leave words of a-z as they are."""
+    letters = string.ascii_lowercase
+    direct = [token.id for token in tokenizer.model.tokenize(letters)]
+    added = tokenizer.get_added_tokens_decoder().values()
+    is_unchanged = direct == tokenizer.encode(letters, add_special_tokens=False).ids
+    return is_unchanged and not any(token.content.isalpha() for token in added)
 
 
 def _require_wordwise(definition: str) -> None:

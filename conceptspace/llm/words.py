@@ -4,6 +4,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from conceptspace.llm.batches import offsets, ranges
 
@@ -55,15 +56,16 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, table: bytes = AS_WRITTEN):
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        data = np.frombuffer(b" ".join([b"", *encoded, b""]).translate(table), np.uint8)
+        nothing, space = pa.array([b"", b" "], pa.large_binary())
+        spaced = pc.binary_join_element_wise(texts.cast(pa.large_binary()), nothing, space)
+        data = np.frombuffer((b" " + joined_bytes(spaced)).translate(table), np.uint8)
         is_space = data == _SPACE
         is_surplus = is_space[1:] & is_space[:-1]
         # Every word is stored with one space after it; the padding lets it be read in 8-byte steps.
         self._data = np.concatenate([data[1:][~is_surplus], np.zeros(8, np.uint8)])
         self._starts = np.concatenate([[0], np.flatnonzero(self._data == _SPACE) + 1])
 
-        text_starts = offsets(np.array([len(text) + 1 for text in encoded], dtype=np.int64))
+        text_starts = offsets(np.asarray(pc.binary_length(spaced)))
         text_starts -= np.searchsorted(np.flatnonzero(is_surplus), text_starts)
         borders = np.searchsorted(self._starts, text_starts)
         self.firsts, self.counts = borders[:-1], np.diff(borders)
