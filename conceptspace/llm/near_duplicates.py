@@ -33,6 +33,12 @@ BLOCK_SHINGLES = 1 << 17
 
 # However short its texts, a block holds about this many rows at most.
 _BLOCK_ROWS = 256
+# The lookup tables grow with the corpus, so all but tiny ones stay on the executors.
+_BROADCAST_BYTES = 1 << 18
+
+
+def _lookup(table: DataFrame, key: str) -> Lookup:
+    return Lookup(table, key, _BROADCAST_BYTES)
 
 
 def _sketches(texts: DataFrame, scheme: MinHash) -> DataFrame:
@@ -65,7 +71,7 @@ def _candidates(nodes: DataFrame, texts: DataFrame, block_shingles: int) -> Data
     shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
     load = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_ROWS))
     return (
-        Lookup(shared, "bucket")
+        _lookup(shared, "bucket")
         .join(entries)
         .groupBy("node")
         .agg(
@@ -88,7 +94,7 @@ def _star_tiles(candidates: DataFrame) -> DataFrame:
     members = candidates.select("node", "centrality", "load", F.inline("buckets"))
     centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
     followers = materialize(
-        Lookup(materialize(centres), "bucket")
+        _lookup(materialize(centres), "bucket")
         .join(members)
         .groupBy("node", "load")
         .agg(F.max("centre")["node"].alias("centre"))
@@ -96,7 +102,7 @@ def _star_tiles(candidates: DataFrame) -> DataFrame:
     )
     stars = materialize(followers.groupBy("centre").agg(F.ceil(F.sum("load")).alias("blocks")))
     blocks = F.col("blocks")
-    rays = Lookup(stars, "centre").join(followers).select("centre", _block(blocks), "node")
+    rays = _lookup(stars, "centre").join(followers).select("centre", _block(blocks), "node")
     hubs = stars.select("centre", F.explode(F.sequence(F.lit(0), blocks - 1)), "centre")
     return (
         rays.union(hubs)
@@ -137,7 +143,7 @@ def _bucket_tiles(labelled: DataFrame) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + inner) - 1)
     own, other = F.col("own"), F.col("other")
     return (
-        Lookup(layouts, "bucket")
+        _lookup(layouts, "bucket")
         .join(members)
         .withColumn("own", F.when(is_main, outer + _block(inner)).otherwise(_block(outer)))
         .withColumn("other", F.explode(partners))
@@ -170,7 +176,7 @@ def _groups(candidates: DataFrame, scheme: MinHash) -> DataFrame:
     edges = chained.unionByName(bucket_links).select(
         F.least("label", "root").alias("low"), F.greatest("label", "root").alias("high")
     )
-    components = Lookup(connected_components(edges), "node")
+    components = _lookup(connected_components(edges), "node")
     return components.join(labelled, "left", node="label").select(
         "node", "doc_id", F.coalesce("component", "label").alias("group")
     )
@@ -185,14 +191,14 @@ def _findings(documents: DataFrame, scheme: MinHash, block_shingles: int) -> Dat
         candidates = materialize(_candidates(nodes, texts, block_shingles))
         groups = materialize(_groups(candidates, scheme))
         firsts = materialize(groups.groupBy("group").agg(F.min("doc_id").alias("first")))
-        linked = Lookup(firsts, "group").join(groups).select("node", "first")
+        linked = _lookup(firsts, "group").join(groups).select("node", "first")
         sets = nodes.join(linked, "node", "left").select(
             "digest", F.coalesce("first", "doc_id").alias("first")
         )
         rows = sketches.groupBy(*ROW_KEY, "n_shingles", "digest").count()
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id"))
         return keep(
-            Lookup(materialize(sets), "digest")
+            _lookup(materialize(sets), "digest")
             .join(rows, "left")
             .select(*ROW_KEY, "n_shingles", component.alias("component_id"), "count")
         )
