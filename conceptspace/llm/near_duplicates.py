@@ -32,7 +32,7 @@ BITS = 4
 BLOCK_SHINGLES = 1 << 17
 
 # However short its texts, a block holds about this many rows at most.
-_BLOCK_ROWS = 256
+_BLOCK_ROWS = 128
 # The lookup tables grow with the corpus, so all but tiny ones stay on the executors.
 _BROADCAST_BYTES = 1 << 18
 
