@@ -33,12 +33,11 @@ BLOCK_SHINGLES = 1 << 17
 
 # However short its texts, a block holds about this many rows at most.
 _BLOCK_ROWS = 128
-# The lookup tables grow with the corpus, so all but tiny ones stay on the executors.
-_BROADCAST_BYTES = 1 << 18
 
 
 def _lookup(table: DataFrame, key: str) -> Lookup:
-    return Lookup(table, key, _BROADCAST_BYTES)
+    """These tables grow with the corpus, so they are salted and shuffled at every size."""
+    return Lookup(table, key, max_broadcast_bytes=0)
 
 
 def _sketches(texts: DataFrame, scheme: MinHash) -> DataFrame:
