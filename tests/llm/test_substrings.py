@@ -113,7 +113,7 @@ def test_a_word_travels_about_three_times_and_a_copy_not_at_all():
 def test_a_phrase_in_every_text_is_spread_over_the_buckets(documents_of):
     rng = random.Random(3)
     phrase = corpus.prose(rng, 9)
-    texts = [f"{corpus.prose(rng, 12)} {phrase} {corpus.prose(rng, 12)}" for _ in range(3000)]
+    texts = [f"{corpus.prose(rng, 12)} {phrase} {corpus.prose(rng, 12)}" for _ in range(30_000)]
     table = keyed_texts(documents_of(corpus.numbered(texts)))
     crowded = substrings.crowded_minimisers(table, 13, sum(map(len, texts)) // 64)
 
