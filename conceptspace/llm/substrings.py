@@ -106,7 +106,7 @@ def repeated_spans(documents: DataFrame, window: int, bucket_text_bytes: int) ->
 
     send = functools.partial(_send, window=window, crowded=crowded, buckets=buckets)
     return (
-        texts.mapInArrow(send, "bucket int, places binary, words binary")
+        texts.mapInArrow(send, super_kmers.PACKED_SCHEMA)
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(count_bucket, _SPAN_SCHEMA)

@@ -7,7 +7,7 @@ one minimiser, held as a single string. A table of them has the columns ``doc_id
 """
 
 import functools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,12 @@ from conceptspace.llm.batches import ranges, run_borders, runs
 from conceptspace.llm.words import Words, joined_bytes, mix, sequence_hashes, split_bytes
 
 SPAN_COLUMNS = ["doc_id", "text_hash", "start", "end"]
+PACKED_SCHEMA = "bucket int, is_compressed boolean, places binary, words binary"
 MINIMISER_WORDS = 3
 
 # A text that repeats itself has one minimiser throughout. Cut short, its stretches become copies.
 _MAX_WINDOWS = 64
+_MIN_COMPRESSED_KMERS = 4
 _PLACE = np.dtype(list(zip([*SPAN_COLUMNS, "bytes"], ["<i8", "<i8", "<i4", "<i4", "<i4"])))
 
 
@@ -83,44 +85,63 @@ def settle_copies(kmers: pa.Table) -> tuple[pa.Table, pa.Table]:
     return kmers.filter(is_open), spans.filter(is_later)
 
 
+def _recoded(blocks: pa.Array, chosen: pa.Array, code: Callable[[pa.Buffer], bytes]) -> pa.Array:
+    """``blocks`` with ``code`` applied to the ``chosen`` ones."""
+    coded = [code(blocks[row].as_buffer()) for row in np.flatnonzero(chosen).tolist()]
+    return pc.replace_with_mask(blocks, chosen, pa.array(coded, blocks.type))
+
+
 def pack(kmers: pa.Table, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``(bucket, places, words)``: a compressed row per bucket. Bare spans have null ``words``."""
+    """A row of ``PACKED_SCHEMA`` per bucket. Bare spans have null ``words``.
+
+    The larger the corpus, the less a task has for each bucket. Rows that are too short to gain
+    from compression are cut from one array as they are, so they cost no call of their own.
+    """
     if len(kmers) == 0:
         return
     order = np.argsort(buckets, kind="stable")
-    groups = [order[rows] for rows in runs(buckets[order])]
+    kmers, buckets = kmers.take(order), buckets[order]
+    borders = run_borders(buckets)
+    counts = np.diff(borders)
+    is_compressed = pa.array(counts >= _MIN_COMPRESSED_KMERS)
     compress = zstandard.ZstdCompressor(level=1).compress
+
+    def blocks(data: pa.Buffer | bytes, sizes: np.ndarray) -> pa.BinaryArray:
+        return _recoded(split_bytes(data, sizes), is_compressed, compress).cast(pa.binary())
+
     places = np.zeros(len(kmers), _PLACE)
     for name in SPAN_COLUMNS:
         places[name] = kmers[name]
-    packed_words = [None] * len(groups)
+    packed_words = pa.nulls(len(counts), pa.binary())
     if "words" in kmers.column_names:
         words = kmers["words"].combine_chunks()
         places["bytes"] = pc.binary_length(words)
-        packed_words = [compress(joined_bytes(words.take(rows))) for rows in groups]
+        packed_words = blocks(joined_bytes(words), np.add.reduceat(places["bytes"], borders[:-1]))
     yield pa.record_batch(
         {
-            "bucket": pa.array([buckets[rows[0]] for rows in groups], pa.int32()),
-            "places": [compress(places[rows].tobytes()) for rows in groups],
-            "words": pa.array(packed_words, pa.binary()),
+            "bucket": buckets[borders[:-1]].astype(np.int32),
+            "is_compressed": is_compressed,
+            "places": blocks(places.tobytes(), counts * _PLACE.itemsize),
+            "words": packed_words,
         }
     )
 
 
-def _expanded(blocks: Iterable[pa.BinaryScalar]) -> bytes:
-    expand = zstandard.ZstdDecompressor().decompress
-    return b"".join(expand(block.as_buffer()) for block in blocks)
+def _expanded(rows: pa.RecordBatch, column: str) -> pa.Buffer:
+    blocks, expand = rows[column].cast(pa.large_binary()), zstandard.ZstdDecompressor().decompress
+    return joined_bytes(_recoded(blocks, rows["is_compressed"], expand))
 
 
-def unpack(batch: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
-    """The super-k-mers and the bare spans in a batch of packed rows."""
+def _places(rows: pa.RecordBatch) -> pa.Table:
+    places = np.frombuffer(_expanded(rows, "places"), _PLACE)
+    return pa.table({name: np.ascontiguousarray(places[name]) for name in _PLACE.names})
 
-    def places_where(chosen: pa.Array) -> pa.Table:
-        places = np.frombuffer(_expanded(batch["places"].filter(chosen)), _PLACE)
-        return pa.table({name: np.ascontiguousarray(places[name]) for name in _PLACE.names})
 
-    kmers, spans = places_where(batch["words"].is_valid()), places_where(batch["words"].is_null())
-    words = split_bytes(_expanded(batch["words"].drop_null()), np.asarray(kmers["bytes"]))
+def unpack(batch: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
+    """The super-k-mers and the bare spans in a batch of packed rows."""
+    worded, bare = batch.filter(batch["words"].is_valid()), batch.filter(batch["words"].is_null())
+    kmers, spans = _places(worded), _places(bare)
+    words = split_bytes(_expanded(worded, "words"), np.asarray(kmers["bytes"]))
     return kmers.select(SPAN_COLUMNS).append_column("words", words), spans.select(SPAN_COLUMNS)
 
 

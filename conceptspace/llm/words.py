@@ -108,6 +108,6 @@ def joined_bytes(strings: pa.LargeBinaryArray) -> pa.Buffer:
     return data[first:end]
 
 
-def split_bytes(data: bytes, sizes: np.ndarray) -> pa.LargeBinaryArray:
+def split_bytes(data: pa.Buffer | bytes, sizes: np.ndarray) -> pa.LargeBinaryArray:
     """The inverse of ``joined_bytes``."""
     return _binary(offsets(sizes), data)

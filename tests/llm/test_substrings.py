@@ -110,6 +110,22 @@ def test_a_word_travels_about_three_times_and_a_copy_not_at_all():
     assert sum(map(len, in_doubt["words"].to_pylist())) < 3.3 * len(text)
 
 
+@pytest.mark.parametrize(
+    ("buckets", "compressed"), [(4, {True}), (250, {True, False}), (50_000_000, {False})]
+)
+def test_packing_is_a_round_trip_however_little_a_bucket_gets(buckets, compressed):
+    rng = random.Random(4)
+    texts = [corpus.prose(rng, 100, lang) for lang in corpus.SYLLABLES for _ in range(20)]
+    kmers = super_kmers.cut(batch_of(texts), 13, NONE_CROWDED, buckets)
+    homes, spans = np.asarray(kmers["bucket"]), kmers.select(super_kmers.SPAN_COLUMNS)
+    packed = pa.concat_batches([*super_kmers.pack(kmers, homes), *super_kmers.pack(spans, homes)])
+    assert packed["bucket"].to_pylist() == sorted(set(homes)) * 2
+    assert set(packed["is_compressed"].to_pylist()) == compressed
+
+    in_order = kmers.sort_by("bucket").drop_columns("bucket")
+    assert super_kmers.unpack(packed) == (in_order, in_order.drop_columns("words"))
+
+
 def test_a_phrase_in_every_text_is_spread_over_the_buckets(documents_of):
     rng = random.Random(3)
     phrase = corpus.prose(rng, 9)
