@@ -87,6 +87,16 @@ def _send(
         yield from flush()
 
 
+def packed_kmers(texts: DataFrame, window: int, crowded: np.ndarray, buckets: int) -> DataFrame:
+    """What each task sends to the buckets, which is the same whenever the task is run again.
+
+    A copy that shares a buffer with its original goes to another bucket than one that does not.
+    Unless the texts are sorted, a repeated task could thus move it to a bucket already counted.
+    """
+    send = functools.partial(_send, window=window, crowded=crowded, buckets=buckets)
+    return texts.sortWithinPartitions(*ROW_KEY).mapInArrow(send, super_kmers.PACKED_SCHEMA)
+
+
 def repeated_spans(documents: DataFrame, window: int, bucket_text_bytes: int) -> DataFrame:
     """``(doc_id, text_hash, start, end)``: spans, which may overlap, of the windows to remove."""
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull())
@@ -104,9 +114,8 @@ def repeated_spans(documents: DataFrame, window: int, bucket_text_bytes: int) ->
             yield from pa.concat_tables([settled_before, settled]).to_batches()
         yield from super_kmers.repeated_spans(*held, window).to_batches()
 
-    send = functools.partial(_send, window=window, crowded=crowded, buckets=buckets)
     return (
-        texts.mapInArrow(send, super_kmers.PACKED_SCHEMA)
+        packed_kmers(texts, window, crowded, buckets)
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(count_bucket, _SPAN_SCHEMA)

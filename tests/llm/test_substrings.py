@@ -126,6 +126,16 @@ def test_packing_is_a_round_trip_however_little_a_bucket_gets(buckets, compresse
     assert super_kmers.unpack(packed) == (in_order, in_order.drop_columns("words"))
 
 
+def test_a_task_that_gets_its_rows_in_another_order_sends_the_same(documents_of):
+    def sent(rows: list[dict]) -> list[dict]:
+        texts = keyed_texts(documents_of(rows)).coalesce(1)
+        return rows_of(substrings.packed_kmers(texts, 13, NONE_CROWDED, 16))
+
+    rng = random.Random(5)
+    rows = corpus.numbered([corpus.prose(rng, 40) for _ in range(10)] * 3)
+    assert sent(rows) == sent(rng.sample(rows, len(rows))) != []
+
+
 def test_a_phrase_in_every_text_is_spread_over_the_buckets(documents_of):
     rng = random.Random(3)
     phrase = corpus.prose(rng, 9)
