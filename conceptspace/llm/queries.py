@@ -81,9 +81,12 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
     found = F.col("licenses")
     base = F.filter(found, lambda match: match["template"].isin(*BASE_LICENSE_PHRASES))
-    return licenses.find_licenses(read_table(spark, folder, "documents")).select(
+    # Words are counted before the findings are joined back, so that no text has to be shuffled.
+    n_words = F.regexp_count(text_or_empty(), F.lit(licenses.WORD)).cast("bigint")
+    documents = read_table(spark, folder, "documents").withColumn("n_words", n_words)
+    return licenses.find_licenses(documents).select(
         "doc_id",
-        F.regexp_count(text_or_empty(), F.lit(licenses.WORD)).cast("bigint").alias("n_words"),
+        "n_words",
         _count(base).alias("n_base"),
         F.array_min(base["start"]).cast("bigint").alias("first_word"),
         F.array_max(base["start"]).cast("bigint").alias("last_word"),
