@@ -140,18 +140,28 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def _token_pieces(documents: DataFrame, tokenizer_folder: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokens.tokenize_into_pieces(
+        documents, tokenizer, packing.SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True
+    )
+
+
 def packing_plan(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The place of every piece of ``documents`` in a training sequence, and a checksum of its ids.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokens.tokenize_into_pieces(
-        documents, tokenizer, packing.SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True
-    )
+    pieces = _token_pieces(documents, tokenizer_folder)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """``(sequence_id, ids, doc_ids, lengths)``: the ids themselves, packed as in the plan."""
+    pieces = _token_pieces(documents, tokenizer_folder)
+    return packing.assemble_sequences(packing.pack_pieces(pieces))
+
+
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The packing plan for all documents."""
     return packing_plan(read_table(spark, folder, "documents"))
