@@ -12,9 +12,10 @@ from conceptspace.sources.scratch import materialize
 BROADCAST_BYTES = 32 << 20
 
 # The most frequent keys are each spread over this many tasks. A key that is not among them holds
-# less than a thousandth of the rows.
+# about a thousandth of the rows at most.
 _HOT_KEYS = 1024
 _SALTS = 256
+_SAMPLE_ONE_IN = 32
 _WORD_BYTES = 8
 
 
@@ -56,6 +57,24 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(materialize(keys.distinct()), keys.columns, "left_semi")
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """``_hot``: the hashes of the most frequent keys, stored so that both sides of a join agree.
+
+    Counting all keys would shuffle nearly as many rows as the join itself. A sample is enough,
+    because it decides only where rows meet, never whether they do.
+    """
+    return materialize(
+        rows.select(key)
+        .sample(1 / _SAMPLE_ONE_IN, seed=0)
+        .groupBy(F.xxhash64(key).alias("_hot"))
+        .count()
+        .where(F.col("count") * _SAMPLE_ONE_IN > _SALTS)
+        .orderBy(F.desc("count"), "_hot")
+        .limit(_HOT_KEYS)
+        .select("_hot")
+    )
+
+
 class Lookup:
     """A table with a few rows per ``key``, to be joined to rows whose keys may be very skewed.
 
@@ -83,9 +102,7 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(table), key, how)
 
-        hottest = rows.groupBy(F.xxhash64(key).alias("_hot")).count()
-        hottest = hottest.orderBy(F.desc("count"), "_hot").limit(_HOT_KEYS)
-        hot = F.broadcast(materialize(hottest.where(F.col("count") > _SALTS).select("_hot")))
+        hot = F.broadcast(_hot_keys(rows, key))
         is_hot = F.xxhash64(key) == F.col("_hot")
         salts = F.when(F.col("_hot").isNull(), 1).otherwise(_SALTS)
         spread = rows.join(hot, is_hot, "left").select(

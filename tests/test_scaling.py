@@ -58,6 +58,13 @@ def test_a_large_lookup_spreads_hot_and_null_keys(spark, monkeypatch, how):
     assert "SortMergeJoin" in plan_of(joined) and max(loads) < sum(loads) / 5
 
 
+def test_hot_keys_are_found_wherever_their_rows_lie(spark):
+    key = F.expr("CASE WHEN id >= 198000 THEN -1 WHEN id % 100 = 0 THEN -2 ELSE id END")
+    rows = spark.range(200_000, numPartitions=20).select(key.alias("key"))
+    expected = spark.range(-2, 0).select(F.xxhash64("id"))
+    assert_same_rows(rows_of(joins._hot_keys(rows, "key")), rows_of(expected))
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_terms(forum, truth, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     lexicon = Lexicon(forum.table("stop_words"), forum.table("lemma_forms"))
