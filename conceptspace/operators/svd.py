@@ -92,8 +92,12 @@ def _factorize_over_documents(
         mixes = u / rough_sigma
         embeddings = multiply(mixes)
 
+    # Dividing by small singular values magnifies rounding, so V is made orthonormal again.
+    correction = np.linalg.inv(np.linalg.cholesky(mixes.T @ embeddings))
     # Short of convergence, the columns of A·V are not yet orthogonal. This rotation makes them so.
-    _, sigma, rotation = np.linalg.svd(np.linalg.cholesky(embeddings.T @ embeddings, upper=True))
+    triangle = np.linalg.cholesky(embeddings.T @ embeddings, upper=True)
+    _, sigma, rotation = np.linalg.svd(triangle @ correction.T)
+    rotation = rotation @ correction
     with shared(columns, mixes @ rotation.T) as to_v:
         signs = heaviest_term_signs(columns, lambda batch: SparseRows.of(batch).times(to_v.value))
         terms = _project(columns, to_v, signs * sigma)
