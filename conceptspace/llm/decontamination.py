@@ -1,8 +1,9 @@
 """Find benchmark items that have leaked into a corpus, word for word or reworded.
 
 Every passage of every document is compared with the items' passages in a latent semantic space.
-Where the cosine is high enough, the item is aligned with the text around that passage. Search and
-alignment happen in the task that reads the document, so no text is shuffled for them, and neither a
+Where the cosine is high enough, or the two share a run of terms, the item is aligned with the text
+around that passage. So a word-for-word leak is found whatever surrounds it. Search and alignment
+happen in the task that reads the document, so no text is shuffled for them, and neither a
 much-copied document nor a much-leaked item gathers anywhere. The items are sent to the tasks in
 blocks of bounded size.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conceptspace.llm.alignment import Pattern
-from conceptspace.llm.batches import small_batches
+from conceptspace.llm.batches import ranges, run_borders, small_batches
 from conceptspace.llm.latent_space import (
     CORPUS_BLOCK_TERMS,
     FIT_PASSAGES,
@@ -48,7 +49,8 @@ _MAX_PASSAGES_AT_ONCE = 4096
 class Criteria(NamedTuple):
     """When an item counts as leaked.
 
-    A passage must reach ``min_cosine`` with one of the item's. Around it, the document must then
+    A passage must reach ``min_cosine`` with one of the item's, or repeat ``min_matched``
+    consecutive terms of it (all, of a shorter item). Around it, the document must then
     hold, as a ``subsequence``, ``min_coverage`` of the item's terms; or ``answered_coverage`` of
     them and the whole ``answer``; or a ``run`` of ``run_terms`` consecutive ones. The first two
     need ``min_matched`` terms (all, of a shorter item) and ``min_weight`` of the weight of its
@@ -102,6 +104,28 @@ class _Item:
         return (coverage, "run") if self.text.shares_run(terms, criteria.run_terms) else None
 
 
+class _RunIndex:
+    """The probes in which each run of ``length`` terms starts, by the run's hash."""
+
+    def __init__(self, length: int, hashes: np.ndarray, probes: np.ndarray):
+        hashes, probes = np.unique([hashes.view(np.int64), probes], axis=1)
+        self.length, self.probes, self.borders = length, probes, run_borders(hashes)
+        self.hashes = hashes[self.borders[:-1]]
+
+    def find(self, passages: Passages) -> np.ndarray:
+        """The distinct ``(passage, run)`` of the known runs, as two rows ordered by passage."""
+        rows, hashes = passages.runs(self.length)
+        runs = np.searchsorted(self.hashes, hashes.view(np.int64))
+        is_known = self.hashes.take(runs, mode="clip") == hashes.view(np.int64)
+        return np.unique([rows[is_known], runs[is_known]], axis=1)
+
+    def pairs(self, found: np.ndarray, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(passage - first, probe)`` for the runs ``found`` in passages ``first`` to ``end``."""
+        rows, runs = found[:, slice(*np.searchsorted(found[0], [first, end]))]
+        counts = self.borders[runs + 1] - self.borders[runs]
+        return np.repeat(rows - first, counts), self.probes[ranges(self.borders[runs], counts)]
+
+
 class _Scanner:
     """Looks for one block of items in batches of documents."""
 
@@ -116,11 +140,20 @@ class _Scanner:
         # TF-IDF vectors as far as the space preserves it.
         vectors, lengths = space.embed(self.passages), np.diff(self.passages.borders)
         energies = np.einsum("ij,ij->i", vectors, vectors)
-        is_long_enough = lengths[self.passages.texts] >= criteria.min_item_terms
-        self.probed = np.flatnonzero(is_long_enough & (energies > 0))
+        energies[energies == 0] = 1
+        self.probed = np.flatnonzero(lengths[self.passages.texts] >= criteria.min_item_terms)
         self.probes = (vectors[self.probed] / energies[self.probed, None]).T.copy()
         self.section_terms = 1 + lengths // (1 + lengths // criteria.section_terms)
 
+        # No leak has fewer terms than this, so every word-for-word one holds an indexed run.
+        shortest = np.minimum(lengths, min(criteria.min_matched, criteria.run_terms)).clip(1)
+        run_terms = np.where(lengths >= criteria.min_item_terms, shortest, 0)[self.passages.texts]
+        self.indexes = []
+        for length in np.unique(run_terms[self.probed]).tolist():
+            rows, hashes = self.passages.runs(length)
+            own = run_terms[rows] == length
+            self.indexes.append(_RunIndex(length, hashes[own], self.probed.searchsorted(rows[own])))
+
     def _section(self, number: int, first: int) -> _Item:
         if (number, first) not in self._prepared:
             end = first + self.section_terms[number] + 2 * QUERY_BLOCK_TERMS
@@ -132,9 +165,13 @@ class _Scanner:
         """The best cosine by ``(text, item, its section's first term, where that would stand)``."""
         best: dict[tuple[int, int, int, int], float] = {}
         step = min(1 + _COSINES_AT_ONCE // (1 + len(self.probed)), _MAX_PASSAGES_AT_ONCE)
+        shared_runs = [index.find(passages) for index in self.indexes]
         for first in range(0, len(passages.texts), step):
             cosines = self.space.embed(passages, slice(first, first + step)) @ self.probes
-            found = np.flatnonzero(cosines >= self.criteria.min_cosine)
+            is_candidate = cosines >= self.criteria.min_cosine
+            for index, runs in zip(self.indexes, shared_runs):
+                is_candidate[index.pairs(runs, first, first + step)] = True
+            found = np.flatnonzero(is_candidate)
             rows, probes = np.divmod(found, max(len(self.probed), 1))
             rows, probes = rows + first, self.probed[probes]
             items, places = self.passages.texts[probes], self.passages.starts[probes]

@@ -31,7 +31,7 @@ _COLUMNS = 1 << 14
 _OVERSAMPLING = 8
 _RANK_CUTOFF = 1e-5
 _ROWS_AT_ONCE = 4096
-_BLOCKS_AT_ONCE = 64
+_PASSAGES_AT_ONCE = 32
 
 
 def term_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -118,17 +118,13 @@ class LatentSpace(NamedTuple):
 
     def embed(self, passages: Passages, rows: slice = slice(None)) -> np.ndarray:
         """The unit TF-IDF vectors of the passages ``rows``, projected into the space."""
-        firsts = passages.first_blocks[rows]
-        if len(firsts) == 0:
-            return self.coordinates[:0]
-        blocks, firsts = passages.blocks[firsts[0] : firsts[-1] + 2], firsts - firsts[0]
-        weights, columns = self.weights[blocks][:, None, :], blocks % _COLUMNS
-        sums = np.empty((len(blocks), 1, self.coordinates.shape[1]), np.float32)
-        for first in range(0, len(blocks), _BLOCKS_AT_ONCE):
-            some = slice(first, first + _BLOCKS_AT_ONCE)
+        slots = passages.slots(rows)
+        weights, columns = self.weights[slots][:, None, :], slots % _COLUMNS
+        sums = np.empty((len(slots), 1, self.coordinates.shape[1]), np.float32)
+        for first in range(0, len(slots), _PASSAGES_AT_ONCE):
+            some = slice(first, first + _PASSAGES_AT_ONCE)
             np.matmul(weights[some], self.coordinates.take(columns[some], axis=0), out=sums[some])
-        vectors = sums[firsts, 0] + sums[firsts + 1, 0]
-        return vectors / lengths(passages.slots(rows), self.weights)[:, None]
+        return sums[:, 0] / np.linalg.norm(weights, axis=2)
 
 
 def fit_space(

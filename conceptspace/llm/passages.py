@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from conceptspace.llm.batches import offsets, ranges, run_borders
-from conceptspace.llm.words import Words, byte_table
+from conceptspace.llm.words import Words, byte_table, sequence_hashes
 
 # A term is known by a slot that its hash picks, so the statistics have a fixed size.
 SLOTS = 1 << 20
@@ -72,9 +72,21 @@ class Passages(NamedTuple):
         )
 
     def slots(self, rows: slice = slice(None)) -> np.ndarray:
-        """The slots of the terms of the passages ``rows``, padded to equal length."""
+        """The distinct slots of the passages ``rows``, padded to equal length.
+
+        A term counts once, so that one which is repeated cannot drown out the others.
+        """
         firsts = self.first_blocks[rows]
-        return np.hstack([self.blocks[firsts], self.blocks[firsts + 1]])
+        slots = np.sort(np.hstack([self.blocks[firsts], self.blocks[firsts + 1]]), axis=1)
+        slots[:, 1:][slots[:, 1:] == slots[:, :-1]] = PADDING
+        return slots
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every run of ``length`` terms of a text, the passage it starts in and its hash."""
+        firsts = ranges(self.borders[:-1], np.maximum(np.diff(self.borders) - length + 1, 0))
+        strides = np.diff(self.borders[self.texts] + self.starts, append=len(self.hashes))
+        rows = np.repeat(np.arange(len(strides)), strides)
+        return rows[firsts], sequence_hashes(self.hashes, length)[firsts]
 
     def terms_of(self, text: int) -> np.ndarray:
         """The hashes of all terms of one text."""
