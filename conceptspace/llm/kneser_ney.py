@@ -16,8 +16,8 @@ from conceptspace.llm.words import mix
 
 ORDER = 4
 DISCOUNT = 0.75
+SYMBOL_BITS = 16
 
-_SYMBOL_BITS = 16
 _START, _BREAK = 1, 2
 # Unicode has no letters beyond its fourth plane. Those beyond the first share the 16-bit codes
 # that are reserved for surrogates and private use.
@@ -48,7 +48,7 @@ def grams_of(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
     grams = symbols[: len(symbols) - lead].astype(np.uint64)
     for shift in range(1, ORDER):
-        grams <<= _SYMBOL_BITS
+        grams <<= SYMBOL_BITS
         grams |= symbols[shift : len(symbols) - lead + shift]
     spanning_texts = borders[1:-1, None] - 1 - np.arange(lead)
     return np.diff(borders) - lead, np.delete(grams, spanning_texts.ravel())
@@ -85,20 +85,32 @@ Model = list[Level]
 
 
 def _endings(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & (1 << _SYMBOL_BITS * order) - 1
+    return grams & (1 << SYMBOL_BITS * order) - 1
+
+
+def level(grams: np.ndarray, counts: np.ndarray, totals: np.ndarray | None = None) -> Level:
+    """One order of a model, for the ``counts`` of distinct ``grams``.
+
+    If some grams are left out, ``totals`` has the whole count of each given gram's context. What
+    the others would have had is then handed down, so the probabilities still sum to 1.
+    """
+    is_seen = counts > 0
+    grams, counts = grams[is_seen], counts[is_seen]
+    contexts, firsts, owners = np.unique(grams >> SYMBOL_BITS, True, True)
+    totals = np.bincount(owners, counts) if totals is None else totals[is_seen][firsts]
+    handed_down = totals - np.bincount(owners, counts - DISCOUNT)
+    shares = HashArray.of(grams, (counts - DISCOUNT) / totals[owners])
+    return Level(shares, HashArray.of(contexts, handed_down / totals))
 
 
 def estimate(grams: np.ndarray, counts: np.ndarray) -> Model:
-    """The levels, lowest order first, for the ``counts`` of distinct ``grams``.
+    """The levels, lowest order first, for the ``counts`` of all distinct ``grams``.
 
     Below the highest order, a gram counts once for each symbol that was seen before it.
     """
     grams, counts, levels = grams[counts > 0], counts[counts > 0], []
     for order in range(ORDER, 0, -1):
-        contexts, owners, kinds = np.unique(grams >> _SYMBOL_BITS, False, True, True)
-        totals = np.bincount(owners, counts)
-        shares = HashArray.of(grams, (counts - DISCOUNT) / totals[owners])
-        levels.append(Level(shares, HashArray.of(contexts, DISCOUNT * kinds / totals)))
+        levels.append(level(grams, counts))
         grams, counts = np.unique(_endings(grams, order - 1), return_counts=True)
     return levels[::-1]
 
@@ -116,9 +128,9 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def probabilities(models: Sequence[Model], grams: np.ndarray, order: int = ORDER) -> np.ndarray:
     """A row per model: how likely the last symbol of each gram is after the others."""
     if order == 0:
-        return np.full((len(models), len(grams)), 2.0**-_SYMBOL_BITS)
+        return np.full((len(models), len(grams)), 2.0**-SYMBOL_BITS)
     endings, ending_places = _distinct(_endings(grams, order - 1))
-    contexts, context_places = _distinct(grams >> _SYMBOL_BITS)
+    contexts, context_places = _distinct(grams >> SYMBOL_BITS)
     gram_hashes, context_hashes = mix(grams), mix(contexts)
     found = probabilities(models, endings, order - 1).take(ending_places, axis=1)
     for row, model in zip(found, models):

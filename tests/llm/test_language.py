@@ -102,6 +102,42 @@ def test_models_stay_within_their_size(documents_of):
     assert identify_languages(documents, small).where("lang != lang_pred").isEmpty()
 
 
+def whole_models(rows: list[dict]) -> list[tuple[np.ndarray, kneser_ney.Model]]:
+    """The distinct grams of each language, and the model of them all."""
+    found = []
+    for lang in corpus.SYLLABLES:
+        texts = pa.array([row["text"] for row in rows if row["lang"] == lang])
+        grams, counts = np.unique(kneser_ney.grams_of(texts, SYMBOLS)[1], return_counts=True)
+        found.append((grams, kneser_ney.estimate(grams, counts)))
+    return found
+
+
+def test_every_gram_is_kept_while_they_all_fit(documents_of):
+    rows = labelled_rows(4, 200)
+    whole = whole_models(rows)
+    size = sum(len(grams) for grams, _ in whole)
+    models = learn_languages(documents_of(rows), max_grams=size).models
+    assert sum(len(model[-1].shares.hashes) for model in models) == size
+    for model, (grams, expected) in zip(models, whole):
+        assert np.array_equal(*kneser_ney.probabilities([model, expected], grams))
+
+
+@pytest.mark.parametrize("max_grams", [900, 100])
+def test_models_that_do_not_fit_are_estimated_from_all_counts(documents_of, caplog, max_grams):
+    # Hangul sets the highest bit of a gram, which is the sign for Spark.
+    rows = [*labelled_rows(4, 200), corpus.document(200, "한국어말 " * 300 + "한국어글", "cc")]
+    models = learn_languages(documents_of(rows), max_grams=max_grams).models
+    for model, (grams, expected) in zip(models, whole_models(rows), strict=True):
+        for own, whole in zip(model, expected, strict=True):
+            assert own.shares.values == pytest.approx(whole.shares.get(own.shares.hashes, 0.0))
+        assert np.array_equal(model[0].shares.hashes, expected[0].shares.hashes)
+        for gram in grams[::-60]:
+            followers = gram >> 16 << 16 | np.arange(1 << 16, dtype=np.uint64)
+            assert kneser_ney.probabilities([model], followers).sum() == pytest.approx(1, abs=1e-5)
+    assert sum(len(model[-1].shares.hashes) for model in models) == max_grams
+    assert "grams of order 4" in caplog.text
+
+
 def test_held_out_labels_have_no_influence(spark, folder_of):
     def is_held_out(row: dict) -> bool:
         return zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0
