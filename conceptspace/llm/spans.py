@@ -75,12 +75,32 @@ def _cut(text: Column, pattern: str) -> Column:
     )
 
 
-def _located(cut: Column, rule: Column) -> Column:
+def _beside(cut: Column, index: Column, before: bool) -> Column:
+    """The context on one side of the match at ``index``, across as many neighbours as it takes."""
     found, gaps, reach = cut["found"], cut["gaps"], F.lit(CONTEXT_CHARACTERS)
+
+    def widened(text: Column, step: Column) -> Column:
+        if before:
+            wider = F.right(F.concat(gaps[index - step], found[index - step], text), reach)
+        else:
+            wider = F.left(F.concat(text, found[index + step], gaps[index + step + 1]), reach)
+        return F.when(F.length(text) < reach, wider).otherwise(text)
+
+    def filled(text: Column) -> Column:
+        # No match is empty, so no more neighbours than characters are needed.
+        neighbours = F.least(index if before else F.size(found) - 1 - index, reach)
+        whole = F.aggregate(F.sequence(F.lit(1), neighbours), text, widened)
+        return F.when((neighbours > 0) & (F.length(text) < reach), whole).otherwise(text)
+
+    return bind(F.right(gaps[index], reach) if before else F.left(gaps[index + 1], reach), filled)
+
+
+def _located(cut: Column, rule: Column) -> Column:
+    found, gaps = cut["found"], cut["gaps"]
     steps = F.transform(found, lambda value, index: F.length(gaps[index]) + F.length(value))
 
     def match(end: Column, index: Column) -> Column:
-        context = F.concat_ws(" ", F.right(gaps[index], reach), F.left(gaps[index + 1], reach))
+        context = F.concat_ws(" ", *(_beside(cut, index, before) for before in (True, False)))
         return F.struct(
             (end - F.length(found[index])).alias("start"),
             rule.alias("rule"),
@@ -96,7 +116,7 @@ def find_matches(text: Column, patterns: Sequence[str]) -> Column:
     """``(start, rule, end, value, context)`` for the leftmost non-overlapping matches per pattern.
 
     ``rule`` is the pattern's index, and the list is ordered by it and then by ``start``.
-    ``context`` is the text just before and after, as far as the pattern's neighbouring matches.
+    ``context`` is the ``CONTEXT_CHARACTERS`` before and after, whether or not they hold matches.
     No pattern may match the empty string.
     """
     return F.flatten(F.transform(F.array(*(_cut(text, pattern) for pattern in patterns)), _located))
