@@ -19,7 +19,6 @@ from conceptspace.sources.scratch import materialize, short_lived_tables
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
-MAX_DRIFT = 8
 
 # For the edit distance, each distinct word of a template is spelled as one character from here on.
 _FIRST_SYMBOL = 0x10000
@@ -39,7 +38,7 @@ def _grams(texts: DataFrame, size: int, *kept: str) -> DataFrame:
     return grams.withColumn("hash", F.xxhash64("gram"))
 
 
-def _spelled(templates: DataFrame, gram_words: int, max_drift: int) -> DataFrame:
+def _spelled(templates: DataFrame, gram_words: int) -> DataFrame:
     """``templates`` with their ``words``, a symbol per word, and the ``drift`` that they allow."""
 
     def symbol(word: Column) -> Column:
@@ -48,13 +47,14 @@ def _spelled(templates: DataFrame, gram_words: int, max_drift: int) -> DataFrame
 
     too_short = F.raise_error(F.concat("template", F.lit(f": fewer than {gram_words} words")))
     words = F.when(F.size(_words("text")) >= gram_words, _words("text")).otherwise(too_short)
-    edits = F.floor((1 - F.col("min_similarity")) * F.size("words"))
+    # Without rounding, a similarity of 0.9 would allow 50 words just under five edits.
+    edits = F.floor(F.round((1 - F.col("min_similarity")) * F.size("words"), 6))
     return (
         templates.dropna(subset=["template", "label", "text", "min_similarity"])
         .select("template", "label", "min_similarity", words.alias("words"))
         .distinct()
         .withColumn("spelling", F.array_join(F.transform("words", symbol), ""))
-        .withColumn("drift", F.least(edits, F.lit(max_drift)))
+        .withColumn("drift", edits)
     )
 
 
@@ -84,17 +84,26 @@ def _diagonals(documents: DataFrame, templates: DataFrame, gram_words: int) -> D
 
 
 def _spans(diagonals: DataFrame, gram_words: int) -> DataFrame:
-    """Merge diagonals within the template's drift, and spell the span that their hits cover."""
-    rising = Window.partitionBy(*ROW_KEY, "template").orderBy("diagonal")
-    is_apart = F.col("diagonal") - F.lag("diagonal").over(rising) > F.col("drift")
+    """Merge diagonals within the template's drift, and spell the span that their hits cover.
+
+    A wide drift may also pull in stray hits beside a good match, so the bands of every smaller
+    drift are spelled as well.
+    """
+    alike = Window.partitionBy(*ROW_KEY, "template")
+    gap = F.col("diagonal") - F.lag("diagonal").over(alike.orderBy("diagonal"))
+    bridged = F.when(F.col("gap") <= F.col("drift"), F.col("gap")).otherwise(0)
+    rising = Window.partitionBy(*ROW_KEY, "template", "bridged").orderBy("diagonal")
 
     def up_to_next(hit: Column, index: Column) -> Column:
         step = F.get("hits", index + 1)["position"] - hit["position"]
         return F.rpad(hit["symbols"], F.coalesce(step, F.lit(gram_words)), _UNKNOWN_SYMBOL)
 
     return (
-        diagonals.withColumn("band", F.count_if(is_apart).over(rising))
-        .groupBy(*ROW_KEY, "template", "band")
+        diagonals.withColumn("gap", gap)
+        .withColumn("bridged", F.collect_set(bridged).over(alike))
+        .withColumn("bridged", F.explode("bridged"))
+        .withColumn("band", F.count_if(F.col("gap") > F.col("bridged")).over(rising))
+        .groupBy(*ROW_KEY, "template", "bridged", "band")
         .agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
         .select(
             *ROW_KEY,
@@ -122,6 +131,18 @@ def _verified(spans: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+def _best_extents(matches: DataFrame) -> DataFrame:
+    """Of one template's spans that lie inside each other, keep the best; the outer wins a tie."""
+    outer_first = Window.partitionBy(*ROW_KEY, "template").orderBy("start", F.desc("end"))
+    nested = Window.partitionBy(*ROW_KEY, "template", "reached")
+    best_first = nested.orderBy("edits", "start", F.desc("end"))
+    return (
+        matches.withColumn("reached", F.max("end").over(outer_first))
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") == 1)
+    )
+
+
 def _without_rivals(matches: DataFrame) -> DataFrame:
     """Of the notices that claim overlapping words, keep those with the most evidence."""
     alike = Window.partitionBy(*ROW_KEY, "is_phrase").orderBy("start", "template")
@@ -139,16 +160,16 @@ def find_licenses(
     documents: DataFrame,
     templates: DataFrame | None = None,
     gram_words: int = GRAM_WORDS,
-    max_drift: int = MAX_DRIFT,
 ) -> DataFrame:
     """``documents`` with ``licenses``, a sorted list ``(start, end, label, template, similarity)``.
 
     Positions count words from 0, ignoring ASCII case and punctuation; the end is exclusive.
     ``templates`` are shaped like ``standard_templates``, with a name each and at least
     ``gram_words`` words; rows holding a null are ignored. ``similarity`` is one less the word edits
-    per template word, where words that no hit covers count as edited. Up to ``max_drift`` words may
-    be inserted or dropped at one place. A template whose ``min_similarity`` is 1 is reported at
-    every place where it stands. Of other templates that overlap, the best is, or all that tie.
+    per template word, where words that no hit covers count as edited. All edits that
+    ``min_similarity`` allows may be at one place. A template whose ``min_similarity`` is 1 is
+    reported at every place where it stands. Of other templates that overlap, the best is, or all
+    that tie.
 
     Texts are read whole. Repeated rows and rows with a null or shared id each get the findings of
     their own text. A null or empty text has none; an empty table gives an empty one. Other columns
@@ -158,10 +179,10 @@ def find_licenses(
     templates = standard_templates(spark) if templates is None else templates
     match = F.struct("start", "end", "label", "template", "similarity")
     with short_lived_tables(spark) as keep:
-        templates = materialize(_spelled(templates, gram_words, max_drift))
+        templates = materialize(_spelled(templates, gram_words))
         spans = _spans(_diagonals(documents, templates, gram_words), gram_words)
         findings = keep(
-            _without_rivals(_verified(spans, templates))
+            _without_rivals(_best_extents(_verified(spans, templates)))
             .groupBy(*ROW_KEY)
             .agg(F.sort_array(F.collect_list(match)).alias("licenses"))
         )

@@ -1,5 +1,6 @@
 """The license scan against a plain search for phrases, and on edited notices."""
 
+import itertools
 import random
 import re
 
@@ -67,6 +68,50 @@ def test_notices_survive_edits_but_not_shuffling(documents_of):
         assert found == cases[row["text"]]
 
 
+def notices_in(documents_of, texts, templates=None) -> dict[str, list[tuple]]:
+    found = licenses.find_licenses(documents_of(corpus.numbered(texts)), templates)
+    return {
+        row["text"]: [
+            (own["label"], own["start"], own["end"], own["similarity"])
+            for own in row["licenses"]
+            if own["template"].endswith("notice")
+        ]
+        for row in rows_of(found)
+    }
+
+
+def test_all_allowed_edits_may_be_at_one_place(documents_of):
+    cases = {}
+    for label in ("mit", "bsd-2", "unlicense"):
+        words = words_of(NOTICES[label])
+        size, middle = len(words), len(words) // 2
+        for added in range(1, 3 * size // 10 + 2):
+            text = " ".join(words[:middle] + ["extra"] * added + words[middle:])
+            similarity = (size - added) / size
+            cases[text] = [(label, 0, size + added, similarity)] * (similarity >= 0.7)
+        cases[" ".join(words[:8] + words[20:])] = [(label, 0, size - 12, (size - 12) / size)]
+    found = notices_in(documents_of, cases)
+    assert sum(found[text] == expected for text, expected in cases.items()) == len(cases)
+
+
+def test_neighbouring_wordings_do_not_spoil_a_notice(documents_of):
+    mit = words_of(NOTICES["mit"])
+    edited = mit[:20] + ["other"] * 6 + mit[26:]
+    echoed = " ".join(edited + ["extra"] * 8 + mit[-4:])
+    cases = {echoed: [("mit", 0, len(mit), (len(mit) - 6) / len(mit))]}
+    for one, other in itertools.product(NOTICES, repeat=2):
+        text, border = f"{NOTICES[one]} {NOTICES[other]}", len(words_of(NOTICES[one]))
+        cases[text] = [(one, 0, border, 1.0), (other, border, len(words_of(text)), 1.0)]
+    assert notices_in(documents_of, cases) == cases
+
+
+def test_a_notice_right_at_its_least_similarity_is_found(spark, documents_of):
+    words = [f"word{at}" for at in range(50)]
+    own = spark.createDataFrame([("our notice", "ours", " ".join(words), 0.9)], TEMPLATE_SCHEMA)
+    text = " ".join(words[:25] + ["extra"] * 5 + words[25:])
+    assert notices_in(documents_of, [text], own) == {text: [("ours", 0, 55, 0.9)]}
+
+
 def test_own_templates_and_odd_rows(spark, documents_of):
     own = [("house", "ours", "For our eyes only", 1.0)] * 2 + [("blank", "none", None, 1.0)]
     odd = corpus.numbered(corpus.odd_texts())
