@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from conceptspace.functions.blocks import list_column
-from conceptspace.operators import joins, probing, sweeps, tiles
+from conceptspace.operators import joins, probing, screening, sweeps, tiles
 from conceptspace.operators.neighbours import earlier_only, nearest
 from tests.test_neighbours import COSINES, COUNT, GROUPS, KEYS, TIMES, VECTORS, assert_lists, sides
 
@@ -39,6 +39,7 @@ def test_each_pair_meets_once_and_a_task_sees_part_of_each_side(vectors, many_bl
 def test_lists_are_exact_across_blocks(vectors, many_blocks_and_no_tiles):
     found = nearest(*sides(vectors, "time"), restriction=earlier_only("time"))
     assert_lists(found, TIMES[:, None] > TIMES)
+    assert_lists(screening.nearest_among(sides(vectors)[0], "other"))
 
 
 def test_a_query_is_not_copied_for_the_cells_it_probes(vectors, many_blocks_and_no_tiles):
