@@ -42,6 +42,14 @@ def test_lists_are_exact_across_blocks(vectors, many_blocks_and_no_tiles):
     assert_lists(screening.nearest_among(sides(vectors)[0], "other"))
 
 
+def test_modest_groups_are_not_fetched_again_for_rescoring(vectors, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(screening, "PAIRS_WORTH_SCREENING", COUNT**2)
+    monkeypatch.setattr(screening, "_rescore", lambda *_: pytest.fail("vectors were fetched"))
+    found = screening.nearest_among(sides(vectors, "group")[0], "other", within="group")
+    assert_lists(found, GROUPS[:, None] == GROUPS)
+
+
 def test_a_query_is_not_copied_for_the_cells_it_probes(vectors, many_blocks_and_no_tiles):
     found = probing.nearly_nearest(*sides(vectors)).collect()
     tenth_best = dict(zip(KEYS, np.sort(COSINES, axis=1)[:, -10]))
