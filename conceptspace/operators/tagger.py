@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from conceptspace.functions.vectors import total
 from conceptspace.operators.joins import Lookup
 from conceptspace.sources.filesystem import is_complete
-from conceptspace.sources.scratch import materialize
+from conceptspace.sources.scratch import materialize, short_lived_tables
 
 # Every row of the model has a number per tag.
 MAX_TAGS = 256
@@ -28,6 +28,7 @@ _SIDES = {"previous": -1, "next": 1}
 _BACKOFF_VOTES = 6.0
 _WORD_BACKOFF_VOTES = 1.0
 _DICTIONARY_VOTES = 1.5
+_KINDS = ("any", "homograph")
 _TABLES = ("forms", "clues", "lemmas", "rules", "tag_set")
 
 
@@ -184,46 +185,78 @@ class Tagger:
         The tag is null only if training saw none, and the lemma never is.
         """
         words = F.transform("tokens", lambda token: F.struct(token.alias("token")))
-        tagged = self._with_tags(_with_forms(_tokens(sentences, words), self.forms))
-        return self._with_lemmas(tagged).select("sentence_id", "pos", "token", "tag", "lemma")
+        with short_lived_tables(sentences.sparkSession) as keep:
+            tagged = materialize(self._with_tags(materialize(_tokens(sentences, words))))
+            pair = _reading(F.col("tag"), F.col("token"))
+            distinct = materialize(tagged.select("token", "word", "tag").distinct())
+            lemmas = materialize(self._with_lemmas(distinct).select(pair, "lemma"))
+            found = Lookup(lemmas, "reading").join(tagged.drop("word").select("*", pair))
+            return keep(found.select("sentence_id", "pos", "token", "tag", "lemma"))
 
     def _with_tags(self, tokens: DataFrame) -> DataFrame:
-        tags, clues = _sorted_tags(self.tag_set), Lookup(self.clues, "clue")
+        """Add the ``tag`` of stored ``tokens``. A leaning is worked out once per distinct token."""
+        tags, source = _sorted_tags(self.tag_set), F.substring_index("clue", ":", 1)
+        of_kinds, of_words, of_spellings = (
+            Lookup(materialize(self.clues.where(chosen)), "clue")
+            for chosen in (source.isin(*_KINDS), source == "word", ~source.isin("word", *_KINDS))
+        )
         place = F.array_position("leaning", F.array_max("leaning")).cast("int")
         likeliest = F.get(F.lit(tags).cast("array<string>"), place - 1)
 
-        def refined(
-            rows: DataFrame, clue: Column, coarser: str, name: str, weight: float = _BACKOFF_VOTES
-        ) -> DataFrame:
-            found = clues.join(rows.withColumn("clue", clue), "left")
-            shares = _backed_off("counts", coarser, weight)
-            return found.withColumn(name, shares).drop("clue", "counts")
+        def with_prior(rows: DataFrame) -> DataFrame:
+            even = rows.withColumn("prior", F.array_repeat(F.lit(1 / max(len(tags), 1)), len(tags)))
+            return _refined(even, of_kinds, F.col("kind"), "prior", "prior")
 
-        even = F.array_repeat(F.lit(1 / max(len(tags), 1)), len(tags))
-        rows = refined(tokens.withColumn("prior", even), F.col("kind"), "prior", "prior")
+        # Of its position, a token's looks depend only on whether it comes first.
+        looks = F.struct("token", F.least("pos", F.lit(1)).alias("pos")).alias("looks")
+        distinct = materialize(tokens.select(looks, "word").distinct()).select("*", "looks.*")
+        rows = with_prior(materialize(_with_forms(distinct, self.forms)))
         rows = rows.withColumn("leaning", F.col("prior"))
         for clue in _spelling_clues():
-            rows = refined(rows, clue, "leaning", "leaning")
-        rows = refined(rows, _word_clue(), "leaning", "leaning", _WORD_BACKOFF_VOTES)
+            rows = _refined(rows, of_spellings, clue, "leaning", "leaning")
+        rows = _refined(rows, of_words, _word_clue(), "leaning", "leaning", _WORD_BACKOFF_VOTES)
+        leanings = Lookup(materialize(rows.select("looks", "kind", "leaning")), "looks")
+
+        rows = leanings.join(tokens.select("*", looks))
         rows = rows.withColumns({side: _neighbour_clue(side, likeliest) for side in _SIDES})
+        rows = with_prior(rows)
         for side in _SIDES:
             odds = F.zip_with("beside", "prior", lambda share, prior: share / prior)
             weighed = F.zip_with("leaning", odds, lambda share, factor: share * factor)
-            rows = refined(rows, F.col(side), "prior", "beside").withColumn("leaning", weighed)
+            rows = _refined(rows, of_kinds, F.col(side), "prior", "beside")
+            rows = rows.withColumn("leaning", weighed)
         return rows.select(*tokens.columns, likeliest.alias("tag"))
 
     def _with_lemmas(self, tagged: DataFrame) -> DataFrame:
         word, lemmas = F.col("word"), Lookup(self.lemmas, "reading")
         for name, tag in ("with_tag", F.col("tag")), ("with_any_tag", F.lit("")):
             asking = tagged.withColumn("reading", _reading(tag, word))
-            tagged = lemmas.join(asking, "left", lemma=name)
+            tagged = _looked_up(asking, lemmas, lemma=name)
         asking = tagged.withColumn("reading", _rule_reading())
-        ruled = Lookup(self.rules, "reading").join(asking, "left")
+        ruled = _looked_up(asking, Lookup(self.rules, "reading"))
         by_rule = F.concat(F.left("token", F.length("token") - F.col("cut")), "added")
         lemma = F.coalesce("with_tag", "with_any_tag", F.nullif(by_rule, F.lit("")), "token")
         return ruled.withColumn("lemma", lemma)
 
 
+def _looked_up(rows: DataFrame, lookup: Lookup, **renamed: str) -> DataFrame:
+    """A large lookup reads its rows twice. Unless stored, they would redo every earlier join."""
+    return lookup.join(rows if lookup.is_small else materialize(rows), "left", **renamed)
+
+
+def _refined(
+    rows: DataFrame,
+    clues: Lookup,
+    clue: Column,
+    coarser: str,
+    name: str,
+    weight: float = _BACKOFF_VOTES,
+) -> DataFrame:
+    """Add as ``name`` the shares of the tags by each row's ``clue``, backed off to ``coarser``."""
+    found = _looked_up(rows.withColumn("clue", clue), clues)
+    return found.withColumn(name, _backed_off("counts", coarser, weight)).drop("clue", "counts")
+
+
 def _sorted_tags(tag_set: DataFrame) -> list[str]:
     tags = sorted(tag for (tag,) in tag_set.take(MAX_TAGS + 1))
     if len(tags) > MAX_TAGS:

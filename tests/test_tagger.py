@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from conceptspace.operators.joins import Lookup
 from conceptspace.operators.tagger import Tagger
 from conceptspace.plans.learning import train_tagger
 from tests.support.made_up_forum import made_up_tables
@@ -59,3 +60,18 @@ def test_accuracy_on_the_supplied_sentences(spark, supplied_tables):
                 right["ambiguous"].append(right["lemmas"][-1])
     shares = {name: np.mean(outcomes) for name, outcomes in right.items()}
     assert shares["tags"] >= 0.9 and shares["lemmas"] >= 0.97 and shares["ambiguous"] >= 0.8, shares
+
+
+def test_a_model_too_large_to_broadcast_is_joined_to_distinct_tokens(spark, tables, monkeypatch):
+    tagger, joined_rows, join = Tagger.fit(*tables), [], Lookup.join
+
+    def counting(lookup, rows, *arguments, **renamed):
+        if lookup.key == "clue" and not lookup.table.where("clue LIKE 'word:%'").isEmpty():
+            lookup.is_small = False
+            joined_rows.append(rows.count())
+        return join(lookup, rows, *arguments, **renamed)
+
+    monkeypatch.setattr(Lookup, "join", counting)
+    found = readings(spark, tagger, ["we", "saw", "the", "saw"] * 50)
+    assert len(found) == 200 and found[1] == (1, "VERB", "see")
+    assert joined_rows == [4]
