@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from conceptspace.functions.blocks import list_column
-from conceptspace.operators import joins, probing, screening, sweeps, tiles
+from conceptspace.operators import cells, joins, probing, screening, sweeps, tiles
 from conceptspace.operators.neighbours import earlier_only, nearest
 from tests.test_neighbours import COSINES, COUNT, GROUPS, KEYS, TIMES, VECTORS, assert_lists, sides
 
@@ -54,3 +54,9 @@ def test_a_query_is_not_copied_for_the_cells_it_probes(vectors, many_blocks_and_
     found = probing.nearly_nearest(*sides(vectors)).collect()
     tenth_best = dict(zip(KEYS, np.sort(COSINES, axis=1)[:, -10]))
     assert sum(row.weight >= tenth_best[row.record_id] - 1e-9 for row in found) >= 0.95 * 10 * COUNT
+
+
+def test_a_vector_is_not_copied_for_the_cells_it_visits(vectors, many_blocks_and_no_tiles):
+    pairs = KEYS[np.argwhere(np.tril(COSINES >= 0.9, -1))]
+    found = cells.pairs_above(vectors, 0.9).drop("weight").collect()
+    assert sorted(map(list, found)) == sorted(pairs.tolist())
