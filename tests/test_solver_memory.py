@@ -24,3 +24,15 @@ def test_narrowed_blocks_keep_the_accuracy_of_the_approximation(monkeypatch):
     )
     assert found == pytest.approx(sigma[:100], rel=0.05)
     assert v.T @ v == pytest.approx(np.eye(100), abs=1e-10)
+
+
+def test_an_exact_fit_multiplies_few_vectors():
+    sigma, widths = np.arange(1, 3001) ** -0.28 * np.linspace(1, 0.1, 3000), []
+
+    def multiply(block):
+        widths.append(block.shape[1])
+        return sigma[:, None] ** 2 * block
+
+    found, _ = lanczos.leading_singular_pairs(multiply, 3000, CONCEPTS)
+    assert found == pytest.approx(sigma[:CONCEPTS], rel=1e-10)
+    assert sum(widths) < 5 * CONCEPTS
