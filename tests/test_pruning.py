@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from conceptspace.functions import pruning
 from conceptspace.functions.blocks import list_column, unit_rows
 from conceptspace.functions.pruning import Subspace
 from conceptspace.operators.neighbours import nearest_both_ways
@@ -62,3 +63,16 @@ def test_rounding_loses_no_pair_that_just_reaches_its_floor(rank):
 def test_lists_of_all_vectors_stay_exact(spark):
     vectors = subject_vectors()
     assert_exact(nearest_both_ways(as_table(spark, vectors), "other"), vectors @ vectors.T)
+
+
+def test_most_pairs_need_no_bound_of_their_own():
+    vectors = subject_vectors()
+    cosines = vectors @ vectors.T
+    floors, lengths = np.sort(cosines, axis=1)[:, -10], np.ones(len(vectors))
+    rough = vectors.astype(np.float32)
+    outlines = Subspace(rough[:600], lengths[:600])._outline(rough, lengths)
+    sides = outlines[:600], floors[:600], outlines[600:], floors[600:]
+    rows, columns, widths = pruning._staircase(*sides)
+    bounded = np.argsort(columns) < widths[np.argsort(rows) // pruning._BOUNDED_AT_ONCE, None]
+    needed = cosines[:600, 600:] >= np.minimum.outer(floors[:600], floors[600:])
+    assert bounded[needed].all() and bounded.mean() < 0.3
