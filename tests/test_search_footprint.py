@@ -1,5 +1,8 @@
 """What a search holds in its tasks, and what it leaves behind."""
 
+from unittest.mock import patch
+
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
 from conceptspace.operators.neighbours import nearest
@@ -22,3 +25,14 @@ def test_a_few_queries_get_their_candidates_in_small_batches(spark):
     watched = candidates.mapInArrow(bounded, candidates.schema)
     found = nearest(flat_vectors(spark, 1, 500, "query"), watched, top_n=2)
     assert sorted(row.other for row in found.collect()) == [7998, 7999]
+
+
+def test_searches_in_a_row_leave_no_queries_on_the_executors(spark):
+    def calls_of(owner, name):
+        return patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+    sides = flat_vectors(spark, 2, 4, "query"), flat_vectors(spark, 20, 4, "other")
+    with calls_of(SparkContext, "broadcast") as made, calls_of(Broadcast, "destroy") as destroyed:
+        results = [nearest(*sides) for _ in range(2)]
+    assert made.call_count == destroyed.call_count == 2
+    assert [lists.count() for lists in results] == [20, 20]
