@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from conceptspace.functions.blocks import list_column
-from conceptspace.operators import cells, joins, probing, screening, sweeps, tiles
+from conceptspace.operators import cells, joins, neighbours, probing, screening, sweeps, tiles
 from conceptspace.operators.neighbours import earlier_only, nearest
 from tests.test_neighbours import COSINES, COUNT, GROUPS, KEYS, TIMES, VECTORS, assert_lists, sides
 
@@ -60,3 +60,15 @@ def test_a_vector_is_not_copied_for_the_cells_it_visits(vectors, many_blocks_and
     pairs = KEYS[np.argwhere(np.tril(COSINES >= 0.9, -1))]
     found = cells.pairs_above(vectors, 0.9).drop("weight").collect()
     assert sorted(map(list, found)) == sorted(pairs.tolist())
+
+
+def test_candidates_are_put_in_order_once(vectors, many_blocks_and_no_tiles, monkeypatch):
+    def only_ordered(queries, candidates, *arguments):
+        for block in sweeps.unpack(candidates.table.toArrow()["pack"]):
+            assert np.all(np.diff(block.column(0)) < 0)
+            assert neighbours._in_key_order(block, neighbours._Selection()) is block
+        return sweeps.sweep(queries, candidates, *arguments)
+
+    monkeypatch.setattr(neighbours, "sweep", only_ordered)
+    assert_lists(nearest(*sides(vectors)))
+    assert_lists(screening.nearest_among(sides(vectors)[0], "other"))
