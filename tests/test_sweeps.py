@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from conceptspace.functions.blocks import list_column
@@ -36,6 +37,24 @@ def test_each_pair_meets_once_and_a_task_sees_part_of_each_side(vectors, many_bl
     assert sizes.prod(axis=1).sum() == COUNT**2 and sizes.max() < COUNT / 2
 
 
+def test_blocks_stay_small_when_one_partition_has_most_queries(spark, monkeypatch):
+    def measure(held, passing):
+        keys, met = pa.concat_tables(held)["id"].to_pylist(), sum(map(len, passing))
+        size = sum(block.nbytes for block in held)
+        yield pa.record_batch({"size": [size], "keys": [keys], "met": [met]})
+
+    monkeypatch.setattr(sweeps, "HELD_BYTES", 16 << 20)
+    keys = spark.range(24_000, numPartitions=1).union(spark.range(24_000, 24_100, 1, 100))
+    queries = keys.withColumn("vec", F.array_repeat(F.col("id") + 1.0, 500))
+    schema = StructType.fromDDL("size bigint, keys array<bigint>, met bigint")
+    with sweeps.sweeping(spark) as store:
+        packs = sweeps.pack(queries), sweeps.pack(spark.range(5, numPartitions=1))
+        tasks = store(sweeps.sweep(*packs, measure, schema)).collect()
+    assert sorted(key for task in tasks for key in task.keys) == list(range(24_100))
+    assert {task.met for task in tasks} == {5}
+    assert max(task.size for task in tasks) <= 2 * sweeps.HELD_BYTES
+
+
 def test_lists_are_exact_across_blocks(vectors, many_blocks_and_no_tiles):
     found = nearest(*sides(vectors, "time"), restriction=earlier_only("time"))
     assert_lists(found, TIMES[:, None] > TIMES)
